@@ -1,0 +1,278 @@
+"""The jobs as originally run, kept to compare old outputs with the current rules.
+
+Legacy asker profiles
+---------------------
+The original reducer merged two partial profiles ``a`` and ``b`` as
+``normalize(a0 + b0, a1 + b1, a2 + a2)``: the php slot doubles the left side
+and drops the right, and the result is rescaled to 100 at every merge, so it
+depends on the merge order. Here the order is fixed: an asker's questions are
+merged left to right by post id (as a number, then by line digest; a
+missing or non-numeric id counts as 0).
+
+Written in homogeneous coordinates the merge of one more question ``x`` is a
+*linear* map of a six-part state ``(p0, p1, p2, q, u, e)`` whose profile is
+``100 * p / q``: ``e`` marks "no question yet" (the first question is kept as
+raw 0/1 flags), ``u`` marks "all zero so far" (a zero sum is divided by 1 and
+stays zero). A whole history is therefore an ordered product of 6 x 6
+matrices, and products are associative. The product is built bottom-up in
+bounded groups: questions of one asker within a range of post ids, then
+ranges of ranges, so no asker's questions ever meet in one task, however
+active the asker. Identical lines are merged first and applied as a matrix
+power. Products are rescaled by their largest entry, which does not change
+the profile.
+
+Legacy users job
+----------------
+Unseeded sampling of starting centroids, centroids updated one coordinate at
+a time (each coordinate's mean is taken over labels computed with the
+partly updated centroids, one Spark job per cluster and coordinate, as in the
+original), an empty cluster's mean of 0.0, and a pass budget of 300 shared by
+all runs of the sweep together with a convergence flag that is carried from
+one run into the next. Labels are taken against the final centroids.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+
+import sys
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from userseg import config
+from userseg.functions.tags import tag_flags, tag_list
+from userseg.functions.vectors import nearest, nearest_sql, quote
+from userseg.operators import profiles
+from userseg.operators.records import questions_only
+from userseg.plans import users as users_job
+from userseg.sources import dump
+
+# The per-group matrix code runs in Python workers; ship it by value so that
+# executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+STATE = 6
+MATRIX_COLS = [f"m{i}" for i in range(STATE * STATE)]
+BUCKET_WIDTH = 4096
+FAN_IN = 1024
+_SCHEMA = "id string, bucket long, order_key long, " + ", ".join(f"{c} double" for c in MATRIX_COLS)
+
+
+def _question_matrix(x0: float, x1: float, x2: float) -> np.ndarray:
+    """Linear map of the state ``(p0, p1, p2, q, u, e)`` for merging one question."""
+    m = np.zeros((STATE, STATE))
+    two = x0 + x1
+    m[0, 0], m[0, 3], m[0, 4], m[0, 5] = 100.0, x0, x0, x0
+    m[1, 1], m[1, 3], m[1, 4], m[1, 5] = 100.0, x1, x1, x1
+    m[2, 2], m[2, 5] = 200.0, x2
+    m[3, 0], m[3, 1], m[3, 2], m[3, 3], m[3, 4] = 100.0, 100.0, 200.0, two, two
+    m[3, 5] = 100.0 if (x0 + x1 + x2) > 0 else 0.0
+    m[4, 4] = 1.0 if two == 0 else 0.0
+    m[4, 5] = 1.0 if (x0 + x1 + x2) == 0 else 0.0
+    return m
+
+
+def _rescale(m: np.ndarray) -> np.ndarray:
+    top = np.abs(m).max()
+    return m / top if top > 0 else m
+
+
+def _power(m: np.ndarray, times: int) -> np.ndarray:
+    out = np.eye(STATE)
+    base = m
+    while times:
+        if times & 1:
+            out = _rescale(base @ out)
+        times >>= 1
+        if times:
+            base = _rescale(base @ base)
+    return out
+
+
+def _fold_sorted(leaf: bool):
+    """Fold runs of equal ``(id, bucket)`` in sorted partitions into one product each.
+
+    Rows arrive hash-partitioned and sorted by ``(id, bucket, order_key)``, so
+    each group is contiguous; a group may span Arrow batches, so the running
+    product is carried from one batch to the next. With ``leaf`` the rows
+    are questions (flags and copies), otherwise products of a lower level.
+    """
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        key, prod, out = None, None, []
+        for pdf in batches:
+            ids = pdf["id"].to_numpy()
+            buckets = pdf["bucket"].to_numpy()
+            if leaf:
+                flags = pdf[["f0", "f1", "f2"]].to_numpy(dtype=float)
+                copies = pdf["copies"].to_numpy()
+            else:
+                mats = pdf[MATRIX_COLS].to_numpy(dtype=float)
+            for r in range(len(pdf)):
+                k = (ids[r], int(buckets[r]))
+                if k != key:
+                    if key is not None:
+                        out.append((key, prod))
+                    key, prod = k, np.eye(STATE)
+                if leaf:
+                    m = _power(_question_matrix(*flags[r]), int(copies[r]))
+                else:
+                    m = mats[r].reshape(STATE, STATE)
+                prod = _rescale(m @ prod)
+            if len(out) >= 4096:
+                yield _products(out)
+                out = []
+        if key is not None:
+            out.append((key, prod))
+        if out:
+            yield _products(out)
+
+    return run
+
+
+def _products(groups: list) -> pd.DataFrame:
+    ids = [k[0] for k, _ in groups]
+    buckets = np.array([k[1] for k, _ in groups], dtype=np.int64)
+    mats = np.stack([m.ravel() for _, m in groups])
+    frame = {"id": ids, "bucket": buckets // FAN_IN, "order_key": buckets}
+    frame.update({c: mats[:, i] for i, c in enumerate(MATRIX_COLS)})
+    return pd.DataFrame(frame)
+
+
+def _fold_level(rows: DataFrame, leaf: bool) -> DataFrame:
+    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    grouped = rows.repartition(parts, "id", "bucket").sortWithinPartitions("id", "bucket", "order_key")
+    return grouped.mapInPandas(_fold_sorted(leaf), _SCHEMA)
+
+
+def _merge_levels(questions: DataFrame, bucket_min: int, bucket_max: int) -> DataFrame:
+    """Fold bucket products level by level until every asker has one product.
+
+    Level 0 folds the questions of one asker within one range of post ids;
+    each later level folds at most ``FAN_IN`` products of one asker. Once the
+    buckets of a level span a single value every asker had one group, and
+    the result has one row per asker.
+    """
+    level, lo, hi, leaf = questions, bucket_min, bucket_max, True
+    while True:
+        level = _fold_level(level, leaf)
+        if lo == hi:
+            return level
+        lo, hi, leaf = lo // FAN_IN, hi // FAN_IN, False
+
+
+def legacy_profiles(posts: DataFrame, vocab: Sequence[str] = config.DEFAULT_TAG_VOCAB) -> DataFrame:
+    """Legacy profiles from parsed posts that keep ``Id`` and the line ``value``."""
+    if len(vocab) != 3:
+        raise ValueError("the legacy profile is defined for a vocabulary of three words")
+    spark = posts.sparkSession
+    flags = tag_flags(tag_list(F.col("Tags")), vocab)
+    qs = questions_only(posts).select(
+        F.col("OwnerUserId").alias("id"),
+        F.coalesce(F.col("Id").try_cast("long"), F.lit(0)).alias("post"),
+        F.pmod(F.xxhash64("value"), F.lit(1 << 20)).alias("digest"),
+        *[f.alias(f"f{i}") for i, f in enumerate(flags)],
+    )
+    # Identical lines collapse map-side; their count becomes a matrix power.
+    copies = qs.groupBy("id", "post", "digest", "f0", "f1", "f2").agg(F.count(F.lit(1)).alias("copies"))
+    # Buckets are ranges of post ids; inside one, order by post id, then line digest.
+    ordered = copies.select(
+        "id",
+        F.floor(F.col("post") / BUCKET_WIDTH).cast("long").alias("bucket"),
+        (F.pmod(F.col("post"), F.lit(BUCKET_WIDTH)) * F.lit(1 << 20) + F.col("digest")).cast("long").alias("order_key"),
+        "f0",
+        "f1",
+        "f2",
+        "copies",
+    )
+    bounds = ordered.agg(F.min("bucket"), F.max("bucket")).collect()[0]
+    if bounds[0] is None:
+        return spark.createDataFrame([], "id string, p0 double, p1 double, p2 double")
+    top = _merge_levels(ordered, int(bounds[0]), int(bounds[1]))
+    # The state after all questions is the product applied to "no question yet":
+    # its last column.
+    p = [F.col(f"m{i * STATE + 5}") for i in range(3)]
+    q = F.col(f"m{3 * STATE + 5}")
+    return top.select(
+        "id", *[F.when(q > 0, pi / q * 100).otherwise(F.lit(0.0)).alias(f"p{i}") for i, pi in enumerate(p)]
+    )
+
+
+def tag_profiles_legacy(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Asker profiles merged as the original reducer did, in post id order."""
+    vocab = profiles.read_vocab(spark.read.parquet(dump.table_path(base_dir, "tag_vocab")))
+    lines = dump.read_dump(spark, base_dir, "post_lines")
+    posts = dump.well_formed(dump.parse_records(lines, ("Id",) + config.POST_FIELDS, keep_line=True))
+    return legacy_profiles(posts, vocab)
+
+
+# ---------------------------------------------------------------- legacy users job
+
+
+def _coordinate_mean(points: DataFrame, cols: Sequence[str], centres, cluster: int, dim: int) -> float:
+    label = nearest_sql(cols, centres)
+    row = points.selectExpr(f"avg(CASE WHEN {label} = {cluster} THEN {quote(cols[dim])} END) AS m").collect()[0]
+    return 0.0 if row["m"] is None else float(row["m"])
+
+
+def _legacy_pass(points: DataFrame, cols: Sequence[str], centres: list[list[float]], tol: float, converge: bool):
+    displacement = 0.0
+    for c in range(len(centres)):
+        for i in range(len(cols)):
+            new = _coordinate_mean(points, cols, centres, c, i)
+            displacement += (new - centres[c][i]) ** 2
+            centres[c][i] = new
+        converge = converge and displacement < tol
+    return converge
+
+
+def cluster_users_legacy(
+    spark: SparkSession,
+    base_dir: str,
+    seed: int | None = None,
+    max_iter: int = config.MAX_ITER,
+    tol: float = config.TOLERANCE,
+) -> DataFrame:
+    """The users sweep with the original update order and shared pass budget.
+
+    ``seed=None`` samples starting centroids differently on every call, as
+    the original did; give a seed to repeat a run.
+    """
+    lines = dump.read_dump(spark, base_dir, "user_lines")
+    grid = users_job.read_runs(spark, dump.table_path(base_dir, "run_grid"), "users")
+    prepared = users_job.prepare_points(dump.ingest_users(lines), [m for m, _ in grid])
+    points = prepared.scaled()
+    rand_seed = seed if seed is not None else int.from_bytes(np.random.default_rng().bytes(4), "little")
+    runs_done = 1
+    converge = True
+    labelled = []
+    for mask in sorted({m for m, _ in grid}):
+        cols = config.mask_attributes(mask)
+        for k in sorted(k for m, k in grid if m == mask):
+            cands = points.groupBy(*cols).agg(F.min("id").alias("id"))
+            picked = cands.orderBy(F.rand(rand_seed + k)).limit(k).collect()
+            if len(picked) < k:
+                raise ValueError(f"k = {k} needs {k} distinct vectors")
+            centres = [[float(r[c]) for c in cols] for r in picked]
+            converge = _legacy_pass(points, cols, centres, tol, converge)
+            while runs_done < max_iter and not converge:
+                converge = _legacy_pass(points, cols, centres, tol, True)
+                runs_done += 1
+            labelled.append(
+                points.select(
+                    F.lit(mask).alias("mask"),
+                    F.lit(k).alias("k"),
+                    "id",
+                    nearest(cols, centres).alias("cluster"),
+                    *[F.col(c).alias(f"f{i}") for i, c in enumerate(cols)],
+                )
+            )
+    out = labelled[0]
+    for part in labelled[1:]:
+        out = out.unionByName(part)
+    prepared.raw.unpersist()
+    return out
