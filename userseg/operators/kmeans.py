@@ -158,16 +158,23 @@ def update_sums(points: DataFrame, specs: Sequence[tuple[Sequence[str], Sequence
     non-empty cluster, whatever the number of points.
     """
     width = max(len(cols) for cols, _ in specs)
+    labelled = label_runs(points, specs)
+    sums = [F.sum(f"x{i}").alias(f"s{i}") for i in range(width)]
+    if len(specs) == 1:
+        cols = specs[0][0]
+        rows = labelled.select(
+            F.lit(0).alias("run"), F.col("_l0").alias("cluster"), *[F.col(c).alias(f"x{i}") for i, c in enumerate(cols)]
+        )
+        return rows.groupBy("run", "cluster").agg(F.count(F.lit(1)).alias("n"), *sums).collect()
     structs = []
     for r, (cols, _) in enumerate(specs):
         xs = [f"'x{i}', {quote(c)}" for i, c in enumerate(cols)]
         xs += [f"'x{i}', CAST(NULL AS DOUBLE)" for i in range(len(cols), width)]
         structs.append(f"named_struct('run', {r}, 'cluster', _l{r}, {', '.join(xs)})")
     return (
-        label_runs(points, specs)
-        .selectExpr(f"inline(array({', '.join(structs)}))")
+        labelled.selectExpr(f"inline(array({', '.join(structs)}))")
         .groupBy("run", "cluster")
-        .agg(F.count(F.lit(1)).alias("n"), *[F.sum(f"x{i}").alias(f"s{i}") for i in range(width)])
+        .agg(F.count(F.lit(1)).alias("n"), *sums)
         .collect()
     )
 

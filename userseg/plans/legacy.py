@@ -213,20 +213,43 @@ def tag_profiles_legacy(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- legacy users job
 
 
-def _coordinate_mean(points: DataFrame, cols: Sequence[str], centres, cluster: int, dim: int) -> float:
+def _cluster_means(points: DataFrame, cols: Sequence[str], centres) -> list[list[float]]:
+    """Mean of every feature per cluster under the current labels; 0.0 for an empty cluster."""
     label = nearest_sql(cols, centres)
-    row = points.selectExpr(f"avg(CASE WHEN {label} = {cluster} THEN {quote(cols[dim])} END) AS m").collect()[0]
-    return 0.0 if row["m"] is None else float(row["m"])
+    aggs = [
+        f"avg(CASE WHEN {label} = {c} THEN {quote(col)} END) AS m{c}_{i}"
+        for c in range(len(centres))
+        for i, col in enumerate(cols)
+    ]
+    row = points.selectExpr(*aggs).collect()[0]
+    return [
+        [0.0 if row[f"m{c}_{i}"] is None else float(row[f"m{c}_{i}"]) for i in range(len(cols))]
+        for c in range(len(centres))
+    ]
 
 
 def _legacy_pass(points: DataFrame, cols: Sequence[str], centres: list[list[float]], tol: float, converge: bool):
-    displacement = 0.0
-    for c in range(len(centres)):
-        for i in range(len(cols)):
-            new = _coordinate_mean(points, cols, centres, c, i)
-            displacement += (new - centres[c][i]) ** 2
+    """One pass of coordinate-by-coordinate updates, in cluster then feature order.
+
+    Each coordinate's mean must be taken over labels computed with the
+    centroids as updated so far. Labels depend only on the centroid values,
+    so means computed in one job stay valid until an update changes a value;
+    a new job is started only then.
+    """
+    d = len(cols)
+    displacement, pos, total = 0.0, 0, len(centres) * d
+    while pos < total:
+        means = _cluster_means(points, cols, centres)
+        while pos < total:
+            c, i = divmod(pos, d)
+            new, old = means[c][i], centres[c][i]
+            displacement += (new - old) ** 2
             centres[c][i] = new
-        converge = converge and displacement < tol
+            if i == d - 1:
+                converge = converge and displacement < tol
+            pos += 1
+            if new != old:
+                break
     return converge
 
 
