@@ -100,7 +100,9 @@ def read_ingested(spark: SparkSession, out: str, kind: str = "record") -> DataFr
     Reading the sink's root goes through its commit log, so files of a batch
     that never committed are not seen.
     """
-    df = spark.read.parquet(out).where(F.col("kind") == kind)
+    fields = ", ".join(f"{f} string" for f in POST_TABLE_FIELDS)
+    schema = f"{fields}, value string, reason string, kind string"
+    df = spark.read.schema(schema).parquet(out).where(F.col("kind") == kind)
     if kind == "record":
         return df.select(*POST_TABLE_FIELDS)
     return df.select("value", "reason")
@@ -177,7 +179,11 @@ def read_profiles(spark: SparkSession, out: str, width: int) -> DataFrame:
     """Current profile of every asker: its row of the latest committed batch."""
     sums = [f"s{i}" for i in range(width)]
     shares = [f"p{i}" for i in range(width)]
-    data = spark.read.parquet(f"{out}/data")
+    schema = ", ".join(
+        ["batch_id long", "token string", "id string", "n_questions long"]
+        + [f"{c} double" for c in sums + shares]
+    )
+    data = spark.read.schema(schema).parquet(f"{out}/data")
     commits = spark.read.schema("batch_id long, token string").parquet(f"{out}/_commits").distinct()
     visible = data.join(commits, ["batch_id", "token"])
     latest = visible.groupBy("id").agg(
