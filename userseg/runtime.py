@@ -40,12 +40,34 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/userseg-{label}-{uuid.uuid4().hex}"
 
 
+# Size of one partition of a materialized table, as stored.
+MATERIALIZED_PARTITION_BYTES = 32 * 1024 * 1024
+
+
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """Total size of the files under ``path``."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(p).getLength())
+
+
 def materialize(df: DataFrame, label: str) -> DataFrame:
-    """Compute ``df`` once and return a short-lineage, cached copy of it."""
+    """Compute ``df`` once and return a short-lineage, cached copy of it.
+
+    The copy is read back in partitions sized by its stored volume (about
+    ``MATERIALIZED_PARTITION_BYTES`` each), not by how the input happened to
+    be split: iterative jobs scan it many times, and every extra task costs
+    on each pass, while a large table still gets one task per slice.
+    """
     spark = df.sparkSession
     path = scratch_path(spark, label)
     df.write.mode("errorifexists").parquet(path)
-    out = spark.read.schema(df.schema).parquet(path).persist(StorageLevel.MEMORY_AND_DISK)
+    out = spark.read.schema(df.schema).parquet(path)
+    wanted = max(1, -(-stored_bytes(spark, path) // MATERIALIZED_PARTITION_BYTES))
+    if out.rdd.getNumPartitions() > wanted:
+        out = out.coalesce(wanted)
+    out = out.persist(StorageLevel.MEMORY_AND_DISK)
     out.count()
     return out
 

@@ -43,10 +43,28 @@ def read_lines(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFram
     Only ``value`` is read, so a wider table is pruned at the scan.
     """
     if fmt == "text":
-        return spark.read.text(path)
-    if fmt == "parquet":
-        return spark.read.parquet(path).select("value")
-    raise ValueError(f"unknown line format {fmt!r}")
+        lines = spark.read.text(path)
+    elif fmt == "parquet":
+        lines = spark.read.parquet(path).select("value")
+    else:
+        raise ValueError(f"unknown line format {fmt!r}")
+    return spread_small_input(lines)
+
+
+def spread_small_input(lines: DataFrame) -> DataFrame:
+    """Spread an input that the scan reads in fewer splits than there are cores.
+
+    Parsing XML dominates the cost of every job, and a dump stored as one
+    unsplittable file would otherwise be parsed by a single task. Such an
+    input is small (under one split per core), so a round-robin shuffle of it
+    is cheap; a large dump already arrives in many splits and is not
+    shuffled.
+    """
+    spark = lines.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < cores:
+        return lines.repartition(cores)
+    return lines
 
 
 def read_dump(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
