@@ -97,6 +97,19 @@ def _parse(value: Column, fields: Sequence[str]) -> Column:
     return F.from_xml(value, _parser_schema(fields), options)
 
 
+def _parsed_once(value: Column, fields: Sequence[str]) -> Column:
+    """``value`` and its parsed struct ``_r``, produced by a generator.
+
+    Filters on parsed attributes (a key is present, a post is a question)
+    would otherwise be pushed below the projection that parses, with the
+    parse copied into the filter condition and run more than once per line,
+    and ahead of any repartitioning of the input. Predicates on a
+    generator's output stay above it, so each line is parsed exactly once;
+    filters on ``value`` alone still reach the scan.
+    """
+    return F.inline(F.array(F.struct(value.alias("value"), _parse(value, fields).alias("_r"))))
+
+
 def _exact_name(value: Column, parsed: Column, name: str) -> Column:
     """Keep a parsed attribute only if the line spells its name exactly.
 
@@ -119,7 +132,7 @@ def parse_records(lines: DataFrame, fields: Sequence[str], keep_line: bool = Fal
     ``keep_line`` the original ``value`` column is kept too.
     """
     value = F.col("value")
-    rec = record_lines(lines).select(value, _parse(value, fields).alias("_r"))
+    rec = record_lines(lines).select(_parsed_once(value, fields))
     cols = [_exact_name(value, F.col("_r")[f], f).alias(f) for f in fields]
     cols.append(F.col("_r")[_PARSER_CORRUPT].alias(CORRUPT))
     if keep_line:
@@ -166,8 +179,9 @@ def corruption_reason(value: Column) -> Column:
 def corrupt_lines(lines: DataFrame) -> DataFrame:
     """Record lines that are not well-formed XML, with a reason, for quarantine."""
     value = F.col("value")
-    parsed = record_lines(lines).select(value, _parse(value, ())[_PARSER_CORRUPT].alias("_bad"))
-    return parsed.where(F.col("_bad").isNotNull()).select(value, corruption_reason(value).alias("reason"))
+    parsed = record_lines(lines).select(_parsed_once(value, ()))
+    bad = parsed.where(F.col("_r")[_PARSER_CORRUPT].isNotNull())
+    return bad.select(value, corruption_reason(value).alias("reason"))
 
 
 def line_kind(value: Column) -> Column:
