@@ -33,7 +33,8 @@ Run = tuple[str, int]
 
 def read_runs(spark: SparkSession, grid_path: str, job: str) -> list[Run]:
     """``(mask, k)`` runs of one job from a run grid table, in mask then k order."""
-    grid = spark.read.parquet(grid_path).where(F.col("job") == job).select("mask", "k").distinct()
+    grid = spark.read.parquet(grid_path).where(F.col("job") == job).select("mask", "k")
+    # A size-checked dimension table: copies are dropped on the driver, no shuffle needed.
     rows = runtime.collect_small(grid, "run grid")
     return sorted({(r["mask"], int(r["k"])) for r in rows}, key=lambda r: (r[0], r[1]))
 
