@@ -30,9 +30,15 @@ def sql_double(v: float) -> str:
 
 
 def quote(name: str) -> str:
+    """A column name as a SQL identifier."""
     return "`" + name.replace("`", "``") + "`"
 
 
+def sql_string(text: str) -> str:
+    """A SQL string literal holding ``text``."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def squared_distance_sql(cols: Sequence[str], centre: Vector) -> str:
     terms = []
     for c, v in zip(cols, centre, strict=True):

@@ -31,7 +31,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from userseg import config
-from userseg.functions.vectors import distance, distance_sql, nearest, nearest_sql, quote, squared_distance_sql
+from userseg.functions.vectors import (
+    distance,
+    distance_sql,
+    nearest,
+    nearest_sql,
+    quote,
+    sql_string,
+    squared_distance_sql,
+)
 
 Vector = list[float]
 
@@ -339,3 +347,24 @@ def run_costs(points: DataFrame, results: Sequence[FitResult]) -> DataFrame:
             )
         )
     return totals.select(F.inline(F.array(*rows)))
+
+
+def labelled_long(points: DataFrame, results: Sequence[FitResult]) -> DataFrame:
+    """Every fit's labelled points in one scan: ``mask, k, id, cluster, f0..``.
+
+    Fits are keyed ``(mask, k)``. Labels come from the final centroids through
+    ``label_runs``; a generator then emits one row per point and fit inside
+    the scan stage, so labelling all fits of a sweep reads the points once.
+    Narrower fits get null in the extra ``f`` columns.
+    """
+    width = max(len(r.cols) for r in results)
+    labelled = label_runs(points, [(r.cols, r.centroids) for r in results])
+    structs = []
+    for r, res in enumerate(results):
+        mask, k = res.key
+        fs = [f"'f{i}', {quote(c)}" for i, c in enumerate(res.cols)]
+        fs += [f"'f{i}', CAST(NULL AS DOUBLE)" for i in range(len(res.cols), width)]
+        structs.append(
+            f"named_struct('mask', {sql_string(mask)}, 'k', {int(k)}, 'id', id, 'cluster', _l{r}, {', '.join(fs)})"
+        )
+    return labelled.selectExpr(f"inline(array({', '.join(structs)}))")

@@ -13,10 +13,8 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from userseg import config, runtime
-from userseg.functions.vectors import nearest
 from userseg.operators import kmeans, profiles
 from userseg.sources import dump, sinks
 
@@ -74,19 +72,7 @@ def fit_profiles(
 
 def labelled_profiles(points: DataFrame, results: Sequence[kmeans.FitResult]) -> DataFrame:
     """``mask, k, id, cluster, f0..`` for every run, in one scan of the profiles."""
-    structs = []
-    for res in results:
-        mask, k = res.key
-        structs.append(
-            F.struct(
-                F.lit(mask).alias("mask"),
-                F.lit(k).alias("k"),
-                F.col("id").alias("id"),
-                nearest(res.cols, res.centroids).alias("cluster"),
-                *[F.col(c).alias(f"f{i}") for i, c in enumerate(res.cols)],
-            )
-        )
-    return points.select(F.inline(F.array(*structs)))
+    return kmeans.labelled_long(points, results)
 
 
 def cluster_askers(

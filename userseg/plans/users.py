@@ -23,7 +23,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from userseg import config, runtime
-from userseg.functions.vectors import nearest
 from userseg.operators import features as feat
 from userseg.operators import kmeans
 from userseg.sources import dump, sinks
@@ -97,22 +96,8 @@ def fit_runs(
 
 
 def labelled_runs(points: DataFrame, results: Sequence[kmeans.FitResult]) -> DataFrame:
-    """All runs' labelled points in one scan: ``mask, k, id, cluster, f0..``.
-
-    A generator emits one row per point and run inside the scan stage, so
-    labelling eight runs reads the points once.
-    """
-    width = max(len(r.cols) for r in results)
-    structs = []
-    for res in results:
-        mask, k = res.key
-        fs = [F.col(c).alias(f"f{i}") for i, c in enumerate(res.cols)]
-        fs += [F.lit(None).cast("double").alias(f"f{i}") for i in range(len(res.cols), width)]
-        label = nearest(res.cols, res.centroids)
-        structs.append(
-            F.struct(F.lit(mask).alias("mask"), F.lit(k).alias("k"), F.col("id").alias("id"), label.alias("cluster"), *fs)
-        )
-    return points.select(F.inline(F.array(*structs)))
+    """All runs' labelled points in one scan: ``mask, k, id, cluster, f0..``."""
+    return kmeans.labelled_long(points, results)
 
 
 def centroid_table(spark: SparkSession, results: Sequence[kmeans.FitResult]) -> DataFrame:
