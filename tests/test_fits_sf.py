@@ -102,3 +102,14 @@ def test_embeddings_fit_matches_numpy(spark, con, base):
     order = sorted(firsts.items(), key=lambda kv: (hashlib.md5(f"42:{kv[1]}".encode()).hexdigest(), kv[1]))
     _, lab, _ = lloyd(x, [list(v) for v, _ in order[:10]])
     assert {vid: int(l) for (vid, _), l in zip(rows, lab)} == got
+
+
+def test_posts_fit_report_matches_numpy(spark, con, base):
+    rep = queries.fit_report_askers(spark, base).collect()
+    assert len(rep) == 1
+    r = rep[0]
+    prof = con.execute(f"SELECT id, p0, p1, p2 FROM {PROFILES}").fetchall()
+    cands = [(row[0], tuple(row[1:])) for row in con.execute(f"SELECT id, p0, p1, p2 FROM ({DISTINCT_ASKER_PROFILES})").fetchall()]
+    _, _, it = lloyd(np.array([p[1:] for p in prof]), seeds(cands, 3))
+    assert (r["mask"], r["k"], r["iterations"], r["n_points"], r["n_distinct"]) == ("111", 3, it, len(prof), len(cands))
+    assert r["converged"] == (r["movement"] < 1e-8)

@@ -464,6 +464,27 @@ def cluster_askers_sizes(spark: SparkSession, base_dir: str) -> DataFrame:
     return _with_share(sizes, job.n_askers).select("cluster", "n", "share")
 
 
+def fit_report_askers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per run of the posts job: passes, final movement, convergence, askers and distinct profiles."""
+    words = vocab(spark, base_dir)
+    width = len(words)
+    points = runtime.materialize(askers_job.asker_profiles(post_lines(spark, base_dir), words), "asker-profiles")
+    grid = runs(spark, base_dir, "posts")
+    rows = []
+    for mask in sorted({m for m, _ in grid}):
+        results = askers_job.fit_profiles(points, width, [k for m, k in grid if m == mask], mask)
+        n_distinct = askers_job.distinct_profiles(points, width).count()
+        n_points = points.count()
+        rows += [
+            (r.key[0], r.key[1], r.iterations, float(r.movement), r.converged, n_points, n_distinct) for r in results
+        ]
+    points.unpersist()
+    return spark.createDataFrame(
+        rows,
+        "mask string, k int, iterations int, movement double, converged boolean, n_points bigint, n_distinct bigint",
+    )
+
+
 def _with_share(sizes: DataFrame, total: int) -> DataFrame:
     share = F.col("n") / F.lit(float(total)) if total else F.lit(0.0)
     return sizes.withColumn("share", share)
