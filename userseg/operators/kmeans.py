@@ -37,8 +37,10 @@ from userseg.functions.vectors import (
     nearest,
     nearest_sql,
     quote,
+    WIDE_TERMS,
     sql_string,
     squared_distance_sql,
+    wide_distance_sql,
 )
 
 Vector = list[float]
@@ -142,9 +144,10 @@ def label_runs(points: DataFrame, specs: Sequence[tuple[Sequence[str], Sequence[
     projections apart instead of repeating the arithmetic.
     """
     keep = [quote(c) for c in points.columns]
-    dists = [
-        f"{distance_sql(cols, c)} AS _d{r}_{j}" for r, (cols, centres) in enumerate(specs) for j, c in enumerate(centres)
-    ]
+    dists = []
+    for r, (cols, centres) in enumerate(specs):
+        dist = wide_distance_sql if len(cols) * len(centres) > WIDE_TERMS else distance_sql
+        dists += [f"{dist(cols, c)} AS _d{r}_{j}" for j, c in enumerate(centres)]
     labels = []
     for r, (_, centres) in enumerate(specs):
         ds = [f"_d{r}_{j}" for j in range(len(centres))]
