@@ -18,9 +18,10 @@ SPECIAL = {
 }
 
 
-@pytest.fixture(scope="module")
-def base(data_root):
-    return os.path.join(data_root, "sf0.01")
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def base(request, data_root):
+    """The regular tables and a small copy with nulls, repeated rows and repeated keys."""
+    return os.path.join(data_root, request.param)
 
 
 @pytest.fixture(scope="module")
