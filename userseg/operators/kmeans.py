@@ -32,12 +32,12 @@ from pyspark.sql import functions as F
 
 from userseg import config
 from userseg.functions.vectors import (
+    WIDE_TERMS,
     distance,
     distance_sql,
     nearest,
     nearest_sql,
     quote,
-    WIDE_TERMS,
     sql_string,
     squared_distance_sql,
     wide_distance_sql,

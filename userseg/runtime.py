@@ -44,11 +44,15 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 MATERIALIZED_PARTITION_BYTES = 32 * 1024 * 1024
 
 
+def hadoop_path(spark: SparkSession, path: str):
+    """The Hadoop file system of ``path`` and the path itself, for existence and size checks."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
 def stored_bytes(spark: SparkSession, path: str) -> int:
     """Total size of the files under ``path``."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, p = hadoop_path(spark, path)
     return int(fs.getContentSummary(p).getLength())
 
 

@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from userseg import runtime
+
 ASSIGNMENT_SCHEMA = T.StructType(
     [
         T.StructField("id", T.StringType()),
@@ -46,16 +48,9 @@ CENTROID_SCHEMA = T.StructType(
 )
 
 
-def _hadoop_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(conf), p
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True if ``path`` exists on its file system."""
-    fs, p = _hadoop_path(spark, path)
+    fs, p = runtime.hadoop_path(spark, path)
     return bool(fs.exists(p))
 
 

@@ -41,7 +41,7 @@ def watch_path(spark: SparkSession, path: str) -> str:
     The source watches folders; a single file is watched through a pattern
     that matches only its own name.
     """
-    fs, p = sinks._hadoop_path(spark, path)
+    fs, p = runtime.hadoop_path(spark, path)
     if fs.exists(p) and fs.getFileStatus(p).isFile():
         head, last = path[:-1], path[-1]
         return f"{head}[{last}]"
