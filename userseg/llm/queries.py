@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from userseg.llm import bpe, token_counts, token_files
+from userseg.llm import bpe, simhash, sketches, token_counts, token_files
 from userseg.llm.texts import documents
 
 WORD_VOCABULARY = "word_bpe_49k.json"
@@ -31,3 +31,13 @@ def token_budget(spark: SparkSession, base_dir: str) -> DataFrame:
 def packed_token_files(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write all documents as packed token files in document order and index them from the files."""
     return token_files.token_file_index(documents(spark, base_dir), tokenizer_file(WORD_VOCABULARY))
+
+
+def near_copies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of near-copies among all documents, by SimHash of three-word shingles within two bits."""
+    return simhash.near_copies(documents(spark, base_dir))
+
+
+def document_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Threshold sketches of all documents, of an edit of each, and how alike they are."""
+    return sketches.fingerprint_neighbours(documents(spark, base_dir))

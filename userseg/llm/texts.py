@@ -10,6 +10,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from userseg import runtime
+
 # UTF-8 bytes of text that one step of a task handles at once; a longer text is a step of its own.
 SLICE_BYTES = 4_000_000
 
@@ -57,3 +59,27 @@ def code_points(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     starts = np.zeros(len(texts) + 1, np.int64)
     np.cumsum([len(t) for t in texts], out=starts[1:])
     return np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"), np.uint32), starts
+
+
+def gram_hashes(texts: list[str], n: int) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit hashes of the character n-grams that start at each character, and their bounds per text.
+
+    The end of a text is padded with line ends, so a gram never depends on
+    the text after it. Text ``i`` owns ``hashes[bounds[i, 0]:bounds[i, 1]]``.
+    """
+    codes, starts = code_points([t + "\n" * (n - 1) for t in texts])
+    count = max(0, len(codes) - n + 1)
+    hashes = np.zeros(count, np.uint64)
+    for i in range(n):
+        hashes *= np.uint64(0x9E3779B97F4A7C15)
+        hashes += codes[i : i + count]
+    hashes ^= hashes >> np.uint64(32)
+    hashes *= np.uint64(0xD6E8FEB86659FD93)
+    return hashes, np.stack([starts[:-1], starts[1:] - (n - 1)], 1)
+
+
+def store(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once under the shared checkpoint folder and read it back, which cuts its lineage."""
+    path = runtime.scratch_path(df.sparkSession, label)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
