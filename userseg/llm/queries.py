@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from userseg.llm import bpe, simhash, sketches, token_counts, token_files
+from userseg.llm import bpe, languages, simhash, sketches, token_counts, token_files, toxicity
 from userseg.llm.texts import documents
 
 WORD_VOCABULARY = "word_bpe_49k.json"
@@ -41,3 +42,23 @@ def near_copies(spark: SparkSession, base_dir: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
     """Threshold sketches of all documents, of an edit of each, and how alike they are."""
     return sketches.fingerprint_neighbours(documents(spark, base_dir))
+
+
+def remainder(divisor: int) -> Column:
+    """Remainder of the CRC-32 of a document's id, by which rows are held out from training."""
+    return F.crc32(F.col("doc_id").cast("string")) % divisor
+
+
+def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Language of every document; a fifth of the documents is held out from training."""
+    docs = documents(spark, base_dir)
+    model = languages.train(docs.where(remainder(5) != 0))
+    return languages.identify(docs, model).select("doc_id", (remainder(5) == 0).alias("held_out"), "lang_pred", "score")
+
+
+def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Toxicity score of every document; a third of the documents is held out from training."""
+    docs, labels = documents(spark, base_dir), spark.read.parquet(f"{base_dir}/labels.parquet")
+    model = toxicity.train(docs, labels.where(remainder(3) != 1))
+    scored = toxicity.score(docs, model)
+    return scored.select("doc_id", (remainder(3) == 1).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
