@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from userseg.llm import bpe, languages, simhash, sketches, token_counts, token_files, toxicity
+from userseg.llm import bpe, languages, quality, simhash, sketches, token_counts, token_files, toxicity
 from userseg.llm.texts import documents
 
 WORD_VOCABULARY = "word_bpe_49k.json"
@@ -62,3 +62,9 @@ def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
     model = toxicity.train(docs, labels.where(remainder(3) != 1))
     scored = toxicity.score(docs, model)
     return scored.select("doc_id", (remainder(3) == 1).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quality score of every document, learned without labels."""
+    docs = documents(spark, base_dir)
+    return quality.score(docs, quality.train(docs))
