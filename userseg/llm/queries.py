@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from userseg.llm import bpe, languages, quality, simhash, sketches, token_counts, token_files, toxicity
+from userseg.llm import bpe, decontamination, languages, quality, simhash, sketches, token_counts, token_files, toxicity
 from userseg.llm.texts import documents
 
 WORD_VOCABULARY = "word_bpe_49k.json"
@@ -68,3 +68,8 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quality score of every document, learned without labels."""
     docs = documents(spark, base_dir)
     return quality.score(docs, quality.train(docs))
+
+
+def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Documents that hold passages of the benchmark, with the item and how much of it."""
+    return decontamination.find_leaks(documents(spark, base_dir), spark.read.parquet(f"{base_dir}/benchmark.parquet"))
