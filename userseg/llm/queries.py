@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from userseg.llm import bpe, decontamination, languages, quality, simhash, sketches, token_counts, token_files, toxicity
+from userseg.llm import bpe, decontamination, languages, quality, repeats, simhash, sketches, token_counts, token_files, toxicity
 from userseg.llm.texts import documents
 
 WORD_VOCABULARY = "word_bpe_49k.json"
@@ -73,3 +73,9 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
     """Documents that hold passages of the benchmark, with the item and how much of it."""
     return decontamination.find_leaks(documents(spark, base_dir), spark.read.parquet(f"{base_dir}/benchmark.parquet"))
+
+
+def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What is left of every document without the 200-byte strings that repeat anywhere."""
+    cut = repeats.remove_repeats(documents(spark, base_dir))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

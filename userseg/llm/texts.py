@@ -37,7 +37,9 @@ def slices(batch: pa.RecordBatch, limit: int = SLICE_BYTES) -> Iterator[pa.Recor
         yield batch.slice(a, b - a)
 
 
-def map_slices(df: DataFrame, make: Callable[[], Callable[[pa.RecordBatch], dict]], schema: str) -> DataFrame:
+def map_slices(
+    df: DataFrame, make: Callable[[], Callable[[pa.RecordBatch], dict]], schema: str, limit: int = SLICE_BYTES
+) -> DataFrame:
     """Run a function over bounded slices of rows.
 
     ``make`` runs once per task and returns the function that turns a slice
@@ -47,7 +49,7 @@ def map_slices(df: DataFrame, make: Callable[[], Callable[[pa.RecordBatch], dict
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         step = None
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, limit):
                 step = step or make()
                 yield pa.RecordBatch.from_pydict(step(part))
 
