@@ -9,8 +9,8 @@
    weigh enough is placed in those spaces, and passages with a similar direction
    become candidates.
 3. A candidate counts as a leak if the words around the window hold most of its
-   answer, the rarest words, without which a similar text gives nothing away,
-   and most of the passage in order (longest common subsequence).
+   answer, the words it ends with, without which a similar text gives nothing
+   away, and most of the passage in order (longest common subsequence).
 
 A large benchmark is handled in blocks of passages, each against all documents,
 so what tasks receive stays bounded.
@@ -97,7 +97,7 @@ class PassageIndex:
         self.items = [item for item, _ in passages]
         self.passages = [words for _, words in passages]
         self.mass = np.append(weights**2, 0.0)
-        self.answers = [set(sorted(set(p), key=lambda w: (-weights[w], w))[:ANSWER_WORDS]) for p in self.passages]
+        self.answers = [set(p[-ANSWER_WORDS:]) for p in self.passages]
         # A passage longer than a window fills it only in part.
         self.fill = np.array([LEAST_PART * min(1, 2 * STEP / len(p)) for p in self.passages])
         self.spaces: list[tuple[np.ndarray, ...]] = []
