@@ -167,8 +167,8 @@ class SpeculativeEncoder:
     def parts(self, text: str) -> list[str]:
         """Pieces of a text that encode independently: between spaces, and special strings by themselves."""
         if self.special and self.special.search(text):
-            return [p for i, s in enumerate(self.special.split(text)) for p in ([s] if i % 2 else s.split(" "))]
-        return text.split(" ")
+            return [p for i, s in enumerate(self.special.split(text)) for p in ([s] if i % 2 else s.replace("\n", " ").split(" "))]
+        return text.replace("\n", " ").split(" ")
 
     def encode(self, texts: list[str]) -> list[tuple[int, str, str]]:
         """Per text: number of tokens, ids joined by spaces, decoded text."""

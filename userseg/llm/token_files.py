@@ -21,6 +21,7 @@ simply run again, and readers skip blocks by their statistics.
 from __future__ import annotations
 
 import json
+import os
 import zlib
 from collections.abc import Iterator
 
@@ -31,11 +32,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from userseg import runtime
-from userseg.llm.bpe import MAX_CACHED_WORDS
 from userseg.llm.texts import id_and_text, slices
 
 # Ids per block; a longer document is a block of its own.
-BLOCK_IDS = 262_144
+BLOCK_IDS = 65_536
 END_ID = 1
 
 
@@ -61,28 +61,60 @@ def unpack(payload: bytes, bits: int, start: int, count: int) -> np.ndarray:
 class CachedTokenizer:
     """Token ids of texts from the tokenizers library, which sees each distinct word once.
 
-    For a vocabulary that drops white space, text between spaces encodes
-    independently of what surrounds it.
+    For a vocabulary that ignores case and drops white space, text between
+    spaces encodes independently of what surrounds it, and so do a word and the
+    full stop or comma after it.
     """
 
+    MARK = "\0"
+    MAX_WORDS = 400_000
+
     def __init__(self, path: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task per core
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
+        (self.mark,) = self.tokenizer.encode(self.MARK, add_special_tokens=False).ids
         self.known: dict[str, bytes] = {}
 
+    def split(self, word: str) -> tuple[str, str]:
+        """The part of a word that the library has to see, and a full stop or comma."""
+        if not word.isascii() or "<" in word or self.MARK in word:
+            return word, ""
+        word = word.lower()
+        return (word[:-1], word[-1]) if word[-1:] in (".", ",") and word[-2:-1].isalpha() else (word, "")
+
+    def learn(self, words: list[str]) -> None:
+        """Encode many words as few long texts, with a mark of one known id between them."""
+        marked = [w for w in words if self.MARK in w]
+        words = [w for w in words if self.MARK not in w]
+        groups = [words[i : i + 200] for i in range(0, len(words), 200)]
+        for i in range(0, len(groups), 50):
+            texts = [f" {self.MARK} ".join(g) for g in groups[i : i + 50]]
+            for group, coded in zip(groups[i : i + 50], self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
+                ids = np.array(coded.ids, "<u4")
+                ends = [*np.flatnonzero(ids == self.mark).tolist(), len(ids)]
+                data, start = ids.tobytes(), 0
+                for word, end in zip(group, ends):
+                    self.known[word] = data[4 * start : 4 * end]
+                    start = end + 1
+        for word in marked:
+            self.known[word] = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """Per text its ids as little-endian unsigned 32-bit integers."""
-        parts = [t.split(" ") for t in texts]
+        parts = [t.replace("\n", " ").split(" ") for t in texts]
         words = set().union(*parts)
-        if len(self.known) + len(words) > 2 * MAX_CACHED_WORDS:
+        if len(self.known) + len(words) > self.MAX_WORDS:
             self.known.clear()
-        new = [w for w in words if w not in self.known]
-        for i in range(0, len(new), 20_000):
-            coded = self.tokenizer.encode_batch_fast(new[i : i + 20_000], add_special_tokens=False)
-            self.known.update((w, np.array(c.ids, "<u4").tobytes()) for w, c in zip(new[i : i + 20_000], coded))
+        words -= self.known.keys()
+        cores = {w for w in words if w.islower() and w.isalpha()}
+        parted = {w: self.split(w) for w in words - cores}
+        cores.update(*parted.values())
+        self.learn(list(cores - self.known.keys()))
+        self.known.update([(w, self.known[core] + self.known[stop]) for w, (core, stop) in parted.items()])
         return [b"".join(map(self.known.__getitem__, ps)) for ps in parts]
 
 
