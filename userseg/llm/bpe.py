@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from userseg.llm.texts import id_and_text, map_slices
 
 # Distinct words whose encodings a task remembers before it starts afresh.
-MAX_CACHED_WORDS = 250_000
+MAX_CACHED_WORDS = 400_000
 
 
 def byte_letters() -> list[str]:
@@ -95,7 +95,9 @@ class SpeculativeEncoder:
 
     def __init__(self, path: str):
         self.bpe = Merges(path)
-        self.longest = max(map(len, self.bpe.vocab))
+        self.reach: dict[str, int] = {}  # longest entry by its first three letters
+        for token in self.bpe.vocab:
+            self.reach[token[:3]] = max(len(token), self.reach.get(token[:3], 2))
         self.width = 1 + max(self.bpe.names)
         self.special = regex.compile("(" + "|".join(map(regex.escape, self.bpe.added)) + ")") if self.bpe.added else None
         self.pairs = np.zeros(0, np.int64)  # known pairs, sorted
@@ -105,13 +107,13 @@ class SpeculativeEncoder:
 
     def greedy(self, word: str) -> list[int]:
         """Longest vocabulary entry first, from the left."""
-        vocab, end, n, i, out = self.bpe.vocab, self.bpe.suffix, len(word), 0, []
+        vocab, reach, end, n, i, out = self.bpe.vocab, self.reach, self.bpe.suffix, len(word), 0, []
         while i < n:
-            token = vocab.get(word[i:] + end) if n - i <= self.longest else None
-            j = n
-            while token is None:
-                j = min(j - 1, i + self.longest)
-                token = vocab.get(word[i:j])
+            token, j = vocab.get(word[i:] + end), n
+            if token is None:
+                j = min(n - 1, i + reach.get(word[i : i + 3], 2))
+                while (token := vocab.get(word[i:j])) is None:
+                    j -= 1
             out.append(token)
             i = j
         return out
