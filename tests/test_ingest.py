@@ -40,6 +40,30 @@ def test_attribute_names_are_case_sensitive(spark):
     lines = lines_df(spark, ['<row Id="1" views="5" AccountId="9" />', '<row Id="2" Views="7" views="5" AccountId="8" />'])
     got = {r["AccountId"]: r["Views"] for r in dump.ingest_users(lines).collect()}
     assert got["9"] is None
+    assert got["8"] == "7"
+
+
+def test_other_spellings_do_not_leak(spark):
+    # Made-up lines: both spellings in either order, and the exact name inside another attribute's text.
+    lines = [
+        '<row Views="7" views="5" AccountId="1" />',
+        '<row views="5" Views=" 7 " AccountId="2" />',
+        '<row views="5" AboutMe="my Views = many" AccountId="3" />',
+        '<row Views="6" AboutMe="my views = many" AccountId="4" />',
+    ]
+    got = {r["AccountId"]: r["Views"] for r in dump.ingest_users(lines_df(spark, lines)).collect()}
+    assert got == {"1": "7", "2": "7", "3": None, "4": "6"}
+
+
+def test_a_line_is_one_element_and_nothing_else(spark):
+    # Made-up lines with something after or beside the record.
+    good = '<row Id="1" AccountId="1" />'
+    bad = [f"{good} junk", f"{good}>", f"{good} &", good + good, f"{good}</userseg-dump-line><userseg-dump-line>"]
+    parsed = dump.ingest_users(lines_df(spark, [good, f"  {good}  ", *bad])).collect()
+    assert [r["corrupt_record"] for r in parsed] == [None, None, *bad]
+    assert [r["AccountId"] for r in parsed] == ["1", "1"] + [None] * len(bad)
+    report = {r["kind"]: r["lines"] for r in dump.line_report({"users": lines_df(spark, [good, *bad, "<row "])}).collect()}
+    assert (report["record"], report["malformed"], report["other"]) == (1, len(bad), 1)
 
 
 def test_record_line_needs_white_space_after_row(spark):

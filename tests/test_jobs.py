@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from helpers import lines_df
+from helpers import USER_LINES, lines_df
 from userseg.plans import users as users_job
 from userseg.sources import sinks
 
@@ -80,3 +80,21 @@ def test_text_layout_round_trip(spark, scratch):
     assert _sorted(nums) == _sorted(expect)
     with pytest.raises(FileExistsError):
         sinks.write_centroids_text(job.centroids(spark), text, RUNS)
+
+
+def test_four_features_read_back(spark, scratch):
+    job = users_job.cluster_users(spark, lines_df(spark, USER_LINES), [("100111", 2)], f"{scratch}/wide")
+    labelled = job.assignments(spark)
+    assert labelled.columns[-4:] == ["f0", "f1", "f2", "f3"]
+    assert labelled.where("f3 is null").count() == 0
+    sinks.write_assignments_text(labelled, f"{scratch}/text", job.runs)
+    assert all(r["line"].count(",") == 5 for r in sinks.read_assignments_text(spark, f"{scratch}/text").collect())
+
+
+def test_runs_recorded_without_outputs_are_not_done(spark, scratch):
+    out = f"{scratch}/stale"
+    spark.createDataFrame([("100110", 2)], "mask string, k int").write.parquet(f"{out}/_runs")
+    with pytest.raises(FileExistsError):
+        users_job.cluster_users(spark, lines_df(spark, USER_LINES), [("100110", 2)], out)
+    assert users_job.resume_users_job(spark, lines_df(spark, USER_LINES), [("100110", 2)], out) == [("100110", 2)]
+    assert sinks.read_assignments_table(spark, f"{out}/assignments").count() == 4

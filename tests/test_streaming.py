@@ -1,5 +1,8 @@
 """Streams over dump files that arrive one after another, with a restart in between."""
 
+import os
+import time
+
 from helpers import POST_LINES, lines_df
 from userseg.operators import profiles
 from userseg.sources import dump
@@ -38,6 +41,19 @@ def test_ingest_stream_survives_restart(spark, scratch):
     assert [r["value"] for r in bad] == [MORE_LINES[3]]
 
 
+def test_old_files_are_not_skipped(spark, scratch):
+    src, out, ck = f"{scratch}/raw", f"{scratch}/table", f"{scratch}/ck"
+    os.makedirs(src)
+    for name, lines, days in (("new", POST_LINES, 0), ("old", MORE_LINES, 10)):
+        with open(f"{src}/{name}.xml", "w") as f:
+            f.write("\n".join(lines))
+        then = time.time() - days * 86_400
+        os.utime(f"{src}/{name}.xml", (then, then))
+        posts_stream.start_posts_ingest(posts_stream.stream_lines(spark, src, "text"), out, ck).awaitTermination()
+    expected = dump.well_formed(dump.ingest_posts(lines_df(spark, POST_LINES + MORE_LINES))).count()
+    assert posts_stream.read_ingested(spark, out).count() == expected
+
+
 def test_profile_stream_equals_batch_profiles(spark, scratch):
     src, out, ck = f"{scratch}/in", f"{scratch}/profiles", f"{scratch}/ck"
     _drop(spark, src, "part1", POST_LINES)

@@ -156,16 +156,11 @@ def invalid_values(users: DataFrame, key: str = "AccountId") -> DataFrame:
 def repeated_keys(records: DataFrame, key: str = "AccountId") -> DataFrame:
     """Keys found on two or more keyed records, with record and distinct-line counts.
 
-    ``records`` must carry the original line in ``value``. Keys are counted
-    first with a map-side combined aggregate; only the lines of repeated keys
-    then take part in the exact distinct count, so full lines are shuffled
-    only for the keys that repeat.
+    ``records`` must carry the original line in ``value``. Lines are counted
+    by key and digest first, which combines copies before the shuffle, and
+    then by key; both steps are plain aggregates over one parse of the dump.
     """
-    keyed = drop_unkeyed(records, key).select(F.col(key).alias("id"), "value")
-    counts = keyed.groupBy("id").agg(F.count(F.lit(1)).alias("n_records")).where(F.col("n_records") >= 2)
-    lines = (
-        keyed.join(counts.select("id"), "id", "left_semi")
-        .groupBy("id")
-        .agg(F.count_distinct("value").alias("n_distinct"))
-    )
-    return counts.join(lines, "id").select("id", "n_records", "n_distinct")
+    keyed = drop_unkeyed(records, key).select(F.col(key).alias("id"), F.sha2("value", 256).alias("line"))
+    lines = keyed.groupBy("id", "line").agg(F.count("*").alias("n"))
+    counts = lines.groupBy("id").agg(F.sum("n").alias("n_records"), F.count("*").alias("n_distinct"))
+    return counts.where("n_records >= 2")

@@ -1,7 +1,5 @@
-"""The jobs as originally run, kept to compare old outputs with the current rules.
+"""Asker profiles as originally merged, kept to compare old outputs with the current rules.
 
-Legacy asker profiles
----------------------
 The original reducer merged two partial profiles ``a`` and ``b`` as
 ``normalize(a0 + b0, a1 + b1, a2 + a2)``: the php slot doubles the left side
 and drops the right, and the result is rescaled to 100 at every merge, so it
@@ -20,15 +18,6 @@ ranges of ranges, so no asker's questions ever meet in one task, however
 active the asker. Identical lines are merged first and applied as a matrix
 power. Products are rescaled by their largest entry, which does not change
 the profile.
-
-Legacy users job
-----------------
-Unseeded sampling of starting centroids, centroids updated one coordinate at
-a time (each coordinate's mean is taken over labels computed with the
-partly updated centroids, one Spark job per cluster and coordinate, as in the
-original), an empty cluster's mean of 0.0, and a pass budget of 300 shared by
-all runs of the sweep together with a convergence flag that is carried from
-one run into the next. Labels are taken against the final centroids.
 """
 
 from __future__ import annotations
@@ -45,10 +34,8 @@ from pyspark.sql import functions as F
 
 from userseg import config
 from userseg.functions.tags import tag_flags, tag_list
-from userseg.functions.vectors import nearest, nearest_sql, quote
 from userseg.operators import profiles
 from userseg.operators.records import questions_only
-from userseg.plans import users as users_job
 from userseg.sources import dump
 
 # The per-group matrix code runs in Python workers; ship it by value so that
@@ -157,7 +144,8 @@ def _merge_levels(questions: DataFrame, bucket_min: int, bucket_max: int) -> Dat
     buckets of a level span a single value every asker had one group, and
     the result has one row per asker.
     """
-    level, lo, hi, leaf = questions, bucket_min, bucket_max, True
+    # Counted from the lowest bucket: floor division would keep a negative one from ever reaching 0.
+    level, lo, hi, leaf = questions.withColumn("bucket", F.col("bucket") - bucket_min), 0, bucket_max - bucket_min, True
     while True:
         level = _fold_level(level, leaf)
         if lo == hi:
@@ -208,94 +196,3 @@ def tag_profiles_legacy(spark: SparkSession, base_dir: str) -> DataFrame:
     lines = dump.read_dump(spark, base_dir, "post_lines")
     posts = dump.well_formed(dump.parse_records(lines, ("Id",) + config.POST_FIELDS, keep_line=True))
     return legacy_profiles(posts, vocab)
-
-
-# ---------------------------------------------------------------- legacy users job
-
-
-def _cluster_means(points: DataFrame, cols: Sequence[str], centres) -> list[list[float]]:
-    """Mean of every feature per cluster under the current labels; 0.0 for an empty cluster."""
-    label = nearest_sql(cols, centres)
-    aggs = [
-        f"avg(CASE WHEN {label} = {c} THEN {quote(col)} END) AS m{c}_{i}"
-        for c in range(len(centres))
-        for i, col in enumerate(cols)
-    ]
-    row = points.selectExpr(*aggs).collect()[0]
-    return [
-        [0.0 if row[f"m{c}_{i}"] is None else float(row[f"m{c}_{i}"]) for i in range(len(cols))]
-        for c in range(len(centres))
-    ]
-
-
-def _legacy_pass(points: DataFrame, cols: Sequence[str], centres: list[list[float]], tol: float, converge: bool):
-    """One pass of coordinate-by-coordinate updates, in cluster then feature order.
-
-    Each coordinate's mean must be taken over labels computed with the
-    centroids as updated so far. Labels depend only on the centroid values,
-    so means computed in one job stay valid until an update changes a value;
-    a new job is started only then.
-    """
-    d = len(cols)
-    displacement, pos, total = 0.0, 0, len(centres) * d
-    while pos < total:
-        means = _cluster_means(points, cols, centres)
-        while pos < total:
-            c, i = divmod(pos, d)
-            new, old = means[c][i], centres[c][i]
-            displacement += (new - old) ** 2
-            centres[c][i] = new
-            if i == d - 1:
-                converge = converge and displacement < tol
-            pos += 1
-            if new != old:
-                break
-    return converge
-
-
-def cluster_users_legacy(
-    spark: SparkSession,
-    base_dir: str,
-    seed: int | None = None,
-    max_iter: int = config.MAX_ITER,
-    tol: float = config.TOLERANCE,
-) -> DataFrame:
-    """The users sweep with the original update order and shared pass budget.
-
-    ``seed=None`` samples starting centroids differently on every call, as
-    the original did; give a seed to repeat a run.
-    """
-    lines = dump.read_dump(spark, base_dir, "user_lines")
-    grid = users_job.read_runs(spark, dump.table_path(base_dir, "run_grid"), "users")
-    prepared = users_job.prepare_points(dump.ingest_users(lines), [m for m, _ in grid])
-    points = prepared.scaled()
-    rand_seed = seed if seed is not None else int.from_bytes(np.random.default_rng().bytes(4), "little")
-    runs_done = 1
-    converge = True
-    labelled = []
-    for mask in sorted({m for m, _ in grid}):
-        cols = config.mask_attributes(mask)
-        for k in sorted(k for m, k in grid if m == mask):
-            cands = points.groupBy(*cols).agg(F.min("id").alias("id"))
-            picked = cands.orderBy(F.rand(rand_seed + k)).limit(k).collect()
-            if len(picked) < k:
-                raise ValueError(f"k = {k} needs {k} distinct vectors")
-            centres = [[float(r[c]) for c in cols] for r in picked]
-            converge = _legacy_pass(points, cols, centres, tol, converge)
-            while runs_done < max_iter and not converge:
-                converge = _legacy_pass(points, cols, centres, tol, True)
-                runs_done += 1
-            labelled.append(
-                points.select(
-                    F.lit(mask).alias("mask"),
-                    F.lit(k).alias("k"),
-                    "id",
-                    nearest(cols, centres).alias("cluster"),
-                    *[F.col(c).alias(f"f{i}") for i, c in enumerate(cols)],
-                )
-            )
-    out = labelled[0]
-    for part in labelled[1:]:
-        out = out.unionByName(part)
-    prepared.raw.unpersist()
-    return out

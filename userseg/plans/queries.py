@@ -573,13 +573,14 @@ def write_centroids_table(spark: SparkSession, base_dir: str) -> DataFrame:
 def asker_user_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """Asker profiles next to the activity counts of the user record with the same id.
 
-    Both sides hold at most one row per id (users are de-duplicated first),
-    so the equi-join has no hot key even when one asker owns many posts.
+    Profiles hold one row per asker, so an asker of many posts is no hot key.
+    Copies of a user record count once; different records of one id each give
+    a row.
     """
     prof, cols = _asker_profiles(spark, base_dir)
     fields = ("Id", "Reputation", "Views", "UpVotes")
-    recs = dump.well_formed(dump.parse_records(user_lines(spark, base_dir), fields))
-    recs = drop_unkeyed(recs, "Id").distinct()
+    recs = dump.well_formed(dump.parse_records(user_lines(spark, base_dir), fields, keep_line=True))
+    recs = drop_unkeyed(recs, "Id").withColumn("value", F.sha2(F.trim("value"), 256)).distinct()
     acts = recs.select(
         F.col("Id").alias("id"),
         number_or_zero(F.col("Reputation")).alias("reputation"),

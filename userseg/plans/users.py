@@ -32,8 +32,7 @@ Run = tuple[str, int]
 
 def read_runs(spark: SparkSession, grid_path: str, job: str) -> list[Run]:
     """``(mask, k)`` runs of one job from a run grid table, in mask then k order."""
-    grid = spark.read.parquet(grid_path).where(F.col("job") == job).select("mask", "k")
-    # A size-checked dimension table: copies are dropped on the driver, no shuffle needed.
+    grid = spark.read.parquet(grid_path).where(F.col("job") == job).select("mask", "k").distinct()
     rows = runtime.collect_small(grid, "run grid")
     return sorted({(r["mask"], int(r["k"])) for r in rows}, key=lambda r: (r[0], r[1]))
 
@@ -142,11 +141,14 @@ def _write_runs(
     out: UsersJobOutput,
     mode: str,
 ) -> None:
+    """Write the runs mask by mask, recording those of a mask once both of their outputs are complete."""
     scaled = prepared.scaled()
-    sinks.write_partitioned(labelled_runs(scaled, results), out.assignments_path, mode)
-    sinks.write_partitioned(centroid_table(spark, results), out.centroids_path, mode)
-    done = spark.createDataFrame([r.key for r in results], "mask string, k int")
-    done.write.mode("append").parquet(out.done_path)
+    for mask in sorted({r.key[0] for r in results}):
+        own = [r for r in results if r.key[0] == mask]
+        sinks.write_partitioned(labelled_runs(scaled, own), out.assignments_path, mode)
+        sinks.write_partitioned(centroid_table(spark, own), out.centroids_path, mode)
+        done = spark.createDataFrame([r.key for r in own], "mask string, k int")
+        done.write.mode("append").parquet(out.done_path)
 
 
 def cluster_users(
@@ -161,29 +163,32 @@ def cluster_users(
 ) -> UsersJobOutput:
     """The whole users job: parse once, fit all runs, write labels and centroids.
 
-    Refuses to start if ``out`` already holds labelled points or centroids.
+    Refuses to start if ``out`` already holds labelled points, centroids or a
+    record of finished runs.
     """
     runs = list(runs)
-    sinks.refuse_existing(spark, [f"{out}/assignments", f"{out}/centroids"])
+    sinks.refuse_existing(spark, [f"{out}/assignments", f"{out}/centroids", f"{out}/_runs"])
     users = dump.ingest_users(users_lines)
     prepared = prepare_points(users, [m for m, _ in runs], method)
     try:
         scaled = prepared.scaled()
         results = fit_runs(scaled, runs, seed, max_iter, tol)
         output = UsersJobOutput(out, runs, results, prepared.bounds, prepared.raw.count())
-        _write_runs(spark, prepared, results, output, "errorifexists")
+        _write_runs(spark, prepared, results, output, "append")
     finally:
         prepared.release()
     return output
 
 
 def done_runs(spark: SparkSession, out: str) -> set[Run]:
-    """Runs whose labelled points and centroids were both written completely."""
+    """Runs recorded as finished whose labelled points and centroids are both still there."""
     path = f"{out}/_runs"
     if not sinks.path_exists(spark, path):
         return set()
     rows = runtime.collect_small(spark.read.schema("mask string, k int").parquet(path), "finished runs")
-    return {(r["mask"], int(r["k"])) for r in rows}
+    runs = {(r["mask"], int(r["k"])) for r in rows}
+    tables = [f"{out}/assignments", f"{out}/centroids"]
+    return {(m, k) for m, k in runs if all(sinks.path_exists(spark, f"{t}/mask={m}/k={k}") for t in tables)}
 
 
 def resume_users_job(

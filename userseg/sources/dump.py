@@ -27,6 +27,10 @@ RECORD_LINE = r"(?U)^\s*<row\s"
 CORRUPT = "corrupt_record"
 _PARSER_CORRUPT = "_corrupt_record"
 
+# Element that a line is wrapped in for parsing, and the field for text outside its records.
+_WRAPPER = "userseg-dump-line"
+_TEXT = "_outside_text"
+
 LINE_KINDS = ("blank", "declaration", "root", "record", "malformed", "other")
 
 
@@ -82,19 +86,34 @@ def record_lines(lines: DataFrame) -> DataFrame:
 
 
 def _parser_schema(fields: Sequence[str]) -> T.StructType:
+    # A record without any wanted attribute still has to count as one.
+    row = T.StructType([T.StructField(f, T.StringType()) for f in fields or ("Id",)])
     return T.StructType(
-        [T.StructField(f, T.StringType()) for f in fields]
-        + [T.StructField(_PARSER_CORRUPT, T.StringType())]
+        [
+            T.StructField("row", T.ArrayType(row)),
+            T.StructField(_TEXT, T.StringType()),
+            T.StructField(_PARSER_CORRUPT, T.StringType()),
+        ]
     )
 
 
 def _parse(value: Column, fields: Sequence[str]) -> Column:
+    """Parse a line inside a wrapper, so that whatever follows the record is seen too."""
     options = {
         "attributePrefix": "",
         "mode": "PERMISSIVE",
         "columnNameOfCorruptRecord": _PARSER_CORRUPT,
+        "valueTag": _TEXT,
     }
-    return F.from_xml(value, _parser_schema(fields), options)
+    wrapped = F.concat(F.lit(f"<{_WRAPPER}>"), value, F.lit(f"</{_WRAPPER}>"))
+    # A line that closes the wrapper itself stays unparsed, which counts as malformed.
+    return F.when(~value.contains(f"</{_WRAPPER}"), F.from_xml(wrapped, _parser_schema(fields), options))
+
+
+def _is_corrupt(parsed: Column) -> Column:
+    """True unless the line is exactly one well-formed record."""
+    one = F.coalesce(F.size(parsed["row"]) == 1, F.lit(False))
+    return parsed[_PARSER_CORRUPT].isNotNull() | ~one | (F.trim(F.coalesce(parsed[_TEXT], F.lit(""))) != "")
 
 
 def _parsed_once(value: Column, fields: Sequence[str]) -> Column:
@@ -110,17 +129,22 @@ def _parsed_once(value: Column, fields: Sequence[str]) -> Column:
     return F.inline(F.array(F.struct(value.alias("value"), _parse(value, fields).alias("_r"))))
 
 
-def _exact_name(value: Column, parsed: Column, name: str) -> Column:
-    """Keep a parsed attribute only if the line spells its name exactly.
+def _other_spelling(value: Column, fields: Sequence[str]) -> Column:
+    """True if the line may name a wanted attribute in other letter case."""
+    names = "|".join(fields)
+    return value.rlike(rf"(?U)\s(?!(?:{names})\s*=)(?i:{names})\s*=")
+
+
+def _exact_value(value: Column, parsed: Column, name: str) -> Column:
+    """An attribute whose name is spelled exactly so.
 
     The XML reader resolves field names like the session's analyzer, which
-    ignores case by default; attribute names are case-sensitive, so a value
-    found under, say, ``views`` must not fill ``Views``. The common spelling
-    ``␠Name="`` is found with a plain substring search; the regular
-    expression covers other white space around ``=``.
+    ignores case by default, but attribute names are case-sensitive. The few
+    lines with another spelling are read by path, which is exact.
     """
-    spelled = (F.instr(value, f' {name}="') > 0) | value.rlike(rf"(?U)\s{name}\s*=")
-    return F.when(parsed.isNotNull() & spelled, parsed)
+    return F.when(F.col("_other"), F.trim(F.get(F.xpath(value, F.lit(f"/row/@{name}")), F.lit(0)))).otherwise(
+        parsed["row"][0][name]
+    )
 
 
 def parse_records(lines: DataFrame, fields: Sequence[str], keep_line: bool = False) -> DataFrame:
@@ -133,8 +157,10 @@ def parse_records(lines: DataFrame, fields: Sequence[str], keep_line: bool = Fal
     """
     value = F.col("value")
     rec = record_lines(lines).select(_parsed_once(value, fields))
-    cols = [_exact_name(value, F.col("_r")[f], f).alias(f) for f in fields]
-    cols.append(F.col("_r")[_PARSER_CORRUPT].alias(CORRUPT))
+    corrupt = _is_corrupt(F.col("_r"))
+    rec = rec.select("value", "_r", corrupt.alias("_bad"), (~corrupt & _other_spelling(value, fields)).alias("_other"))
+    cols = [F.when(~F.col("_bad"), _exact_value(value, F.col("_r"), f)).alias(f) for f in fields]
+    cols.append(F.when(F.col("_bad"), value).alias(CORRUPT))
     if keep_line:
         cols.insert(0, value)
     return rec.select(*cols)
@@ -180,20 +206,20 @@ def corrupt_lines(lines: DataFrame) -> DataFrame:
     """Record lines that are not well-formed XML, with a reason, for quarantine."""
     value = F.col("value")
     parsed = record_lines(lines).select(_parsed_once(value, ()))
-    bad = parsed.where(F.col("_r")[_PARSER_CORRUPT].isNotNull())
+    bad = parsed.where(_is_corrupt(F.col("_r")))
     return bad.select(value, corruption_reason(value).alias("reason"))
 
 
 def line_kind(value: Column) -> Column:
     """One of ``LINE_KINDS`` for a dump line, tested on the trimmed line."""
     stripped = F.regexp_replace(value, r"(?U)^\s+|\s+$", "")
-    is_corrupt = _parse(value, ())[_PARSER_CORRUPT].isNotNull()
+    is_corrupt = _is_corrupt(_parse(value, ()))
     return (
         F.when(stripped == "", F.lit("blank"))
         .when(stripped.startswith("<?xml"), F.lit("declaration"))
         .when(stripped.isin(*config.ROOT_TAGS), F.lit("root"))
-        .when(is_record_line(value) & ~is_corrupt, F.lit("record"))
-        .when(is_record_line(value), F.lit("malformed"))
+        .when(is_record_line(stripped) & ~is_corrupt, F.lit("record"))
+        .when(is_record_line(stripped), F.lit("malformed"))
         .otherwise(F.lit("other"))
     )
 

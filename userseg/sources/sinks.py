@@ -7,7 +7,7 @@ Two layouts are supported:
   alone through partition pruning. Reads pass an explicit schema, so a mask
   such as ``010110`` stays text instead of turning into a number.
 * text: the original layout, one folder per run, ``<out>/<mask>/<k>/`` with
-  ``(cluster,id,f0,f1,f2)`` lines and ``<out>/Centroid<mask>/<k>/`` with one
+  ``(cluster,id,f0,f1,...)`` lines and ``<out>/Centroid<mask>/<k>/`` with one
   coordinate per line, cluster by cluster.
 
 Writers refuse to overwrite: an existing target folder is an error.
@@ -23,17 +23,20 @@ from pyspark.sql import types as T
 
 from userseg import runtime
 
-ASSIGNMENT_SCHEMA = T.StructType(
-    [
-        T.StructField("id", T.StringType()),
-        T.StructField("cluster", T.IntegerType()),
-        T.StructField("f0", T.DoubleType()),
-        T.StructField("f1", T.DoubleType()),
-        T.StructField("f2", T.DoubleType()),
-        T.StructField("mask", T.StringType()),
-        T.StructField("k", T.IntegerType()),
-    ]
-)
+
+def feature_columns(columns: Sequence[str]) -> list[str]:
+    """The feature columns ``f0``, ``f1``, ... among ``columns``, in order."""
+    return sorted((c for c in columns if c[:1] == "f" and c[1:].isdigit()), key=lambda c: int(c[1:]))
+
+
+def assignment_schema(features: Sequence[str]) -> T.StructType:
+    """Schema of labelled points with the given feature columns."""
+    return T.StructType(
+        [T.StructField("id", T.StringType()), T.StructField("cluster", T.IntegerType())]
+        + [T.StructField(f, T.DoubleType()) for f in features]
+        + [T.StructField("mask", T.StringType()), T.StructField("k", T.IntegerType())]
+    )
+
 
 CENTROID_SCHEMA = T.StructType(
     [
@@ -74,8 +77,9 @@ def write_partitioned(df: DataFrame, path: str, mode: str = "errorifexists") ->
 
 
 def read_assignments_table(spark: SparkSession, path: str) -> DataFrame:
-    df = spark.read.schema(ASSIGNMENT_SCHEMA).parquet(path)
-    return df.select("mask", "k", "id", "cluster", "f0", "f1", "f2")
+    """Labelled points with as many features as the runs have; a shorter run has nulls at the end."""
+    features = feature_columns(spark.read.option("mergeSchema", True).parquet(path).columns)
+    return spark.read.schema(assignment_schema(features)).parquet(path).select("mask", "k", "id", "cluster", *features)
 
 
 def read_centroids_table(spark: SparkSession, path: str) -> DataFrame:
@@ -83,8 +87,8 @@ def read_centroids_table(spark: SparkSession, path: str) -> DataFrame:
     return df.select("mask", "k", "cluster", "dim", "value", "iterations", "converged")
 
 
-def assignment_line(cols: Sequence[str] = ("cluster", "id", "f0", "f1", "f2")):
-    """``(cluster,id,f0,f1,f2)``; doubles print in a form that reads back exactly."""
+def assignment_line(cols: Sequence[str]):
+    """``(cluster,id,f0,f1,...)``; doubles print in a form that reads back exactly."""
     return F.concat(F.lit("("), F.concat_ws(",", *[F.col(c).cast("string") for c in cols]), F.lit(")"))
 
 
@@ -95,7 +99,8 @@ def write_assignments_text(labelled: DataFrame, out: str, runs: Sequence[tuple[s
     refuse_existing(spark, targets)
     for (mask, k), target in zip(runs, targets):
         run = labelled.where((F.col("mask") == mask) & (F.col("k") == k))
-        run.select(assignment_line().alias("value")).write.mode("errorifexists").text(target)
+        line = assignment_line(["cluster", "id", *feature_columns(labelled.columns)])
+        run.select(line.alias("value")).write.mode("errorifexists").text(target)
     return targets
 
 

@@ -51,8 +51,12 @@ def watch_path(spark: SparkSession, path: str) -> str:
 def stream_lines(
     spark: SparkSession, path: str, fmt: str = "parquet", max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Dump lines as a stream: Parquet tables of ``value`` or raw text files."""
-    reader = spark.readStream
+    """Dump lines as a stream: Parquet tables of ``value`` or raw text files.
+
+    A file counts however old it is: by default the source would skip files
+    last changed a week before the newest one.
+    """
+    reader = spark.readStream.option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     source = watch_path(spark, path)
