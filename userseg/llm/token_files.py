@@ -22,7 +22,8 @@ from __future__ import annotations
 
 import json
 import os
-import zlib
+import re
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,6 +33,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from userseg import runtime
+from userseg.llm.bpe import byte_letters
 from userseg.llm.texts import id_and_text, slices
 
 # Ids per block; a longer document is a block of its own.
@@ -63,11 +65,14 @@ class CachedTokenizer:
 
     For a vocabulary that ignores case and drops white space, text between
     spaces encodes independently of what surrounds it, and so do a word and the
-    full stop or comma after it.
+    full stop or comma after it. Words of plain Latin letters need no other
+    normalising than lower case and go straight to the library's model;
+    everything else goes through its whole chain.
     """
 
     MARK = "\0"
     MAX_WORDS = 400_000
+    LATIN = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)")
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task per core
@@ -76,17 +81,26 @@ class CachedTokenizer:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
-        (self.mark,) = self.tokenizer.encode(self.MARK, add_special_tokens=False).ids
+        self.model = self.tokenizer.model
+        self.letters = dict(enumerate(byte_letters()))
+        self.stops = {stop: self.whole(stop) for stop in ("", ".", ",")}
+        (self.mark,) = np.frombuffer(self.whole(self.MARK), "<u4")
         self.known: dict[str, bytes] = {}
 
-    def split(self, word: str) -> tuple[str, str]:
-        """The part of a word that the library has to see, and a full stop or comma."""
-        if not word.isascii() or "<" in word or self.MARK in word:
-            return word, ""
-        word = word.lower()
-        return (word[:-1], word[-1]) if word[-1:] in (".", ",") and word[-2:-1].isalpha() else (word, "")
+    def whole(self, text: str) -> bytes:
+        """Ids of a text through the library's whole chain."""
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
-    def learn(self, words: list[str]) -> None:
+    def learn_latin(self, word: str, core: str, stop: str) -> None:
+        """Encode a word that is Latin letters and perhaps a full stop or comma."""
+        core = core.lower()
+        ids = self.known.get(core)
+        if ids is None:
+            letters = core if core.isascii() else core.encode().decode("latin-1").translate(self.letters)
+            ids = self.known[core] = array("I", [t.id for t in self.model.tokenize(letters)]).tobytes()
+        self.known[word] = ids + self.stops[stop]
+
+    def learn_others(self, words: list[str]) -> None:
         """Encode many words as few long texts, with a mark of one known id between them."""
         marked = [w for w in words if self.MARK in w]
         words = [w for w in words if self.MARK not in w]
@@ -100,8 +114,7 @@ class CachedTokenizer:
                 for word, end in zip(group, ends):
                     self.known[word] = data[4 * start : 4 * end]
                     start = end + 1
-        for word in marked:
-            self.known[word] = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        self.known.update((w, self.whole(w)) for w in marked)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Per text its ids as little-endian unsigned 32-bit integers."""
@@ -109,12 +122,13 @@ class CachedTokenizer:
         words = set().union(*parts)
         if len(self.known) + len(words) > self.MAX_WORDS:
             self.known.clear()
-        words -= self.known.keys()
-        cores = {w for w in words if w.islower() and w.isalpha()}
-        parted = {w: self.split(w) for w in words - cores}
-        cores.update(*parted.values())
-        self.learn(list(cores - self.known.keys()))
-        self.known.update([(w, self.known[core] + self.known[stop]) for w, (core, stop) in parted.items()])
+        others = []
+        for word in words - self.known.keys():
+            if latin := self.LATIN.fullmatch(word):
+                self.learn_latin(word, *latin.groups())
+            else:
+                others.append(word)
+        self.learn_others(others)
         return [b"".join(map(self.known.__getitem__, ps)) for ps in parts]
 
 
