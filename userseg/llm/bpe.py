@@ -12,6 +12,7 @@ from __future__ import annotations
 import heapq
 import json
 import unicodedata
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +22,10 @@ from pyspark.sql import functions as F
 
 from userseg.llm.texts import id_and_text, map_slices
 
-# Distinct words whose encodings a task remembers before it starts afresh.
+# Distinct words whose encodings a Python worker remembers before it starts afresh.
 MAX_CACHED_WORDS = 400_000
+# Pairs of tokens whose fit it remembers before it starts afresh.
+MAX_CACHED_PAIRS = 4_000_000
 
 
 def byte_letters() -> list[str]:
@@ -120,6 +123,8 @@ class SpeculativeEncoder:
 
     def failing(self, tokens: np.ndarray, word_of: np.ndarray) -> np.ndarray:
         """Words in which some neighbouring pair of tokens does not encode to itself."""
+        if len(self.pairs) > MAX_CACHED_PAIRS:
+            self.pairs, self.good = self.pairs[:0], self.good[:0]
         inner = word_of[1:] == word_of[:-1]
         pairs, where = (tokens[:-1] * self.width + tokens[1:])[inner], word_of[1:][inner]
         distinct, back = np.unique(pairs, return_inverse=True)
@@ -183,6 +188,12 @@ class SpeculativeEncoder:
         return out
 
 
+@lru_cache(1)
+def task_encoder(path: str) -> SpeculativeEncoder:
+    """The encoder of this Python worker, which keeps what it has seen from one task to the next."""
+    return SpeculativeEncoder(path)
+
+
 def encode_documents(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Token ids and decoded text of every document.
 
@@ -194,7 +205,7 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id
     """
 
     def make():
-        encoder = SpeculativeEncoder(tokenizer_file)
+        encoder = task_encoder(tokenizer_file)
 
         def step(part: pa.RecordBatch) -> dict:
             n, ids, decoded = zip(*encoder.encode(part.column("text").to_pylist()))

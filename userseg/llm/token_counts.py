@@ -17,7 +17,7 @@ step holds more than a chunk's pieces however long the text is.
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import lru_cache, reduce
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -150,6 +150,12 @@ class TokenCounter:
         return sum(self.count_part(m.head) + m.count + self.count_part(m.tail) for m in maps)
 
 
+@lru_cache(1)
+def task_counter(path: str) -> TokenCounter:
+    """The counter of this Python worker, which keeps its transducer and counts from one task to the next."""
+    return TokenCounter(path)
+
+
 def count_tokens(
     docs: DataFrame, tokenizer_file: str, limit: int = 512, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -162,7 +168,7 @@ def count_tokens(
     """
 
     def make():
-        counter = TokenCounter(tokenizer_file)
+        counter = task_counter(tokenizer_file)
 
         def step(part: pa.RecordBatch) -> dict:
             counts = [counter.count(t) for t in part.column("text").to_pylist()]

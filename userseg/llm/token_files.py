@@ -25,6 +25,7 @@ import os
 import re
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -132,6 +133,12 @@ class CachedTokenizer:
         return [b"".join(map(self.known.__getitem__, ps)) for ps in parts]
 
 
+@lru_cache(1)
+def task_tokenizer(path: str) -> CachedTokenizer:
+    """The tokenizer of this Python worker, which keeps its words from one task to the next."""
+    return CachedTokenizer(path)
+
+
 def id_bits(tokenizer_file: str) -> int:
     """Bits that hold the largest id of a vocabulary."""
     with open(tokenizer_file, encoding="utf-8") as f:
@@ -155,7 +162,7 @@ def write_token_files(
     ordered = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard, end, tokenizer = TaskContext.get().partitionId(), np.array([END_ID], "<u4").tobytes(), None
+        shard, end, tokenizer = TaskContext.get().partitionId(), np.array([END_ID], "<u4").tobytes(), task_tokenizer(tokenizer_file)
         written = size = 0
         keys, held = [], []
 
@@ -175,7 +182,6 @@ def write_token_files(
         for batch in batches:
             key_type = batch.schema.field("doc_id").type
             for part in slices(batch):
-                tokenizer = tokenizer or CachedTokenizer(tokenizer_file)
                 for key, ids in zip(part.column("doc_id").to_pylist(), tokenizer.encode(part.column("text").to_pylist())):
                     count = len(ids) // 4 + 1
                     if held and size + count > BLOCK_IDS:
