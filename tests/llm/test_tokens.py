@@ -81,3 +81,18 @@ def test_empty_table(odd):
     assert bpe.encoding_digests(none, WORDS).count() == 0
     assert token_counts.count_tokens(none, BYTES).count() == 0
     assert token_files.token_file_index(none, WORDS).count() == 0
+
+
+@pytest.mark.parametrize("vocabulary", [WORDS, BYTES])
+def test_pairs_fit_exactly_when_merging_their_text_gives_them_back(vocabulary):
+    merges = bpe.Merges(vocabulary)
+    tokens = [t for t in list(merges.vocab)[::7] if t not in merges.added]
+    inner = [t for t in tokens if not (merges.suffix and t.endswith(merges.suffix))]
+    pairs = list(zip(inner, tokens[::-1]))
+    pairs += [(t[:2], t[2:]) for t in tokens if t[:2] in merges.vocab and t[2:] in merges.vocab]  # likelier to clash
+    a, b = np.array([(merges.vocab[x], merges.vocab[y]) for x, y in pairs]).T
+    merged = [merges.merge([merges.vocab[c] for c in x] + merges.symbols(y)) for x, y in pairs]
+    expected = [ids == [i, j] for ids, i, j in zip(merged, a.tolist(), b.tolist())]
+    assert 0 < sum(expected) < len(expected)
+    assert merges.compatible_pairs(a, b).tolist() == expected
+    assert [merges.compatible(i, j) for i, j in zip(a.tolist(), b.tolist())] == expected

@@ -3,7 +3,7 @@
 A word is first cut greedily into its longest matching vocabulary entries.
 A cut into tokens is the true encoding exactly when every two neighbours
 encode, on their own, to themselves. That is tested for all neighbouring
-pairs of a slice of text at once against a growing table of known pairs, and
+pairs of a slice of text at once by undoing the merges that built them, and
 only the words with a failing pair go through exact merging.
 """
 
@@ -24,8 +24,6 @@ from userseg.llm.texts import id_and_text, map_slices
 
 # Distinct words whose encodings a Python worker remembers before it starts afresh.
 MAX_CACHED_WORDS = 400_000
-# Pairs of tokens whose fit it remembers before it starts afresh.
-MAX_CACHED_PAIRS = 4_000_000
 
 
 def byte_letters() -> list[str]:
@@ -49,9 +47,23 @@ class Merges:
         self.merges = {}
         for rank, (a, b) in enumerate(m if isinstance(m, list) else m.split(" ") for m in model["merges"]):
             self.merges[self.vocab[a], self.vocab[b]] = (rank, self.vocab[a + b])
+        self.width = 1 + max(self.names)
+        pairs, results = np.array(list(self.merges)), np.array(list(self.merges.values()))
+        keys = pairs[:, 0] * self.width + pairs[:, 1]
+        order = np.argsort(keys)
+        self.pairs, self.pair_ranks = keys[order], results[order, 0]
+        # Per token the rank of the merge that makes it (-1 for a letter) and the two tokens it joins.
+        self.made, self.halves = np.full(self.width, -1), np.zeros((self.width, 2), np.int64)
+        self.made[results[::-1, 1]], self.halves[results[::-1, 1]] = results[::-1, 0], pairs[::-1]
+        self.built = list(zip(self.made.tolist(), *self.halves.T.tolist()))
+        # Tokens whose own text encodes to them: nothing joins their halves, or the halves' parts, earlier.
+        self.whole = np.ones(self.width, bool)
+        tokens = results[np.argsort(results[:, 0]), 1]
+        apart = self.apart(*self.halves[tokens].T, self.made[tokens])
+        for token, (left, right), fits in zip(tokens.tolist(), self.halves[tokens].tolist(), apart.tolist()):
+            self.whole[token] = fits and self.whole[left] and self.whole[right]
         self.letters = byte_letters()
         self.table = dict(enumerate(self.letters))
-        self.fits: dict[tuple[int, int], bool] = {}
 
     def symbols(self, word: str) -> list[int]:
         """Ids of the single letters of ``word``; a word end is part of its last letter."""
@@ -81,13 +93,43 @@ class Merges:
         return [x for x in ids if x >= 0]
 
     def compatible(self, a: int, b: int) -> bool:
-        """Whether the joined text of two tokens encodes to just these two tokens."""
-        known = self.fits.get((a, b))
-        if known is None:
-            left, right = self.names[a], self.names[b]
-            ids = [self.vocab[c] for c in left] + self.symbols(right)
-            known = self.fits[a, b] = self.merge(ids) == [a, b]
-        return known
+        """``compatible_pairs`` for a single pair."""
+        if not (self.whole[a] and self.whole[b]):
+            return False
+        limit = len(self.merges)
+        while (joined := self.merges.get((a, b))) is None or joined[0] >= limit:
+            (made_a, _, right), (made_b, left, _) = self.built[a], self.built[b]
+            if made_a > made_b:
+                limit, a = made_a, right
+            elif made_b >= 0:
+                limit, b = made_b + 1, left
+            else:
+                return True
+        return False
+
+    def compatible_pairs(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """Whether each pair of tokens encodes, on its own, to itself."""
+        return self.whole[a] & self.whole[b] & self.apart(a, b, np.full(len(a), len(self.merges)))
+
+    def apart(self, a: np.ndarray, b: np.ndarray, limit: np.ndarray) -> np.ndarray:
+        """Whether no merge ranked below ``limit`` joins the tokens ``a`` and ``b`` while they are built.
+
+        The merges that built the two tokens are undone, latest first. A merge
+        across the border that ranks before the one just undone would have come first;
+        of equal merges the left one does.
+        """
+        good, live = np.ones(len(a), bool), np.arange(len(a))
+        while len(live):
+            pairs = a * self.width + b
+            at = np.minimum(np.searchsorted(self.pairs, pairs), len(self.pairs) - 1)
+            joined = (self.pairs[at] == pairs) & (self.pair_ranks[at] < limit)
+            good[live[joined]] = False
+            more = ~joined & (np.maximum(self.made[a], self.made[b]) >= 0)
+            live, a, b = live[more], a[more], b[more]
+            left = self.made[a] > self.made[b]
+            limit = np.where(left, self.made[a], self.made[b] + 1)
+            a, b = np.where(left, self.halves[a, 1], a), np.where(left, b, self.halves[b, 0])
+        return good
 
 
 class SpeculativeEncoder:
@@ -101,10 +143,7 @@ class SpeculativeEncoder:
         self.reach: dict[str, int] = {}  # longest entry by its first three letters
         for token in self.bpe.vocab:
             self.reach[token[:3]] = max(len(token), self.reach.get(token[:3], 2))
-        self.width = 1 + max(self.bpe.names)
         self.special = regex.compile("(" + "|".join(map(regex.escape, self.bpe.added)) + ")") if self.bpe.added else None
-        self.pairs = np.zeros(0, np.int64)  # known pairs, sorted
-        self.good = np.zeros(0, bool)
         self.words: dict[str, tuple[int, ...]] = {}
         self.seen: dict[str, tuple[int, str, str]] = {}
 
@@ -123,18 +162,9 @@ class SpeculativeEncoder:
 
     def failing(self, tokens: np.ndarray, word_of: np.ndarray) -> np.ndarray:
         """Words in which some neighbouring pair of tokens does not encode to itself."""
-        if len(self.pairs) > MAX_CACHED_PAIRS:
-            self.pairs, self.good = self.pairs[:0], self.good[:0]
         inner = word_of[1:] == word_of[:-1]
-        pairs, where = (tokens[:-1] * self.width + tokens[1:])[inner], word_of[1:][inner]
-        distinct, back = np.unique(pairs, return_inverse=True)
-        new = np.setdiff1d(distinct, self.pairs, assume_unique=True)
-        if len(new):
-            fits = [self.bpe.compatible(int(p) // self.width, int(p) % self.width) for p in new]
-            self.bpe.fits.clear()
-            at = np.searchsorted(self.pairs, new)
-            self.pairs, self.good = np.insert(self.pairs, at, new), np.insert(self.good, at, fits)
-        return np.unique(where[~self.good[np.searchsorted(self.pairs, distinct)][back]])
+        fits = self.bpe.compatible_pairs(tokens[:-1][inner], tokens[1:][inner])
+        return np.unique(word_of[1:][inner][~fits])
 
     def encode_words(self, words: list[str]) -> list[list[int]]:
         """Token ids of distinct words given in byte letters, without their word end."""

@@ -71,7 +71,6 @@ class Transducer:
         """Tokens of a piece given in byte letters."""
         if len(self.arcs) > MAX_TRANSITIONS:
             self.reset()
-            self.bpe.fits.clear()
         state, total, arcs = 0, 0, self.arcs
         for letter in piece:
             state, change = arcs.get((state, letter)) or self.compile(state, letter)
