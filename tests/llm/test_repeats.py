@@ -54,3 +54,39 @@ def test_made_up_texts(spark):
     assert repeats.remove_repeats(docs.where("doc_id < 2")).count() == 2
     twice = repeats.remove_repeats(docs.where("doc_id = 9").union(docs.where("doc_id = 9"))).collect()
     assert [r.kept for r in twice] == [b"", b""]
+
+
+def test_frequent_anchors_are_split(spark, monkeypatch):
+    # Made-up texts: one passage in all of them, each time in other surroundings, and some copies.
+    rng = random.Random(5)
+    passage = "".join(rng.choice("abcdefgh ") for _ in range(700))
+    texts = ["".join(rng.choice("stuvwxyz ") for _ in range(250)) + passage[rng.randrange(3) :] + str(rng.random()) * 9 for _ in range(300)]
+    docs = spark.createDataFrame(list(enumerate(texts + texts[:5])), "doc_id long, text string").repartition(4)
+    gathered = []
+    monkeypatch.setattr(repeats, "ANCHOR_BYTES", 5_000)
+    assert check(docs) > 0
+    spans = repeats.repeated_spans(docs.selectExpr("0L as place", "doc_id as row", "text"), repeats.LENGTH)
+    monkeypatch.setattr(repeats, "ANCHOR_BYTES", 10**9)
+    whole = repeats.repeated_spans(docs.selectExpr("0L as place", "doc_id as row", "text"), repeats.LENGTH)
+    for first in (True, False):
+        for found in (spans, whole):
+            covered = {(r.row, i) for r in found.where(found["first"] == first).collect() for i in range(r.start, r.end)}
+            gathered.append(covered)
+    assert gathered[0] == gathered[1] and gathered[2] == gathered[3]
+
+
+def test_one_occurrence_stays(spark):
+    # Made-up texts: passages shared in whole and in part, also within one text.
+    rng = random.Random(6)
+    passage = "".join(rng.choice("abcdefgh ") for _ in range(900))
+    texts = [f"{rng.random()} " * 3 + passage[rng.randrange(300) : 900 - rng.randrange(300)] + f" {rng.random()}" * 3 for _ in range(30)]
+    texts += [passage, passage, "tell " * 100 + passage + passage]
+    docs = spark.createDataFrame([(90 - i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    kept = {r.doc_id: r.kept for r in repeats.remove_repeats(docs, first_by="doc_id").collect()}
+    places = {}
+    for key, data in sorted((90 - i, t.encode()) for i, t in enumerate(texts)):
+        for i in range(len(data) - repeats.LENGTH + 1):
+            places.setdefault(data[i : i + repeats.LENGTH], []).append(key)
+    again = {s: keys for s, keys in places.items() if len(keys) > 1}
+    assert again and all(s in kept[keys[0]] for s, keys in again.items())
+    assert sum(map(len, kept.values())) < 0.5 * sum(map(len, texts))

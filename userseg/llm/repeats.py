@@ -11,9 +11,15 @@ work is first split by content, so that equal strings always meet:
    Anchors that occur once are dropped.
 3. Only anchors with several different contexts are left, mostly at the edges of
    repeats. Their contexts, one copy of each, are brought together by anchor and
-   indexed by a suffix array with common-prefix lengths. A stack scan walks the
-   tree of its intervals and reports each repeat that different bytes precede,
-   with all its occurrences.
+   indexed by a suffix array with common-prefix lengths, in which equal windows
+   are neighbours.
+4. An anchor with very many different contexts, as at the edges of a passage that
+   a large part of the texts share, is not gathered in one place. The windows of
+   its contexts are dealt out by their own hashes, and equal ones meet in a
+   sorted stream.
+
+Of equal windows, one is the first: each span is marked as first or later, so a
+caller can remove all occurrences or keep one.
 """
 
 from __future__ import annotations
@@ -22,16 +28,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from userseg.llm.texts import id_and_text, map_slices, store
+from userseg.llm.texts import map_slices, store
 
 LENGTH = 200
 GRAM = 24
 # Bytes of text whose positions are hashed at once, and bytes of contexts sorted at once.
 HASHED_BYTES = 1_000_000
 SORTED_BYTES = 2_000_000
+# Bytes of different contexts up to which an anchor is indexed by a suffix array.
+ANCHOR_BYTES = 250_000
 BASE = 0x9E3779B97F4A7C15
 BYTE_VALUES = np.random.default_rng(7).integers(0, 2**64, 256, np.uint64)
 
@@ -119,118 +128,199 @@ class SuffixArray:
             a += same
             b += same
 
-    def repeats(self, before: np.ndarray, least: int) -> Iterator[tuple[int, np.ndarray]]:
-        """Maximal repeats of at least ``least`` bytes as (length, places of all occurrences).
+    def groups(self, least: int) -> np.ndarray:
+        """Number of each suffix's group in sorted order; a group shares its first ``least`` places."""
+        return np.cumsum(self.common < least) - 1
 
-        ``before`` holds the byte in front of each place, or a value of its own
-        where that is unknown. The stack holds the open intervals of the
-        common-prefix tree; an interval whose suffixes all follow the same byte
-        is part of a longer repeat and is not reported.
-        """
-        order, preceding = self.order, before[self.order].tolist()
-        common = np.append(self.common, 0)
-        runs = np.flatnonzero(np.diff(np.concatenate([[False], common >= least, [False]]).astype(np.int8)))
-        for begin, end in runs.reshape(-1, 2).tolist():
-            stack: list[list] = []  # length, first suffix, byte before all suffixes or None if they differ
-            lengths = common[begin:end].tolist() + [0]
-            for i, length in enumerate(lengths, begin):
-                start, byte = i - 1, preceding[i - 1]
-                while stack and stack[-1][0] > length:
-                    size, start, own = stack.pop()
-                    own = own if own == byte else None
-                    if own is None:
-                        yield size, order[start:i]
-                    byte = own
-                if stack and stack[-1][0] == length:
-                    stack[-1][2] = stack[-1][2] if stack[-1][2] == byte else None
-                elif length:
-                    stack.append([length, start, byte])
-
-
-def context_repeats(contexts: list[bytes], length: int) -> list[list[tuple[int, int]]]:
-    """Stretches of each context that are covered by strings of ``length`` bytes found in another place too."""
+
+def stretches(starts: np.ndarray, length: int, size: int) -> np.ndarray:
+    """Begin and end of the stretches of ``size`` places that strings of ``length`` places at distinct ``starts`` cover."""
+    steps = np.zeros(size + 1, np.int64)
+    steps[starts] += 1
+    steps[starts + length] -= 1
+    return np.flatnonzero(np.diff(np.concatenate([[False], np.cumsum(steps) > 0, [False]]).astype(np.int8))).reshape(-1, 2)
+
+
+def context_repeats(contexts: list[bytes], known: list[bool], length: int) -> list[tuple[int, int, int, bool]]:
+    """Stretches covered by strings of ``length`` bytes that are found in another place too.
+
+    Each is (context, start, end, first): strings that no earlier context holds
+    are first. All of a ``known`` context repeats outside of ``contexts``.
+    """
     sizes = np.fromiter(map(len, contexts), np.int64, len(contexts)) + 1
     ends = np.cumsum(sizes)
     data = np.frombuffer(b"\0".join(contexts) + b"\0", np.uint8).astype(np.int64)
     data[ends - 1] = 256 + np.arange(len(contexts))  # a mark of its own ends each context
     places = np.arange(len(data))
     array = SuffixArray(data, places[places + length < np.repeat(ends, sizes)], int(sizes.max()))
-    # What precedes a context is unknown and counts as different from everything.
-    cover = np.zeros(len(data) + 1, np.int64)
-    for size, found in array.repeats(np.append(-1, data[:-1]), length):
-        np.add.at(cover, found, 1)
-        np.add.at(cover, found + size, -1)
-    covered = np.append(np.cumsum(cover[:-1]) > 0, False)
-    edges = np.flatnonzero(np.diff(np.append(False, covered).astype(np.int8))).reshape(-1, 2)
-    out: list[list[tuple[int, int]]] = [[] for _ in contexts]
-    for (a, b), i in zip(edges.tolist(), np.searchsorted(ends, edges[:, 0], "right").tolist()):
-        out[i].append((a - int(ends[i] - sizes[i]), b - int(ends[i] - sizes[i])))
+    group = array.groups(length)
+    earliest = np.full(group[-1] + 1, len(data))
+    np.minimum.at(earliest, group, array.order)
+    first = earliest[group] == array.order
+    repeated = (np.bincount(group)[group] > 1) | np.repeat(known, sizes)[array.order]
+    out = []
+    for flag in (True, False):
+        found = stretches(array.order[repeated & (first == flag)], length, len(data))
+        own = np.searchsorted(ends, found[:, 0], "right")
+        found -= (ends - sizes)[own][:, None]
+        out += [(i, a, b, flag) for i, (a, b) in zip(own.tolist(), found.tolist())]
     return out
 
 
+class WindowStream:
+    """Finds equal windows in batches that are sorted by window, then by order of occurrence."""
+
+    def __init__(self, length: int):
+        self.length = length
+        self.rest: pa.Table | None = None  # the last window, whose successor is not known yet
+
+    def spans(self, batch: pa.Table | None) -> pa.RecordBatch:
+        """Spans of the windows up to the last one of ``batch``; None ends the stream.
+
+        ``earlier`` of the window held back tells whether an equal one came before it.
+        """
+        rows = pa.concat_tables([t for t in (self.rest, batch) if t is not None])
+        gram, window, row, start = (rows.column(c).to_numpy() for c in ("gram", "window", "row", "first"))
+        same = (gram[1:] == gram[:-1]) & (window[1:] == window[:-1])
+        earlier = np.append(False, same)
+        earlier[0] = self.rest is not None and rows.column("earlier")[0].as_py()
+        repeated = earlier | np.append(same, False) | rows.column("known").to_numpy()
+        if batch is not None:
+            self.rest = rows.slice(len(rows) - 1).drop_columns("earlier").append_column("earlier", pa.array(earlier[-1:]))
+            repeated[-1] = False
+        return span_batch(row[repeated], start[repeated], start[repeated] + self.length, ~earlier[repeated])
+
+
+SPANS = "row long, start long, end long, first boolean"
+
+
+def span_batch(row, start, end, first) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([*(pa.array(c, pa.int64()) for c in (row, start, end)), pa.array(first, pa.bool_())], names=["row", "start", "end", "first"])
+
+
 def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
-    """Byte spans ``start``, ``end`` of each ``row`` of ``texts`` that repeat anywhere; spans may overlap."""
+    """Byte spans ``start``, ``end`` of each ``row`` of ``texts`` that repeat anywhere; spans may overlap.
+
+    ``first`` tells whether the strings of a span are the first of their kind,
+    by ``place`` (a long), row and start.
+    """
 
     def find():
         def step(part: pa.RecordBatch) -> dict:
             data = [t.encode() for t in part.column("text").to_pylist()]
             found = anchors(np.frombuffer(b"".join(data), np.uint8), np.cumsum([0, *map(len, data)]), length)
-            return {"row": part.column("row").take(pa.array(found.pop("text"))), **{k: pa.array(v) for k, v in found.items()}}
+            text = pa.array(found.pop("text"))
+            return {"place": part.column("place").take(text), "row": part.column("row").take(text), **{k: pa.array(v) for k, v in found.items()}}
 
         return step
 
-    marked = map_slices(texts, find, "row long, gram long, context long, first long, last long", HASHED_BYTES)
-    # Both windows use one shuffle by anchor and spill to disk if an anchor is very frequent.
-    same, group = Window.partitionBy("gram", "context"), Window.partitionBy("gram")
-    counted = (
-        marked.repartition("gram")
-        .withColumn("copy", F.row_number().over(same.orderBy("row", "first")))
-        .withColumn("copies", F.count("*").over(same))
-        .withColumn("mixed", F.min("context").over(group) != F.max("context").over(group))
-    )
-    kept = store(counted.where("copies > 1 or mixed").select("row", "gram", "first", "last", "copies", "copy", "mixed"), "anchors")
-    known = kept.where("copies > 1").select("row", F.col("first").alias("start"), (F.col("last") + length).alias("end"))
-    open_anchors = kept.where("mixed and copy = 1").groupBy("row").agg(F.collect_list(F.struct("gram", "first", "last", "copies")).alias("anchors"))
+    marked = store(map_slices(texts, find, "place long, row long, gram long, context long, first long, last long", HASHED_BYTES), "windows")
+    # Counts are combined before each shuffle, and joins can split a frequent anchor, so none has to fit into one task.
+    shared = marked.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram")
+    kept = store(marked.join(shared, "gram"), "anchors")
+    occurrence = F.struct("place", "row", "first", "last")
+    distinct = store(kept.groupBy("gram", "context").agg(F.count("*").alias("copies"), F.min(occurrence).alias("at")), "contexts")
+    size = F.sum(F.col("at.last") - F.col("at.first") + length)
+    mixed = distinct.groupBy("gram").agg(F.count("*").alias("n"), size.alias("size")).where("n > 1").select("gram", (F.col("size") > ANCHOR_BYTES).alias("large"))
+    told = distinct.join(mixed, "gram", "left").select("gram", "copies", "at.*", "large")
+    end = (F.col("last") + length).alias("end")
+    alone = told.where("large is null and copies > 1").select("row", F.col("first").alias("start"), end, F.lit(True).alias("first"))
+    copied = distinct.where("copies > 1").select("gram", "context", "at")
+    later = kept.join(copied, ["gram", "context"]).where("row <> at.row or first <> at.first").select("row", F.col("first").alias("start"), end, F.lit(False).alias("first"))
+    open_anchors = told.where("large is not null").groupBy("row").agg(F.collect_list(F.struct("gram", "first", "last", "copies", "large")).alias("anchors"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, text, found in zip(*(batch.column(c).to_pylist() for c in ("row", "text", "anchors"))):
+            for place, row, text, found in zip(*(batch.column(c).to_pylist() for c in ("place", "row", "text", "anchors"))):
                 data = text.encode()
-                yield pa.RecordBatch.from_pydict(
-                    {
-                        "gram": pa.array([a["gram"] for a in found], pa.int64()),
-                        "row": pa.array([row] * len(found), pa.int64()),
-                        "first": pa.array([a["first"] for a in found], pa.int64()),
-                        "known": pa.array([a["copies"] > 1 for a in found], pa.bool_()),
-                        "bytes": pa.array([data[a["first"] : a["last"] + length] for a in found], pa.binary()),
-                    }
-                )
-
-    contexts = texts.join(open_anchors, "row").mapInArrow(cut, "gram long, row long, first long, known boolean, bytes binary")
+                small, large = ([a for a in found if a["large"] == kind] for kind in (False, True))
+                if small:
+                    yield contexts_batch(place, row, small, [a["first"] for a in small], [0] * len(small), [data[a["first"] : a["last"] + length] for a in small])
+                if large:
+                    hashes = RangeHashes(np.frombuffer(data, np.uint8))
+                    for i in range(0, len(large), 1_000):
+                        part = large[i : i + 1_000]
+                        starts = np.concatenate([np.arange(a["first"], a["last"] + 1) for a in part])
+                        own = [a for a in part for _ in range(a["first"], a["last"] + 1)]
+                        yield contexts_batch(place, row, own, starts, hashes.of(starts, starts + length).view(np.int64), [None] * len(own))
+
+    def contexts_batch(place: int, row: int, found: list[dict], first, window, data: list) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pydict(
+            {
+                "gram": pa.array([a["gram"] for a in found], pa.int64()),
+                "window": pa.array(window, pa.int64()),
+                "place": pa.array([place] * len(found), pa.int64()),
+                "row": pa.array([row] * len(found), pa.int64()),
+                "first": pa.array(first, pa.int64()),
+                "known": pa.array([a["copies"] > 1 for a in found], pa.bool_()),
+                "bytes": pa.array(data, pa.binary()),
+            }
+        )
+
+    contexts = texts.join(open_anchors, "row").mapInArrow(cut, "gram long, window long, place long, row long, first long, known boolean, bytes binary")
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple] = []
         size = 0
+        stream = WindowStream(length)
 
         def spans() -> pa.RecordBatch:
-            found = context_repeats([h[4] for h in held], length) if held else []
-            rows = [(h[1], h[2] + a, h[2] + b) for h, own in zip(held, found) if not h[3] for a, b in own]
-            return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (zip(*rows) if rows else ((), (), ()))], names=["row", "start", "end"])
+            found = context_repeats([h[4] for h in held], [h[3] for h in held], length) if held else []
+            rows = [(held[i][1], held[i][2] + a, held[i][2] + b, first) for i, a, b, first in found]
+            return span_batch(*(zip(*rows) if rows else ((),) * 4))
 
         for batch in batches:
-            for item in zip(*(batch.column(c).to_pylist() for c in ("gram", "row", "first", "known", "bytes"))):
+            single = pc.is_null(batch.column("bytes"))
+            windows = pa.Table.from_batches([batch.filter(single)]).drop_columns("bytes")
+            if len(windows):
+                yield stream.spans(windows.append_column("earlier", pa.array(np.zeros(len(windows), bool))))
+            whole = batch.filter(pc.invert(single))
+            for item in zip(*(whole.column(c).to_pylist() for c in ("gram", "row", "first", "known", "bytes"))):
                 if size > SORTED_BYTES and item[0] != held[-1][0]:  # an anchor's contexts stay together
                     yield spans()
                     held, size = [], 0
                 held.append(item)
                 size += len(item[4])
         yield spans()
+        if stream.rest is not None:
+            yield stream.spans(None)
+
+    edges = contexts.repartition("gram", "window").sortWithinPartitions("gram", "window", "place", "row", "first").mapInArrow(index, SPANS)
+    return alone.union(later).union(edges)
 
-    edges = contexts.repartition("gram").sortWithinPartitions("gram").mapInArrow(index, "row long, start long, end long")
-    return known.union(edges)
+
+def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Spans in order, with those that touch or overlap joined."""
+    out: list[tuple[int, int]] = []
+    for start, end in sorted(spans):
+        if out and start <= out[-1][1]:
+            out[-1] = (out[-1][0], max(end, out[-1][1]))
+        else:
+            out.append((start, end))
+    return out
+
+
+def removed(spans: list[dict], keep_first: bool) -> list[tuple[int, int]]:
+    """Stretches of a text to cut: all of ``spans``, or the later ones without what the first ones cover."""
+    if not keep_first:
+        return merged([(s["start"], s["end"]) for s in spans])
+    stay = merged([(s["start"], s["end"]) for s in spans if s["first"]])
+    out, i = [], 0
+    for start, end in merged([(s["start"], s["end"]) for s in spans if not s["first"]]):
+        while i < len(stay) and stay[i][1] <= start:
+            i += 1
+        j = i
+        while j < len(stay) and stay[j][0] < end:
+            if stay[j][0] > start:
+                out.append((start, stay[j][0]))
+            start = stay[j][1]
+            j += 1
+        if start < end:
+            out.append((start, end))
+    return out
 
 
-def remove_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id", text_col: str = "text", first_by: str | None = None) -> DataFrame:
     """Cut out of every text all bytes inside a string of ``length`` bytes that also starts anywhere else.
 
     Texts are UTF-8 bytes; strings do not cross texts, may overlap, and are
@@ -238,10 +328,16 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id"
     ``n_spans`` (maximal removed stretches) and ``kept``, the remaining bytes.
     Null texts count as empty. Repeated rows are copies of each other and
     lose everything if long enough. Other columns of ``docs`` are not read.
+
+    With ``first_by``, an integer column, one occurrence of each such string
+    stays whole: that in the row with the smallest value, nulls last. Rows equal
+    in key and text then count as one text, and each keeps what that text keeps.
     """
-    texts = id_and_text(docs, id_col, text_col).withColumn("row", F.xxhash64("doc_id", "text"))
-    spans = repeated_spans(texts.where(F.octet_length("text") >= length).select("row", "text"), length)
-    spans = spans.groupBy("row").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    place = F.lit(0) if first_by is None else F.coalesce(F.col(first_by), F.lit(2**63 - 1))
+    keyed = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"), place.cast("long").alias("place"))
+    texts = keyed.withColumn("row", F.xxhash64("doc_id", "text"))
+    spans = repeated_spans(texts.where(F.octet_length("text") >= length).select("place", "row", "text"), length)
+    spans = spans.groupBy("row").agg(F.collect_set(F.struct("start", "end", "first")).alias("spans"))
     key = texts.schema["doc_id"].dataType.simpleString()
 
     def make():
@@ -249,11 +345,10 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id"
             out = []
             for text, spans in zip(part.column("text").to_pylist(), part.column("spans").to_pylist()):
                 data, kept, at, count = text.encode(), [], 0, 0
-                for span in sorted((s["start"], s["end"]) for s in spans or ()):
-                    if span[0] > at or not count:
-                        kept.append(data[at : span[0]])
-                        count += 1
-                    at = max(at, span[1])
+                for start, end in removed(spans or [], first_by is not None):
+                    kept.append(data[at:start])
+                    at = end
+                    count += 1
                 rest = b"".join(kept) + data[at:]
                 out.append((len(data), len(data) - len(rest), count, rest))
             columns = zip(("n_bytes", "n_removed", "n_spans", "kept"), zip(*out), (pa.int64(),) * 3 + (pa.binary(),))
@@ -261,4 +356,4 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id"
 
         return step
 
-    return map_slices(texts.join(spans, "row", "left"), make, f"doc_id {key}, n_bytes long, n_removed long, n_spans long, kept binary")
+    return map_slices(texts.drop("place").join(spans, "row", "left"), make, f"doc_id {key}, n_bytes long, n_removed long, n_spans long, kept binary")
