@@ -101,3 +101,19 @@ def test_pipeline(spark, sf001):
         sizes.append(docs.count())
     assert 1000 >= sizes[0] > sizes[1] >= sizes[2] > sizes[3] > 500
     assert corpus_pipeline.run(spark, sf001).count() == sizes[-1]
+
+
+def made_up_documents(spark, rows):
+    return spark.createDataFrame([(k, t, lang, "made up", len(t)) for k, t, lang in rows], "doc_id long, text string, lang string, source string, n_chars int")
+
+
+def made_up_text(seed, words=120):
+    rng = np.random.default_rng(seed)
+    return " ".join("".join(rng.choice(list("abcdefghij"), 6)) for _ in range(words))
+
+
+def test_a_repeated_passage_stays_once(spark):
+    passage = made_up_text(1)
+    docs = made_up_documents(spark, [(3, passage, "en"), (1, passage, "en"), (2, "before " + passage + " after", "en")])
+    got = {r.doc_id: r.text for r in corpus_pipeline.without_repeats(spark, docs, "").collect()}
+    assert got == {1: passage, 2: "before  after"}
