@@ -22,10 +22,17 @@ def known_language(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataF
     return found.where(F.col("lang_pred") != languages.UNKNOWN).select("doc_id.*")
 
 
+def with_key(docs: DataFrame) -> DataFrame:
+    """Add ``key``, which tells rows apart by all their columns and sorts by id, nulls last."""
+    number = F.coalesce("doc_id", F.lit(0)).alias("doc_id")
+    return docs.withColumn("key", F.struct(F.col("doc_id").isNull().alias("unnamed"), number, F.xxhash64("text").alias("content"), F.xxhash64(*docs.columns).alias("whole")))
+
+
 def without_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-copies."""
-    copies = simhash.near_copies(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of each group of near-copies, that with the smallest id."""
+    keyed = with_key(docs)
+    chosen = simhash.near_copies(keyed, id_col="key").where("doc_id = component_id").select(F.col("doc_id").alias("key"))
+    return keyed.dropDuplicates(["key"]).join(chosen, "key", "left_semi").select(docs.columns)
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -42,8 +49,9 @@ def without_repeats(spark: SparkSession, docs: DataFrame, base_dir: str) -> Data
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drop documents that hold a passage of the benchmark."""
-    leaks = decontamination.find_leaks(docs, spark.read.parquet(f"{base_dir}/benchmark.parquet"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    keyed = with_key(docs)
+    leaks = decontamination.find_leaks(keyed, spark.read.parquet(f"{base_dir}/benchmark.parquet"), id_col="key")
+    return keyed.join(leaks.select(F.col("doc_id").alias("key")).distinct(), "key", "left_anti").select(docs.columns)
 
 
 def tokens(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

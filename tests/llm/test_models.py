@@ -117,3 +117,15 @@ def test_a_repeated_passage_stays_once(spark):
     docs = made_up_documents(spark, [(3, passage, "en"), (1, passage, "en"), (2, "before " + passage + " after", "en")])
     got = {r.doc_id: r.text for r in corpus_pipeline.without_repeats(spark, docs, "").collect()}
     assert got == {1: passage, 2: "before  after"}
+
+
+def test_repeated_and_missing_ids(spark, tmp_path):
+    texts = [made_up_text(i) for i in range(5)]
+    leak = made_up_text(9, 40)
+    spark.createDataFrame([(1, leak)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    rows = [(1, texts[0]), (1, texts[0]), (2, texts[0]), (None, texts[0]), (None, texts[1]), (None, texts[1]), (3, texts[2]), (3, texts[3]), (None, texts[4] + " " + leak), (None, "a b c")]
+    docs = made_up_documents(spark, [(k, t, "en") for k, t in rows])
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = corpus_pipeline.store(stage(spark, docs, str(tmp_path)), "test")
+    expected = [(1, texts[0]), (None, texts[1]), (3, texts[2]), (3, texts[3]), (None, "a b c")]
+    assert sorted((r.doc_id or 0, r.text) for r in docs.collect()) == sorted((k or 0, t) for k, t in expected)
