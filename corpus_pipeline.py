@@ -17,8 +17,11 @@ from userseg.llm.texts import documents, store
 
 def known_language(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drop documents in no language, that is without any letter."""
+    model = languages.train(docs)
+    if not model.families:  # no row has a label to learn from
+        return docs.where(languages.has_letters("text"))
     whole = docs.select(F.struct("*").alias("doc"), "text")  # the row travels through the model as its own key
-    found = languages.identify(whole, languages.train(docs), id_col="doc")
+    found = languages.identify(whole, model, id_col="doc")
     return found.where(F.col("lang_pred") != languages.UNKNOWN).select("doc_id.*")
 
 

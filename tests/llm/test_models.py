@@ -129,3 +129,8 @@ def test_repeated_and_missing_ids(spark, tmp_path):
         docs = corpus_pipeline.store(stage(spark, docs, str(tmp_path)), "test")
     expected = [(1, texts[0]), (None, texts[1]), (3, texts[2]), (3, texts[3]), (None, "a b c")]
     assert sorted((r.doc_id or 0, r.text) for r in docs.collect()) == sorted((k or 0, t) for k, t in expected)
+
+
+def test_unlabelled_documents_stay(spark):
+    docs = made_up_documents(spark, [(1, "some words", None), (2, "12 !?", None), (3, "der Text", None)])
+    assert sorted(r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()) == [1, 3]

@@ -13,7 +13,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from userseg.llm.texts import gram_hashes, id_and_text, map_slices
@@ -113,6 +113,11 @@ class LanguageModel:
         return out
 
 
+def has_letters(text_col: str) -> Column:
+    """Whether a text has any letter, without which it is in no language."""
+    return F.col(text_col).rlike(r"\p{L}")
+
+
 def train(docs: DataFrame, label_col: str = "lang", text_col: str = "text") -> LanguageModel:
     """Train on rows of ``docs`` with a label and letters, at most about ``SAMPLE_PER_LANGUAGE`` a language."""
     labelled = docs.where(F.col(label_col).isNotNull()).select(F.col(label_col).alias("lang"), F.col(text_col).alias("text"))
@@ -129,7 +134,7 @@ def train(docs: DataFrame, label_col: str = "lang", text_col: str = "text") -> L
 
         return step
 
-    sample = labelled.where(F.col("text").rlike(r"\p{L}")).where(drawn)
+    sample = labelled.where(has_letters("text")).where(drawn)
     rows = sorted(map(tuple, map_slices(sample, make, "lang string, rates binary").collect()))
     rates = np.array([np.frombuffer(r[1], np.float32) for r in rows], float).reshape(-1, 1 << BUCKET_BITS)
     return LanguageModel(rates, [r[0] for r in rows])
@@ -151,5 +156,5 @@ def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text
 
         return step
 
-    rows = id_and_text(docs, id_col, text_col).withColumn("letters", F.col("text").rlike(r"\p{L}"))
+    rows = id_and_text(docs, id_col, text_col).withColumn("letters", has_letters("text"))
     return map_slices(rows, make, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, lang_pred string, score double")
