@@ -134,3 +134,11 @@ def test_repeated_and_missing_ids(spark, tmp_path):
 def test_unlabelled_documents_stay(spark):
     docs = made_up_documents(spark, [(1, "some words", None), (2, "12 !?", None), (3, "der Text", None)])
     assert sorted(r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()) == [1, 3]
+
+
+def test_copies_do_not_displace_training_texts(spark, monkeypatch):
+    seen, hot = [], made_up_text(0, 20)
+    monkeypatch.setattr(languages, "LanguageModel", lambda rates, langs: seen.extend(langs))
+    rows = [(i, made_up_text(i, 20), "en") for i in range(60)] + [(i, hot, "en") for i in range(20_000)]
+    languages.train(made_up_documents(spark, rows))
+    assert seen == ["en"] * 60

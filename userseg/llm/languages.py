@@ -119,9 +119,13 @@ def has_letters(text_col: str) -> Column:
 
 
 def train(docs: DataFrame, label_col: str = "lang", text_col: str = "text") -> LanguageModel:
-    """Train on rows of ``docs`` with a label and letters, at most about ``SAMPLE_PER_LANGUAGE`` a language."""
-    labelled = docs.where(F.col(label_col).isNotNull()).select(F.col(label_col).alias("lang"), F.col(text_col).alias("text"))
-    sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    """Train on texts of ``docs`` with a label and letters, at most about ``SAMPLE_PER_LANGUAGE`` a language.
+
+    Copies of a text count once, so they neither displace other texts nor add to the sample.
+    """
+    labelled = docs.where(F.col(label_col).isNotNull()).select(F.col(label_col).alias("lang"), F.col(text_col).alias("text")).where(has_letters("text"))
+    texts = labelled.select("lang", F.xxhash64("text").alias("text")).distinct()
+    sizes = {r["lang"]: r["count"] for r in texts.groupBy("lang").count().collect()}
     if not sizes:
         return LanguageModel(np.zeros((0, 1 << BUCKET_BITS)), [])
     share = F.create_map(*(F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, SAMPLE_PER_LANGUAGE / n))))
@@ -134,7 +138,7 @@ def train(docs: DataFrame, label_col: str = "lang", text_col: str = "text") -> L
 
         return step
 
-    sample = labelled.where(has_letters("text")).where(drawn)
+    sample = labelled.where(drawn).distinct()
     rows = sorted(map(tuple, map_slices(sample, make, "lang string, rates binary").collect()))
     rates = np.array([np.frombuffer(r[1], np.float32) for r in rows], float).reshape(-1, 1 << BUCKET_BITS)
     return LanguageModel(rates, [r[0] for r in rows])
