@@ -129,3 +129,14 @@ def test_sketches_odd_rows(spark):
     assert sketches.fingerprint_neighbours(twice).count() == 2 * len(texts) + 1
     a, b = sketches.sketch("one two three four five six " * 3), sketches.sketch("seven eight nine ten eleven " * 3)
     assert set(sketches.merge(a, b)) == set(a) | set(b)
+
+
+def test_short_texts_are_found_in_longer_ones():
+    rng = random.Random(4)
+    words = [f"w{rng.randrange(5000)}" for _ in range(20_000)]
+    for size, least in ((10, 0.95), (20, 0.999)):
+        found = []
+        for at in range(0, 19_000, 40):
+            longer, part = (sketches.sketch(" ".join(words[at : at + n])) for n in (400, size))
+            found.append(sketches.containment(part, longer) > 0)
+        assert np.mean(found) >= least

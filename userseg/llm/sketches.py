@@ -23,24 +23,24 @@ from userseg.llm.texts import id_and_text, slices
 
 SHINGLE_WORDS = 5
 # Share of the hash range that a sketch keeps.
-KEPT = 1 / 8
+KEPT = 1 / 2
 # Odd factors that give each place in a shingle its own weight.
 PLACES = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], np.uint64)
 
 
 def sketch(text: str) -> np.ndarray:
-    """Sorted distinct shingle hashes of ``text`` below the threshold, and at least the smallest."""
+    """Sorted distinct 32-bit shingle hashes of ``text`` below the threshold, and at least the smallest."""
     words = np.array([xxhash.xxh64_intdigest(w) for w in text.lower().split()], np.uint64)
     if not len(words):
-        return words
+        return words.astype(np.uint32)
     width = min(SHINGLE_WORDS, len(words))
     hashes = np.zeros(len(words) - width + 1, np.uint64)
     for i in range(width):
         hashes += PLACES[i] * words[i : i + len(hashes)]
         hashes ^= hashes >> np.uint64(29)
     hashes *= PLACES[0]
-    hashes ^= hashes >> np.uint64(32)
-    return np.unique(hashes[hashes <= max(np.uint64(KEPT * 2**64), hashes.min())])
+    hashes = (hashes >> np.uint64(32)).astype(np.uint32)
+    return np.unique(hashes[hashes <= max(np.uint32(KEPT * 2**32), hashes.min())])
 
 
 def merge(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -57,8 +57,8 @@ def containment(a: np.ndarray, b: np.ndarray) -> float:
 
 
 def as_text(a: np.ndarray) -> str:
-    """A sketch as lowercase hex, 16 digits a hash."""
-    return a.astype(">u8").tobytes().hex()
+    """A sketch as lowercase hex, 8 digits a hash."""
+    return a.astype(">u4").tobytes().hex()
 
 
 def fingerprint_neighbours(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
