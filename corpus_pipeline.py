@@ -42,11 +42,7 @@ def without_repeats(spark: SparkSession, docs: DataFrame, base_dir: str) -> Data
     """Cut long passages that repeat, except where the smallest id holds them; a document that is nothing else goes."""
     rest = [c for c in docs.columns if c != "text"]
     cut = repeats.remove_repeats(docs.select(F.struct(*rest).alias("doc"), "text", "doc_id"), id_col="doc", first_by="doc_id")
-    # A cut may split a character; what is left of it is dropped.
-    text = F.when(F.col("n_removed") == 0, F.col("kept").cast("string")).otherwise(
-        F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))
-    )
-    kept = cut.where("n_removed = 0 or n_removed < n_bytes").select("doc_id.*", text.alias("text"))
+    kept = cut.where("n_removed = 0 or n_removed < n_bytes").select("doc_id.*", F.col("kept").cast("string").alias("text"))
     return kept.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 

@@ -142,3 +142,11 @@ def test_copies_do_not_displace_training_texts(spark, monkeypatch):
     rows = [(i, made_up_text(i, 20), "en") for i in range(60)] + [(i, hot, "en") for i in range(20_000)]
     languages.train(made_up_documents(spark, rows))
     assert seen == ["en"] * 60
+
+
+def test_cuts_keep_characters_whole(spark):
+    # Made-up texts; é and è share their first byte, é and ũ their last, and one text holds a replacement character of its own.
+    passage = made_up_text(2)
+    docs = made_up_documents(spark, [(1, "é" + passage + "é", "en"), (2, "a\ufffdb ũ" + passage + "è", "en")])
+    got = {r.doc_id: r.text for r in corpus_pipeline.without_repeats(spark, docs, "").collect()}
+    assert got == {1: "é" + passage + "é", 2: "a\ufffdb ũè"}

@@ -320,6 +320,19 @@ def removed(spans: list[dict], keep_first: bool) -> list[tuple[int, int]]:
     return out
 
 
+def whole_characters(data: bytes, spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """``spans`` of UTF-8 text without the characters that they hold only in part."""
+    out = []
+    for start, end in spans:
+        while start < end and data[start] & 0xC0 == 0x80:
+            start += 1
+        while start < end < len(data) and data[end] & 0xC0 == 0x80:
+            end -= 1
+        if start < end:
+            out.append((start, end))
+    return out
+
+
 def remove_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id", text_col: str = "text", first_by: str | None = None) -> DataFrame:
     """Cut out of every text all bytes inside a string of ``length`` bytes that also starts anywhere else.
 
@@ -332,6 +345,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id"
     With ``first_by``, an integer column, one occurrence of each such string
     stays whole: that in the row with the smallest value, nulls last. Rows equal
     in key and text then count as one text, and each keeps what that text keeps.
+    Characters that a string holds only in part stay, so ``kept`` is valid UTF-8.
     """
     place = F.lit(0) if first_by is None else F.coalesce(F.col(first_by), F.lit(2**63 - 1))
     keyed = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"), place.cast("long").alias("place"))
@@ -345,7 +359,8 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id"
             out = []
             for text, spans in zip(part.column("text").to_pylist(), part.column("spans").to_pylist()):
                 data, kept, at, count = text.encode(), [], 0, 0
-                for start, end in removed(spans or [], first_by is not None):
+                cuts = removed(spans or [], first_by is not None)
+                for start, end in cuts if first_by is None else whole_characters(data, cuts):
                     kept.append(data[at:start])
                     at = end
                     count += 1
