@@ -210,18 +210,24 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
             data = [t.encode() for t in part.column("text").to_pylist()]
             found = anchors(np.frombuffer(b"".join(data), np.uint8), np.cumsum([0, *map(len, data)]), length)
             text = pa.array(found.pop("text"))
+            first = found.pop("first")
+            found["range"] = first * length + found.pop("last") - first  # one number, as every anchor is shuffled
             return {"place": part.column("place").take(text), "row": part.column("row").take(text), **{k: pa.array(v) for k, v in found.items()}}
 
         return step
 
-    marked = store(map_slices(texts, find, "place long, row long, gram long, context long, first long, last long", HASHED_BYTES), "windows")
-    # Counts are combined before each shuffle, and joins can split a frequent anchor, so none has to fit into one task.
-    shared = marked.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram")
-    kept = store(marked.join(shared, "gram"), "anchors")
+    marked = store(map_slices(texts, find, "place long, row long, gram long, context long, range long", HASHED_BYTES), "windows")
+    # Counts are combined before each shuffle and stored before each join: a join of stored tables can split a frequent
+    # anchor, so none has to fit into one task.
+    shared = store(marked.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram"), "shared-anchors")
+    first = F.expr(f"range div {length}")
+    kept = marked.join(shared, "gram").select("place", "row", "gram", "context", first.alias("first"), (first + F.col("range") % length).alias("last"))
+    kept = store(kept, "anchors")
     occurrence = F.struct("place", "row", "first", "last")
     distinct = store(kept.groupBy("gram", "context").agg(F.count("*").alias("copies"), F.min(occurrence).alias("at")), "contexts")
     size = F.sum(F.col("at.last") - F.col("at.first") + length)
     mixed = distinct.groupBy("gram").agg(F.count("*").alias("n"), size.alias("size")).where("n > 1").select("gram", (F.col("size") > ANCHOR_BYTES).alias("large"))
+    mixed = store(mixed, "mixed-anchors")
     told = distinct.join(mixed, "gram", "left").select("gram", "copies", "at.*", "large")
     end = (F.col("last") + length).alias("end")
     alone = told.where("large is null and copies > 1").select("row", F.col("first").alias("start"), end, F.lit(True).alias("first"))
