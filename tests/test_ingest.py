@@ -116,3 +116,23 @@ def test_load_table_writes_table_and_quarantine(spark, scratch):
         pass
     else:
         raise AssertionError("an existing table must not be overwritten")
+
+
+def test_only_a_single_element_is_a_record(spark):
+    """Made-up lines: whatever stands beside the record element makes the line malformed."""
+    good = ['<row Id="1"/>', '\t<row Id="2"></row>  ', '<row Id="3"><!-- inside --></row>']
+    bad = ['<row Id="4"/><junk/>', '<row Id="5"/><!-- c -->', '<row Id="6"/><?pi x?>', '<row Id="7"/><row Id="8"/>']
+    lines = lines_df(spark, good + bad)
+    got = dump.parse_records(lines, ("Id",)).collect()
+    assert [r["Id"] for r in got if r["corrupt_record"] is None] == ["1", "2", "3"]
+    assert [r["corrupt_record"] for r in got if r["corrupt_record"] is not None] == bad
+    assert sorted(r["value"] for r in dump.corrupt_lines(lines).collect()) == sorted(bad)
+    report = {r["kind"]: r["lines"] for r in dump.line_report({"users": lines}).collect()}
+    assert (report["record"], report["malformed"]) == (3, 4)
+
+
+def test_values_are_trimmed_alike_whatever_else_the_line_spells(spark):
+    plain = '<row AccountId="&#xA;5&#x9;" />'
+    other = '<row AccountId="&#xA;5&#x9;" views="3" />'
+    got = dump.parse_records(lines_df(spark, [plain, other]), ("AccountId", "Views")).collect()
+    assert [(r["AccountId"], r["Views"]) for r in got] == [("5", None), ("5", None)]

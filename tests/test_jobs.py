@@ -2,6 +2,8 @@
 
 import random
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -47,11 +49,12 @@ def test_resume_finishes_only_missing_runs(spark, scratch):
     full = users_job.cluster_users(spark, _dump(spark), RUNS, f"{scratch}/full")
     out = f"{scratch}/resumed"
     assert users_job.resume_users_job(spark, _dump(spark), RUNS[:1], out) == RUNS[:1]
-    # A stopped attempt left labelled points of the next run but no completion record.
+    # A stopped attempt left labelled points of the next run without Spark's completion marker.
     stale = sinks.read_assignments_table(spark, f"{out}/assignments").select(
-        "id", F.lit(9).alias("cluster"), "f0", "f1", "f2", F.lit("100110").alias("mask"), F.lit(4).alias("k")
+        "id", F.lit(9).alias("cluster"), "f0", "f1", "f2"
     )
-    sinks.write_partitioned(stale, f"{out}/assignments", mode="overwrite")
+    unmarked = stale.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    unmarked.parquet(sinks.run_path(f"{out}/assignments", *RUNS[1]))
     assert users_job.resume_users_job(spark, _dump(spark), RUNS, out) == RUNS[1:]
     assert users_job.resume_users_job(spark, _dump(spark), RUNS, out) == []
     assert _sorted(sinks.read_assignments_table(spark, f"{out}/assignments")) == _sorted(full.assignments(spark))
@@ -91,10 +94,13 @@ def test_four_features_read_back(spark, scratch):
     assert all(r["line"].count(",") == 5 for r in sinks.read_assignments_text(spark, f"{scratch}/text").collect())
 
 
-def test_runs_recorded_without_outputs_are_not_done(spark, scratch):
-    out = f"{scratch}/stale"
-    spark.createDataFrame([("100110", 2)], "mask string, k int").write.parquet(f"{out}/_runs")
-    with pytest.raises(FileExistsError):
-        users_job.cluster_users(spark, lines_df(spark, USER_LINES), [("100110", 2)], out)
-    assert users_job.resume_users_job(spark, lines_df(spark, USER_LINES), [("100110", 2)], out) == [("100110", 2)]
-    assert sinks.read_assignments_table(spark, f"{out}/assignments").count() == 4
+def test_runs_finished_before_a_stop_are_kept(spark, scratch):
+    """A stop after some runs of a mask, before the job's end, costs only the unfinished run."""
+    out, lines = f"{scratch}/job", lines_df(spark, USER_LINES)
+    runs = [("100110", 2), ("100110", 3)]
+    users_job.cluster_users(spark, lines, runs, out)
+    os.remove(sinks.run_path(f"{out}/centroids", *runs[1]) + "/_SUCCESS")
+    before = os.stat(sinks.run_path(f"{out}/assignments", *runs[0])).st_mtime_ns
+    assert users_job.resume_users_job(spark, lines, runs, out) == runs[1:]
+    assert os.stat(sinks.run_path(f"{out}/assignments", *runs[0])).st_mtime_ns == before
+    assert sinks.read_assignments_table(spark, f"{out}/assignments").count() == 8

@@ -4,7 +4,7 @@ import random
 import numpy as np
 import pytest
 
-from userseg.operators import kmeans
+from userseg.operators import kmeans, wide
 from userseg.functions.vectors import nearest
 
 COLS = ["x", "y", "z"]
@@ -119,11 +119,31 @@ def test_update_table_keeps_empty_cluster(spark):
     assert got[1][5] == pytest.approx(1.0)
 
 
-def test_one_pass_is_one_aggregation(spark):
-    from userseg.operators.kmeans import label_runs
+def test_a_pass_reads_each_distinct_vector_once(spark, monkeypatch):
+    """Repeated points are grouped before the first pass, and every pass sees their vectors only."""
+    seen = []
 
-    pts = _pts(spark)
-    labelled = label_runs(pts, [(COLS, [[0, 0, 0], [10, 0, 0]]), (["x"], [[1], [2], [3]])])
-    plan = labelled.groupBy("_l0").count()._jdf.queryExecution().executedPlan().toString()
-    assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-    assert plan.count("Exchange") == 1
+    def sums(points, specs, weight):
+        seen.append((points.count(), weight))
+        return kmeans.update_sums(points, specs, weight)
+
+    monkeypatch.setattr(kmeans.fit_many, "__defaults__", (*kmeans.fit_many.__defaults__[:-1], sums))
+    res = kmeans.kmeans_fit(_pts(spark, SMALL * 20), COLS, init=[[0, 0, 0], [10, 0, 0]])
+    assert seen == [(len(SMALL), "n")] * res.iterations
+    assert res.pass_sizes == [60, 40]
+
+
+def test_array_steps_equal_column_steps(spark):
+    rnd = random.Random(8)
+    rows = [(f"w{i}", rnd.choice([0.0, 5.0]) + rnd.random(), rnd.random(), rnd.random()) for i in range(150)]
+    pts = _pts(spark, rows)
+    vectors = pts.selectExpr("id", "array(x, y, z) AS features", "1L AS n").repartition(3)
+    inits = [("a", [0, 1, 2], kmeans.sample_seeds(pts, COLS, 4)), ("b", [2, 0], kmeans.sample_seeds(pts, ["z", "x"], 3))]
+    by_array = kmeans.fit_many(vectors, [kmeans.FitSpec(*i) for i in inits], weight="n", sums=wide.update_sums)
+    by_column = kmeans.fit_many(pts, [kmeans.FitSpec(n, [COLS[d] for d in dims], c) for n, dims, c in inits])
+    for one, other in zip(by_array, by_column):
+        assert one.iterations == other.iterations and one.pass_sizes == other.pass_sizes
+        assert np.allclose(one.centroids, other.centroids, rtol=0, atol=1e-12)
+    got = {r["id"]: r for r in wide.label(vectors, [(r.cols, r.centroids) for r in by_array]).collect()}
+    for j, res in enumerate(by_column):
+        assert {r["id"]: r["cluster"] for r in res.labelled(pts).collect()} == {i: r["clusters"][j] for i, r in got.items()}

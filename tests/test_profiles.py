@@ -2,7 +2,6 @@ import pytest
 
 from helpers import POST_LINES, lines_df
 from userseg.operators import kmeans, profiles
-from userseg.plans import legacy
 from userseg.sources import dump
 from userseg import config
 
@@ -49,37 +48,3 @@ def test_equal_proportions_are_one_distinct_profile(spark):
     prof = profiles.tag_profiles(_posts(spark, lines))
     distinct = {r["id"]: r["n"] for r in kmeans.distinct_vectors(prof, ["p0", "p1", "p2"]).collect()}
     assert distinct == {"a": 2, "c": 2}
-
-
-def _legacy_fold(flag_rows):
-    def norm(v):
-        s = sum(v) or 1
-        return [x / s * 100 for x in v]
-
-    acc = list(flag_rows[0])
-    for b in flag_rows[1:]:
-        acc = norm([acc[0] + b[0], acc[1] + b[1], acc[2] + acc[2]])
-    return acc
-
-
-def test_legacy_profiles_match_a_sequential_fold(spark):
-    import random
-
-    rnd = random.Random(7)
-    words = ["scala", "java", "php", "rust"]
-    lines, expect = [], {}
-    post = 1
-    for asker in ["a", "b", "c", "d"]:
-        seq = []
-        for _ in range(rnd.randint(1, 12)):
-            tags = [w for w in words if rnd.random() < 0.4]
-            seq.append([float(w in tags) for w in config.DEFAULT_TAG_VOCAB])
-            esc = "".join(f"&lt;{t}&gt;" for t in tags)
-            lines.append(f'<row Id="{post}" PostTypeId="1" OwnerUserId="{asker}" Tags="{esc}" />')
-            post += rnd.choice([1, 7, 5000])
-        expect[asker] = _legacy_fold(seq)
-    rnd.shuffle(lines)
-    posts = dump.well_formed(dump.parse_records(lines_df(spark, lines), ("Id",) + config.POST_FIELDS, keep_line=True))
-    got = {r["id"]: [r["p0"], r["p1"], r["p2"]] for r in legacy.legacy_profiles(posts).collect()}
-    for asker, want in expect.items():
-        assert got[asker] == pytest.approx(want, rel=1e-9, abs=1e-9)

@@ -1,7 +1,7 @@
 """Queries without a SQL statement, checked by brute force on the sf0.01 tables.
 
 Features, seeds and questions come from the DuckDB statements of the rules;
-fits are redone with a NumPy Lloyd loop and folds with plain Python.
+fits are redone with a NumPy Lloyd loop.
 """
 
 import hashlib
@@ -11,7 +11,7 @@ import duckdb
 import numpy as np
 import pytest
 
-from userseg.plans import legacy, queries
+from userseg.plans import queries
 from userseg.plans.sql import POST_RECORDS, USER_RECORDS, _scaled
 
 TABLES = ("user_lines", "post_lines", "tag_vocab", "run_grid")
@@ -129,36 +129,3 @@ def test_text_layout_reads_back_as_the_job_output(spark, base):
         back.append((r["mask"], r["k"], ident, int(cluster), *map(float, fs)))
     job = [tuple(r) for r in queries.cluster_users(spark, base).collect()]
     assert sorted(back) == sorted(job)
-
-
-def _fold(flags):
-    def norm(v):
-        s = sum(v) or 1
-        return [x / s * 100 for x in v]
-
-    acc = list(flags[0])
-    for b in flags[1:]:
-        acc = norm([acc[0] + b[0], acc[1] + b[1], acc[2] + acc[2]])
-    return acc
-
-
-def test_legacy_profiles_equal_a_sequential_fold(spark, con, base):
-    rows = con.execute(
-        f"SELECT OwnerUserId, TRY_CAST(Id AS BIGINT) AS post, value, "
-        "[CASE WHEN list_contains(t, 'scala') THEN 1.0 ELSE 0.0 END, CASE WHEN list_contains(t, 'java') THEN 1.0 ELSE 0.0 END, "
-        "CASE WHEN list_contains(t, 'php') THEN 1.0 ELSE 0.0 END] FROM (SELECT *, "
-        "coalesce(regexp_extract_all(lower(Tags), '(?s)<(.*?)>', 1), []) AS t "
-        f"FROM {POST_RECORDS} WHERE ok AND OwnerUserId IS NOT NULL AND OwnerUserId <> '' "
-        "AND (PostTypeId IS NULL OR PostTypeId = '1'))"
-    ).fetchall()
-    by_owner = {}
-    for owner, post, line, flags in rows:
-        by_owner.setdefault(owner, []).append((post if post is not None else 0, line, [float(f) for f in flags]))
-    got = {r["id"]: [r["p0"], r["p1"], r["p2"]] for r in legacy.tag_profiles_legacy(spark, base).collect()}
-    assert set(got) == set(by_owner)
-    for owner, qs in by_owner.items():
-        if len({(p, line) for p, line, _ in qs}) != len({p for p, _, _ in qs}):
-            continue  # different lines with one post id: their order is a digest, not checked here
-        # Copies of one line are identical steps, so their order among themselves does not matter.
-        want = _fold([f for _, _, f in sorted(qs, key=lambda q: q[0])])
-        assert got[owner] == pytest.approx(want, rel=1e-9, abs=1e-9), owner

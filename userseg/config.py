@@ -48,6 +48,9 @@ SEED = 42
 # Root element names that frame a dump file.
 ROOT_TAGS = ("<users>", "</users>", "<posts>", "</posts>")
 
+# A dump stored in fewer bytes than this is dealt over all cores before it is parsed.
+SPREAD_BELOW_BYTES = 512 * 1024 * 1024
+
 # Largest dimension table (vocabulary, run grid) collected to the driver.
 MAX_SMALL_TABLE_ROWS = 10_000
 

@@ -51,21 +51,6 @@ def distance_sql(cols: Sequence[str], centre: Vector) -> str:
     return f"sqrt({squared_distance_sql(cols, centre)})"
 
 
-# Above this many point-to-centroid terms (k times d), distances are computed
-# with array functions over one constant centroid array instead of unrolled
-# arithmetic: the unrolled form compiles into generated code whose size grows
-# with k * d, and a k-means pass recompiles it for every new set of centroids.
-WIDE_TERMS = 192
-
-
-def wide_distance_sql(cols: Sequence[str], centre: Vector) -> str:
-    """Euclidean distance as an array fold; same terms and the same order of addition."""
-    point = f"array({', '.join(f'CAST({quote(c)} AS DOUBLE)' for c in cols)})"
-    centre_sql = f"array({', '.join(sql_double(v) for v in centre)})"
-    squares = f"zip_with({point}, {centre_sql}, (x, c) -> (x - c) * (x - c))"
-    return f"sqrt(aggregate({squares}, CAST(0 AS DOUBLE), (acc, t) -> acc + t))"
-
-
 def nearest_sql(cols: Sequence[str], centres: Sequence[Vector]) -> str:
     """Index of the nearest centre: the least ``(distance, index)`` pair.
 
@@ -87,11 +72,6 @@ def _names(cols: Sequence[Column | str]) -> list[str]:
     return out
 
 
-def squared_distance(cols: Sequence[str], centre: Vector) -> Column:
-    """Squared Euclidean distance from the point in ``cols`` to ``centre``."""
-    return F.expr(squared_distance_sql(_names(cols), centre))
-
-
 def distance(cols: Sequence[str], centre: Vector) -> Column:
     """Euclidean distance from the point in ``cols`` to ``centre``."""
     return F.expr(distance_sql(_names(cols), centre))

@@ -63,12 +63,6 @@ def flatten(points: DataFrame, cols: Sequence[str], prefix: str = "f", keep: Seq
     return points.select(*keep, *[F.col(c).alias(f"{prefix}{i}") for i, c in enumerate(cols)])
 
 
-def spread(vectors: DataFrame, width: int, column: str = "features", prefix: str = "f") -> DataFrame:
-    """Spread an array column into ``width`` scalar columns."""
-    others = [c for c in vectors.columns if c != column]
-    return vectors.select(*others, *[F.col(column)[i].alias(f"{prefix}{i}") for i in range(width)])
-
-
 def feature_bounds(points: DataFrame, cols: Sequence[str]) -> DataFrame:
     """One row: ``min_f<i>`` and ``max_f<i>`` of every feature, in one pass."""
     aggs = []
@@ -113,15 +107,6 @@ def scale_features(
     return points.select(*[scaled[c].alias(c) if c in scaled else F.col(c) for c in points.columns])
 
 
-def unscale(value: Column, low: float | None, high: float | None) -> Column:
-    """Invert the ``(x - min) / max`` rule: ``scaled * max + min`` (just min when max is 0)."""
-    if low is None or high is None:
-        return F.lit(None).cast("double")
-    if high == 0:
-        return F.lit(float(low))
-    return value * F.lit(float(high)) + F.lit(float(low))
-
-
 def date_days(users: DataFrame, attribute: str, as_of: str = config.AS_OF_DATE, key: str = "AccountId") -> DataFrame:
     """Keyed users with the date text and its whole days before ``as_of`` (null if invalid)."""
     keyed = drop_unkeyed(users, key)

@@ -13,26 +13,30 @@ The fit is Lloyd's algorithm with fixed rules:
   ``max_iter`` passes;
 * final labels come from the final centroids.
 
+Points that are equal always move together, so a fit first groups them into
+distinct vectors with their number ``n`` and every pass sums ``n * x`` and
+``n`` over those; the points themselves are read again only for final labels.
+
 Each pass is one Spark job: the centroids are literals inside a projection
-that labels every point, followed by a grouped aggregate on the cluster
+that labels every vector, followed by a grouped aggregate on the cluster
 number. Only one partial row per cluster and partition crosses the shuffle,
 and only k rows come back to the driver, so a pass costs one scan of the
-points no matter how large they are. ``fit_many`` advances several fits in the
+vectors no matter how many there are. Wide vectors, or more fits than fit into
+one expression, take the NumPy steps of ``userseg.operators.wide`` instead. ``fit_many`` advances several fits in the
 same pass (for example every k of a sweep and every feature mask), so a sweep
 of eight fits costs as many scans as its slowest fit, not the sum of all.
 """
 
 from __future__ import annotations
 
-from collections.abc import Hashable, Sequence
+from collections.abc import Callable, Hashable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from userseg import config
+from userseg import config, runtime
 from userseg.functions.vectors import (
-    WIDE_TERMS,
     distance,
     distance_sql,
     nearest,
@@ -40,7 +44,6 @@ from userseg.functions.vectors import (
     quote,
     sql_string,
     squared_distance_sql,
-    wide_distance_sql,
 )
 
 Vector = list[float]
@@ -146,8 +149,7 @@ def label_runs(points: DataFrame, specs: Sequence[tuple[Sequence[str], Sequence[
     keep = [quote(c) for c in points.columns]
     dists = []
     for r, (cols, centres) in enumerate(specs):
-        dist = wide_distance_sql if len(cols) * len(centres) > WIDE_TERMS else distance_sql
-        dists += [f"{dist(cols, c)} AS _d{r}_{j}" for j, c in enumerate(centres)]
+        dists += [f"{distance_sql(cols, c)} AS _d{r}_{j}" for j, c in enumerate(centres)]
     labels = []
     for r, (_, centres) in enumerate(specs):
         ds = [f"_d{r}_{j}" for j in range(len(centres))]
@@ -160,34 +162,27 @@ def label_runs(points: DataFrame, specs: Sequence[tuple[Sequence[str], Sequence[
     return points.selectExpr(*keep, *dists).selectExpr(*keep, *labels)
 
 
-def update_sums(points: DataFrame, specs: Sequence[tuple[Sequence[str], Sequence[Vector]]]) -> list:
+def update_sums(
+    points: DataFrame, specs: Sequence[tuple[Sequence[str], Sequence[Vector]]], weight: str | None = None
+) -> list:
     """One assignment pass for several fits: per fit and cluster, size and feature sums.
 
-    A generator emits one ``(run, cluster, x...)`` row per point and fit
+    A generator emits one ``(run, cluster, n, x...)`` row per point and fit
     inside the scan stage, and a grouped aggregate on ``(run, cluster)`` sums
-    them with map-side combining. The result has at most one row per fit and
-    non-empty cluster, whatever the number of points.
+    them with map-side combining. A row counts ``weight`` times (once if not
+    given). The result has at most one row per fit and non-empty cluster,
+    whatever the number of points.
     """
     width = max(len(cols) for cols, _ in specs)
-    labelled = label_runs(points, specs)
-    sums = [F.sum(f"x{i}").alias(f"s{i}") for i in range(width)]
-    if len(specs) == 1:
-        cols = specs[0][0]
-        rows = labelled.select(
-            F.lit(0).alias("run"), F.col("_l0").alias("cluster"), *[F.col(c).alias(f"x{i}") for i, c in enumerate(cols)]
-        )
-        return rows.groupBy("run", "cluster").agg(F.count(F.lit(1)).alias("n"), *sums).collect()
+    n = f"CAST({quote(weight)} AS DOUBLE)" if weight else "1D"
     structs = []
     for r, (cols, _) in enumerate(specs):
-        xs = [f"'x{i}', {quote(c)}" for i, c in enumerate(cols)]
+        xs = [f"'x{i}', {quote(c)} * {n}" for i, c in enumerate(cols)]
         xs += [f"'x{i}', CAST(NULL AS DOUBLE)" for i in range(len(cols), width)]
-        structs.append(f"named_struct('run', {r}, 'cluster', _l{r}, {', '.join(xs)})")
-    return (
-        labelled.selectExpr(f"inline(array({', '.join(structs)}))")
-        .groupBy("run", "cluster")
-        .agg(F.count(F.lit(1)).alias("n"), *sums)
-        .collect()
-    )
+        structs.append(f"named_struct('run', {r}, 'cluster', _l{r}, 'n', {n}, {', '.join(xs)})")
+    rows = label_runs(points, specs).selectExpr(f"inline(array({', '.join(structs)}))")
+    sums = [F.sum(f"x{i}").alias(f"s{i}") for i in range(width)]
+    return rows.groupBy("run", "cluster").agg(F.sum("n").alias("n"), *sums).collect()
 
 
 def _step(old: Sequence[Vector], rows: list) -> tuple[list[Vector], float, list[int]]:
@@ -212,12 +207,15 @@ def fit_many(
     specs: Sequence[FitSpec],
     max_iter: int = config.MAX_ITER,
     tol: float = config.TOLERANCE,
+    weight: str | None = None,
+    sums: Callable[..., list] = update_sums,
 ) -> list[FitResult]:
     """Run several k-means fits over the same points, one shared scan per pass.
 
-    ``points`` should be materialized (see ``userseg.runtime.materialize``):
-    every pass reads it again. Each fit keeps its own pass budget and stop
-    rule; a fit that has stopped drops out of later passes.
+    ``points`` should be stored (see ``userseg.runtime.scratch_table``): every
+    pass reads it again. A row counts ``weight`` times. ``sums`` makes one
+    pass. Each fit keeps its own pass budget and stop rule; a fit that has
+    stopped drops out of later passes.
     """
     if max_iter < 1:
         raise ValueError("max_iter must be at least 1")
@@ -227,7 +225,7 @@ def fit_many(
             raise ValueError(f"fit {res.key!r} has no starting centroids")
     active = list(results)
     while active:
-        rows = update_sums(points, [(r.cols, r.centroids) for r in active])
+        rows = sums(points, [(r.cols, r.centroids) for r in active], weight)
         per_run: dict[int, list] = {i: [] for i in range(len(active))}
         for row in rows:
             per_run[row["run"]].append(row)
@@ -252,12 +250,16 @@ def kmeans_fit(
     tol: float = config.TOLERANCE,
     name: str = "id",
 ) -> FitResult:
-    """One fit from sampled seeds (``k``, ``seed``) or from given centroids (``init``)."""
-    if init is None:
-        if k is None:
-            raise ValueError("give k or init")
-        init = sample_seeds(points, cols, k, seed, name)
-    return fit_many(points, [FitSpec(0, cols, init)], max_iter, tol)[0]
+    """One fit from sampled seeds (``k``, ``seed``) or from given centroids (``init``).
+
+    The points are read once, to group them into distinct vectors.
+    """
+    if init is None and k is None:
+        raise ValueError("give k or init")
+    with runtime.scratch_table(distinct_vectors(points, cols, name), "vectors") as vectors:
+        if init is None:
+            init = sample_seeds(vectors, cols, k, seed, name)
+        return fit_many(vectors, [FitSpec(0, cols, init)], max_iter, tol, weight="n")[0]
 
 
 def cluster_sizes(labelled: DataFrame, runs: Sequence[tuple], keys: Sequence[str] = ()) -> DataFrame:
@@ -321,14 +323,13 @@ def update_table(points: DataFrame, cols: Sequence[str], centroids: Sequence[Vec
     )
 
 
-def run_costs(points: DataFrame, results: Sequence[FitResult]) -> DataFrame:
-    """Within-cluster sum of squared distances of every fit, in one aggregate.
+def run_costs(vectors: DataFrame, results: Sequence[FitResult]) -> DataFrame:
+    """Within-cluster sum of squared distances of every fit, in one aggregate over distinct vectors.
 
-    Each point's squared distance to the centroid it is labelled with is
-    summed per fit in a single global aggregate over the points; the result
-    has one ``(mask, k, cost, n_points)`` row per fit.
+    Each vector's squared distance to the centroid it is labelled with counts
+    ``n`` times in a single global aggregate; the result has one ``(mask, k, cost, n_points)`` row per fit.
     """
-    labelled = points.selectExpr(
+    labelled = vectors.selectExpr(
         "*", *[f"{nearest_sql(res.cols, res.centroids)} AS _l{r}" for r, res in enumerate(results)]
     )
     aggs = []
@@ -336,8 +337,8 @@ def run_costs(points: DataFrame, results: Sequence[FitResult]) -> DataFrame:
         cases = " ".join(
             f"WHEN _l{r} = {j} THEN {squared_distance_sql(res.cols, c)}" for j, c in enumerate(res.centroids)
         )
-        aggs.append(F.expr(f"sum(CASE {cases} END)").alias(f"_c{r}"))
-    totals = labelled.agg(F.count(F.lit(1)).alias("_n"), *aggs)
+        aggs.append(F.expr(f"sum(n * CASE {cases} END)").alias(f"_c{r}"))
+    totals = labelled.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("_n"), *aggs)
     rows = []
     for r, res in enumerate(results):
         mask, k = res.key

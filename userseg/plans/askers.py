@@ -2,8 +2,8 @@
 
 Plan: parse the posts dump once, keep owned questions, flag each question per
 vocabulary word, sum the flags per asker (a map-side combined aggregate) and
-turn the sums into a percentage profile. The profiles are materialized and
-clustered with k-means without scaling; labels and centroids are written
+turn the sums into a percentage profile. The distinct profiles with their counts
+are clustered with k-means without scaling; labels and centroids are written
 partitioned by ``mask`` and ``k`` like the users job's.
 """
 
@@ -64,10 +64,12 @@ def fit_profiles(
     max_iter: int = config.MAX_ITER,
     tol: float = config.TOLERANCE,
 ) -> list[kmeans.FitResult]:
+    """Fit every k on the profiles, which are read once to group them into distinct ones."""
     cols = [f"p{i}" for i in range(width)]
-    seeds = kmeans.sample_seeds(points, cols, max(ks), seed)
-    specs = [kmeans.FitSpec((mask, k), cols, seeds[:k]) for k in sorted(ks)]
-    return kmeans.fit_many(points, specs, max_iter, tol)
+    with runtime.scratch_table(distinct_profiles(points, width), "profile-vectors") as vectors:
+        seeds = kmeans.sample_seeds(vectors, cols, max(ks), seed)
+        specs = [kmeans.FitSpec((mask, k), cols, seeds[:k]) for k in sorted(ks)]
+        return kmeans.fit_many(vectors, specs, max_iter, tol, weight="n")
 
 
 def labelled_profiles(points: DataFrame, results: Sequence[kmeans.FitResult]) -> DataFrame:
@@ -75,34 +77,41 @@ def labelled_profiles(points: DataFrame, results: Sequence[kmeans.FitResult]) ->
     return kmeans.labelled_long(points, results)
 
 
-def cluster_askers(
+def fit_and_write(
     spark: SparkSession,
-    posts_lines: DataFrame,
-    vocab: Sequence[str],
+    profile_points: DataFrame,
+    width: int,
     runs: Sequence[tuple[str, int]],
     out: str,
     seed: int | str = config.SEED,
     max_iter: int = config.MAX_ITER,
     tol: float = config.TOLERANCE,
 ) -> AskersJobOutput:
-    """The whole posts job: profiles, fit, labelled askers and centroids written to ``out``."""
-    runs = list(runs)
+    """Cluster profiles ``id, p0..`` and write labelled profiles and centroids to ``out``."""
     masks = {m for m, _ in runs}
     if len(masks) != 1:
         raise ValueError(f"the posts job has one mask; got {sorted(masks)}")
     mask = masks.pop()
     sinks.refuse_existing(spark, [f"{out}/assignments", f"{out}/centroids"])
-    width = len(vocab)
-    points = runtime.materialize(asker_profiles(posts_lines, vocab), "asker-profiles")
-    try:
+    with runtime.scratch_table(profile_points, "asker-profiles") as points:
         results = fit_profiles(points, width, [k for _, k in runs], mask, seed, max_iter, tol)
         output = AskersJobOutput(out, mask, results, points.count())
-        sinks.write_partitioned(labelled_profiles(points, results), output.assignments_path)
-        rows = kmeans.centroid_rows(results, ("mask", "k"))
-        cents = spark.createDataFrame(
-            rows, "mask string, k int, cluster int, dim int, value double, iterations int, converged boolean"
-        )
-        sinks.write_partitioned(cents, output.centroids_path)
-    finally:
-        points.unpersist()
+        for res in results:
+            cents = spark.createDataFrame(kmeans.centroid_rows([res], ("mask", "k")), sinks.CENTROID_ROW)
+            sinks.write_run(cents, output.centroids_path, *res.key)
+            sinks.write_run(labelled_profiles(points, [res]), output.assignments_path, *res.key)
     return output
+
+
+def cluster_askers(
+    spark: SparkSession,
+    posts_lines: DataFrame,
+    vocab: Sequence[str],
+    runs: Sequence[tuple[str, int]],
+    out: str,
+    seed: int | str = config.SEED,
+    max_iter: int = config.MAX_ITER,
+    tol: float = config.TOLERANCE,
+) -> AskersJobOutput:
+    """The whole posts job: profiles, fit, labelled askers and centroids written to ``out``."""
+    return fit_and_write(spark, asker_profiles(posts_lines, vocab), len(vocab), runs, out, seed, max_iter, tol)

@@ -18,7 +18,7 @@ from userseg import config, runtime
 from userseg.functions.values import number_or_zero
 from userseg.functions.vectors import nearest
 from userseg.operators import features as feat
-from userseg.operators import kmeans, profiles
+from userseg.operators import kmeans, profiles, wide
 from userseg.operators.records import drop_unkeyed, questions_only, select_features
 from userseg.plans import askers as askers_job
 from userseg.plans import users as users_job
@@ -208,8 +208,8 @@ def repeated_account_ids(spark: SparkSession, base_dir: str) -> DataFrame:
 def approx_distinct_points(spark: SparkSession, base_dir: str, rsd: float = 0.01) -> DataFrame:
     """Per users mask: estimated distinct scaled vectors (HyperLogLog++) and exact point count."""
     masks = _user_masks(spark, base_dir)
-    prepared = users_job.prepare_points(users(spark, base_dir), masks)
-    scaled = prepared.scaled()
+    with users_job.prepare_points(users(spark, base_dir), masks) as prepared:
+        scaled = prepared.scaled()
     parts = []
     for mask in masks:
         cols = [F.col(c) for c in config.mask_attributes(mask)]
@@ -220,9 +220,7 @@ def approx_distinct_points(spark: SparkSession, base_dir: str, rsd: float = 0.01
                 F.count(F.lit(1)).alias("n_points"),
             )
         )
-    out = scaled.agg(F.array(*parts).alias("_r")).select(F.inline("_r"))
-    prepared.raw.unpersist()
-    return out
+    return scaled.agg(F.array(*parts).alias("_r")).select(F.inline("_r"))
 
 
 # ---------------------------------------------------------------- tags and profiles
@@ -327,12 +325,12 @@ def assign_clusters_askers(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _fit_users_100110(spark: SparkSession, base_dir: str, init=None, k: int = 3):
-    prepared = users_job.prepare_points(users(spark, base_dir), ["100110"])
     cols = config.mask_attributes("100110")
-    pts = prepared.scaled(cols)
-    res = kmeans.kmeans_fit(pts, cols, k=k, init=init)
-    prepared.raw.unpersist()
-    return pts, cols, res
+    with users_job.prepare_points(users(spark, base_dir), ["100110"]) as prepared:
+        vectors = prepared.scaled_vectors()
+        init = init or kmeans.sample_seeds(vectors, cols, k)
+        res = kmeans.fit_many(vectors, [kmeans.FitSpec(0, cols, init)], weight="n")[0]
+        return prepared.scaled(cols), cols, res
 
 
 def kmeans_fit_users(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -363,8 +361,8 @@ def refit_users_from_centroids(spark: SparkSession, base_dir: str) -> DataFrame:
     return _labelled_flat(pts, cols, res)
 
 
-def embedding_points(embeddings: DataFrame) -> tuple[DataFrame, list[str]]:
-    """Valid embeddings as ``vec_id``, ``id`` and one double column per dimension.
+def embedding_points(embeddings: DataFrame) -> DataFrame:
+    """Valid embeddings as ``vec_id`` and ``features``, an array of doubles.
 
     Valid: not null, not empty, no null or non-finite element. The width is
     that of the valid row with the smallest ``vec_id``; rows of another
@@ -377,42 +375,35 @@ def embedding_points(embeddings: DataFrame) -> tuple[DataFrame, list[str]]:
     first = valid.agg(F.min_by(F.size("embedding"), F.col("vec_id")).alias("d")).collect()[0]["d"]
     if first is None:
         raise ValueError("no valid embedding")
-    cols = [f"e{i}" for i in range(first)]
-    pts = valid.where(F.size("embedding") == first).select(
-        "vec_id",
-        F.col("vec_id").cast("string").alias("id"),
-        *[F.col("embedding")[i].cast("double").alias(c) for i, c in enumerate(cols)],
-    )
-    return pts, cols
+    same = valid.where(F.size("embedding") == first)
+    return same.select("vec_id", F.col("embedding").cast("array<double>").alias(wide.FEATURES))
 
 
 def kmeans_fit_embeddings(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
-    emb = spark.read.parquet(dump.table_path(base_dir, "embeddings"))
-    pts, cols = embedding_points(emb)
-    pts = runtime.materialize(pts, "embedding-points")
-    res = kmeans.kmeans_fit(pts, cols, k=k, name="vec_id")
-    pts.unpersist()
-    return pts.select("vec_id", nearest(cols, res.centroids).alias("cluster"))
+    points = embedding_points(spark.read.parquet(dump.table_path(base_dir, "embeddings")))
+    cols = [wide.FEATURES]
+    with runtime.scratch_table(kmeans.distinct_vectors(points, cols, "vec_id"), "embedding-vectors") as vectors:
+        seeds = [r[wide.FEATURES] for r in kmeans.seed_rows(vectors, cols, k, name="vec_id")]
+        spec = kmeans.FitSpec("embeddings", range(len(seeds[0])), seeds)
+        res = kmeans.fit_many(vectors, [spec], weight="n", sums=wide.update_sums)[0]
+    return wide.label(points, [(res.cols, res.centroids)]).select("vec_id", F.get("clusters", F.lit(0)).alias("cluster"))
 
 
 # ---------------------------------------------------------------- sweeps and whole jobs
 
 
 def sweep_k_users(spark: SparkSession, base_dir: str, ks: Sequence[int] = config.USERS_KS) -> DataFrame:
-    prepared = users_job.prepare_points(users(spark, base_dir), ["100110"])
-    pts = prepared.scaled()
-    results = users_job.fit_runs(pts, [("100110", k) for k in ks])
-    prepared.raw.unpersist()
-    return users_job.labelled_runs(pts, results).select("k", "id", "f0", "f1", "f2", "cluster")
+    with users_job.prepare_points(users(spark, base_dir), ["100110"]) as prepared:
+        results = users_job.fit_runs(prepared.scaled_vectors(), [("100110", k) for k in ks])
+        return users_job.labelled_runs(prepared.scaled(), results).select("k", "id", "f0", "f1", "f2", "cluster")
 
 
 def sweep_features_users(spark: SparkSession, base_dir: str) -> DataFrame:
     grid = runs(spark, base_dir, "users")
-    prepared = users_job.prepare_points(users(spark, base_dir), [m for m, _ in grid])
-    pts = prepared.scaled()
-    results = users_job.fit_runs(pts, grid)
-    prepared.raw.unpersist()
-    return users_job.labelled_runs(pts, results).select("mask", "k", "id", "cluster", "f0", "f1", "f2")
+    with users_job.prepare_points(users(spark, base_dir), [m for m, _ in grid]) as prepared:
+        results = users_job.fit_runs(prepared.scaled_vectors(), grid)
+        labelled = users_job.labelled_runs(prepared.scaled(), results)
+    return labelled.select("mask", "k", "id", "cluster", "f0", "f1", "f2")
 
 
 def run_users_job(spark: SparkSession, base_dir: str, out: str | None = None) -> users_job.UsersJobOutput:
@@ -468,21 +459,24 @@ def fit_report_askers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per run of the posts job: passes, final movement, convergence, askers and distinct profiles."""
     words = vocab(spark, base_dir)
     width = len(words)
-    points = runtime.materialize(askers_job.asker_profiles(post_lines(spark, base_dir), words), "asker-profiles")
     grid = runs(spark, base_dir, "posts")
     rows = []
-    for mask in sorted({m for m, _ in grid}):
-        results = askers_job.fit_profiles(points, width, [k for m, k in grid if m == mask], mask)
-        n_distinct = askers_job.distinct_profiles(points, width).count()
+    with runtime.scratch_table(askers_job.asker_profiles(post_lines(spark, base_dir), words), "asker-profiles") as points:
         n_points = points.count()
-        rows += [
-            (r.key[0], r.key[1], r.iterations, float(r.movement), r.converged, n_points, n_distinct) for r in results
-        ]
-    points.unpersist()
-    return spark.createDataFrame(
-        rows,
-        "mask string, k int, iterations int, movement double, converged boolean, n_points bigint, n_distinct bigint",
-    )
+        n_distinct = askers_job.distinct_profiles(points, width).count()
+        for mask in sorted({m for m, _ in grid}):
+            results = askers_job.fit_profiles(points, width, [k for m, k in grid if m == mask], mask)
+            rows += _report_rows(results, n_points, {mask: n_distinct})
+    return spark.createDataFrame(rows, FIT_REPORT)
+
+
+FIT_REPORT = (
+    "mask string, k int, iterations int, movement double, converged boolean, n_points bigint, n_distinct bigint"
+)
+
+
+def _report_rows(results: Sequence[kmeans.FitResult], n_points: int, n_distinct: dict[str, int]) -> list[tuple]:
+    return [(*r.key, r.iterations, float(r.movement), r.converged, n_points, n_distinct[r.key[0]]) for r in results]
 
 
 def _with_share(sizes: DataFrame, total: int) -> DataFrame:
@@ -492,22 +486,13 @@ def _with_share(sizes: DataFrame, total: int) -> DataFrame:
 
 def fit_report_users(spark: SparkSession, base_dir: str) -> DataFrame:
     grid = runs(spark, base_dir, "users")
-    prepared = users_job.prepare_points(users(spark, base_dir), [m for m, _ in grid])
-    pts = prepared.scaled()
-    results = users_job.fit_runs(pts, grid)
-    n_points = prepared.raw.count()
-    n_distinct = {
-        m: kmeans.distinct_vectors(pts, config.mask_attributes(m)).count() for m in {m for m, _ in grid}
-    }
-    prepared.release()
-    rows = [
-        (r.key[0], r.key[1], r.iterations, float(r.movement), r.converged, n_points, n_distinct[r.key[0]])
-        for r in results
-    ]
-    return spark.createDataFrame(
-        rows,
-        "mask string, k int, iterations int, movement double, converged boolean, n_points bigint, n_distinct bigint",
-    )
+    with users_job.prepare_points(users(spark, base_dir), [m for m, _ in grid]) as prepared:
+        vectors = prepared.scaled_vectors()
+        results = users_job.fit_runs(vectors, grid)
+        n_distinct = {
+            m: kmeans.distinct_vectors(vectors, config.mask_attributes(m)).count() for m in {m for m, _ in grid}
+        }
+        return spark.createDataFrame(_report_rows(results, prepared.count(), n_distinct), FIT_REPORT)
 
 
 def cluster_sizes_users(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -535,11 +520,10 @@ def centroids_in_units(spark: SparkSession, base_dir: str) -> DataFrame:
 def sweep_cost_users(spark: SparkSession, base_dir: str) -> DataFrame:
     """Within-cluster sum of squares of every run, all runs in one aggregate."""
     grid = runs(spark, base_dir, "users")
-    prepared = users_job.prepare_points(users(spark, base_dir), [m for m, _ in grid])
-    pts = prepared.scaled()
-    results = users_job.fit_runs(pts, grid)
-    prepared.raw.unpersist()
-    return kmeans.run_costs(pts, results)
+    with users_job.prepare_points(users(spark, base_dir), [m for m, _ in grid]) as prepared:
+        vectors = prepared.scaled_vectors()
+        costs = kmeans.run_costs(vectors, users_job.fit_runs(vectors, grid))
+        return spark.createDataFrame(costs.collect(), costs.schema)  # one row per run
 
 
 def _write_job(spark: SparkSession, base_dir: str) -> tuple[users_job.UsersJobOutput, str]:

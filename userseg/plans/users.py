@@ -3,20 +3,22 @@
 Plan of one run of the job:
 
 1. parse the users dump once and keep keyed records (non-empty ``AccountId``);
-2. build one table of raw features for the union of all masks' attributes
-   and materialize it, so the dump is never parsed again;
+2. store one table of raw features for the union of all masks' attributes,
+   so the dump is never parsed again, and group it into distinct vectors with
+   their counts, which all fitting reads instead of the points;
 3. take the bounds of every attribute in one aggregate and scale each
    feature as ``(x - min) / max`` inside later projections;
 4. per mask, find the distinct scaled vectors and the first ``max(k)`` of
    them in seed order; every k of that mask starts from a prefix of them;
-5. fit every ``(mask, k)`` run together, one scan of the points per pass;
+5. fit every ``(mask, k)`` run together, one scan of the vectors per pass;
 6. label the points of all runs in one scan and write them partitioned by
    ``mask`` and ``k``, next to a long table of the final centroids.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,53 +47,67 @@ def mask_union(masks: Sequence[str]) -> list[str]:
 
 @dataclass
 class UserPoints:
-    """Materialized raw user points and the bounds of every attribute."""
+    """Raw user points, their distinct vectors with counts ``n``, and the bounds of every attribute."""
 
     raw: DataFrame
+    vectors: DataFrame
     attributes: list[str]
     bounds: dict[str, tuple[float | None, float | None]]
     method: str = "max"
 
+    def _scale(self, df: DataFrame, keep: Sequence[str], attributes: Sequence[str]) -> DataFrame:
+        cols = [feat.scaled_column(F.col(a), *self.bounds[a], method=self.method).alias(a) for a in attributes]
+        return df.select(*keep, *cols)
+
     def scaled(self, attributes: Sequence[str] | None = None) -> DataFrame:
         """Points with scaled features; the scaling is a projection over ``raw``."""
-        attributes = self.attributes if attributes is None else list(attributes)
-        cols = [
-            feat.scaled_column(F.col(a), *self.bounds[a], method=self.method).alias(a) for a in attributes
-        ]
-        return self.raw.select("id", *cols)
+        return self._scale(self.raw, ["id"], attributes or self.attributes)
+
+    def scaled_vectors(self) -> DataFrame:
+        """Distinct vectors, scaled, with their smallest ``id`` and count ``n``."""
+        return self._scale(self.vectors, ["id", "n"], self.attributes)
+
+    def count(self) -> int:
+        """Number of points, repeats included."""
+        return self.vectors.agg(F.sum("n")).collect()[0][0] or 0
+
+
+@contextmanager
+def user_points(points: DataFrame, attributes: Sequence[str], method: str = "max") -> Iterator[UserPoints]:
+    """Store raw points and their distinct vectors for fitting.
 
-    def release(self) -> None:
-        self.raw.unpersist()
+    The points stay readable after the block, since labelled points are
+    returned lazily; the vectors are deleted at its end.
+    """
+    raw = runtime.materialize(points, "user-points")
+    with runtime.scratch_table(kmeans.distinct_vectors(raw, attributes), "user-vectors") as vectors:
+        bounds = feat.collect_bounds(vectors, attributes)
+        yield UserPoints(raw, vectors, list(attributes), dict(zip(attributes, bounds)), method)
 
 
 def prepare_points(
-    users: DataFrame,
-    masks: Sequence[str],
-    method: str = "max",
-    as_of: str = config.AS_OF_DATE,
-) -> UserPoints:
-    """Parse-once points of all masks with the bounds for scaling."""
+    users: DataFrame, masks: Sequence[str], method: str = "max", as_of: str = config.AS_OF_DATE
+) -> AbstractContextManager[UserPoints]:
+    """Parse-once points of all masks, with their vectors and the bounds for scaling."""
     attributes = mask_union(masks)
-    raw = runtime.materialize(feat.user_points(users, attributes, as_of=as_of), "user-points")
-    bounds = feat.collect_bounds(raw, attributes)
-    return UserPoints(raw, attributes, dict(zip(attributes, bounds)), method)
+    return user_points(feat.user_points(users, attributes, as_of=as_of), attributes, method)
 
 
 def fit_runs(
-    points: DataFrame,
+    vectors: DataFrame,
     runs: Sequence[Run],
     seed: int | str = config.SEED,
     max_iter: int = config.MAX_ITER,
     tol: float = config.TOLERANCE,
 ) -> list[kmeans.FitResult]:
-    """Seed and fit every ``(mask, k)`` run on scaled points, all runs per pass."""
+    """Seed and fit every ``(mask, k)`` run on scaled vectors with counts ``n``, all runs per pass."""
     specs = []
     for mask in sorted({m for m, _ in runs}):
         cols = config.mask_attributes(mask)
         ks = sorted(k for m, k in runs if m == mask)
-        seeds = kmeans.sample_seeds(points, cols, max(ks), seed)
+        seeds = kmeans.sample_seeds(vectors, cols, max(ks), seed)
         specs += [kmeans.FitSpec((mask, k), cols, seeds[:k]) for k in ks]
-    return kmeans.fit_many(points, specs, max_iter, tol)
+    return kmeans.fit_many(vectors, specs, max_iter, tol, weight="n")
 
 
 def labelled_runs(points: DataFrame, results: Sequence[kmeans.FitResult]) -> DataFrame:
@@ -101,10 +117,7 @@ def labelled_runs(points: DataFrame, results: Sequence[kmeans.FitResult]) -> Dat
 
 def centroid_table(spark: SparkSession, results: Sequence[kmeans.FitResult]) -> DataFrame:
     """Final centroids of all runs as ``mask, k, cluster, dim, value, iterations, converged``."""
-    rows = kmeans.centroid_rows(results, ("mask", "k"))
-    return spark.createDataFrame(
-        rows, "mask string, k int, cluster int, dim int, value double, iterations int, converged boolean"
-    )
+    return spark.createDataFrame(kmeans.centroid_rows(results, ("mask", "k")), sinks.CENTROID_ROW)
 
 
 @dataclass
@@ -123,10 +136,6 @@ class UsersJobOutput:
     def centroids_path(self) -> str:
         return f"{self.out}/centroids"
 
-    @property
-    def done_path(self) -> str:
-        return f"{self.out}/_runs"
-
     def assignments(self, spark: SparkSession) -> DataFrame:
         return sinks.read_assignments_table(spark, self.assignments_path)
 
@@ -135,20 +144,13 @@ class UsersJobOutput:
 
 
 def _write_runs(
-    spark: SparkSession,
-    prepared: UserPoints,
-    results: list[kmeans.FitResult],
-    out: UsersJobOutput,
-    mode: str,
+    spark: SparkSession, prepared: UserPoints, results: list[kmeans.FitResult], out: UsersJobOutput, mode: str
 ) -> None:
-    """Write the runs mask by mask, recording those of a mask once both of their outputs are complete."""
+    """Write each run's centroids and labelled points as partitions of their own."""
     scaled = prepared.scaled()
-    for mask in sorted({r.key[0] for r in results}):
-        own = [r for r in results if r.key[0] == mask]
-        sinks.write_partitioned(labelled_runs(scaled, own), out.assignments_path, mode)
-        sinks.write_partitioned(centroid_table(spark, own), out.centroids_path, mode)
-        done = spark.createDataFrame([r.key for r in own], "mask string, k int")
-        done.write.mode("append").parquet(out.done_path)
+    for res in results:
+        sinks.write_run(centroid_table(spark, [res]), out.centroids_path, *res.key, mode)
+        sinks.write_run(labelled_runs(scaled, [res]), out.assignments_path, *res.key, mode)
 
 
 def cluster_users(
@@ -163,32 +165,22 @@ def cluster_users(
 ) -> UsersJobOutput:
     """The whole users job: parse once, fit all runs, write labels and centroids.
 
-    Refuses to start if ``out`` already holds labelled points, centroids or a
-    record of finished runs.
+    Refuses to start if ``out`` already holds labelled points or centroids.
     """
     runs = list(runs)
-    sinks.refuse_existing(spark, [f"{out}/assignments", f"{out}/centroids", f"{out}/_runs"])
+    sinks.refuse_existing(spark, [f"{out}/assignments", f"{out}/centroids"])
     users = dump.ingest_users(users_lines)
-    prepared = prepare_points(users, [m for m, _ in runs], method)
-    try:
-        scaled = prepared.scaled()
-        results = fit_runs(scaled, runs, seed, max_iter, tol)
-        output = UsersJobOutput(out, runs, results, prepared.bounds, prepared.raw.count())
-        _write_runs(spark, prepared, results, output, "append")
-    finally:
-        prepared.release()
+    with prepare_points(users, [m for m, _ in runs], method) as prepared:
+        results = fit_runs(prepared.scaled_vectors(), runs, seed, max_iter, tol)
+        output = UsersJobOutput(out, runs, results, prepared.bounds, prepared.count())
+        _write_runs(spark, prepared, results, output, "errorifexists")
     return output
 
 
-def done_runs(spark: SparkSession, out: str) -> set[Run]:
-    """Runs recorded as finished whose labelled points and centroids are both still there."""
-    path = f"{out}/_runs"
-    if not sinks.path_exists(spark, path):
-        return set()
-    rows = runtime.collect_small(spark.read.schema("mask string, k int").parquet(path), "finished runs")
-    runs = {(r["mask"], int(r["k"])) for r in rows}
+def done_runs(spark: SparkSession, out: str, runs: Sequence[Run]) -> set[Run]:
+    """Those of ``runs`` whose labelled points and centroids were both written to the end."""
     tables = [f"{out}/assignments", f"{out}/centroids"]
-    return {(m, k) for m, k in runs if all(sinks.path_exists(spark, f"{t}/mask={m}/k={k}") for t in tables)}
+    return {(mask, k) for mask, k in runs if all(sinks.run_is_complete(spark, t, mask, k) for t in tables)}
 
 
 def resume_users_job(
@@ -203,24 +195,20 @@ def resume_users_job(
 ) -> list[Run]:
     """Finish the users job in ``out`` after a stop; returns the runs it computed.
 
-    A run is done once it is listed in ``<out>/_runs``, which is appended only
-    after both of its outputs are written. Missing runs are refitted (seeding
-    depends only on the data and the seed, so they equal an uninterrupted
-    job) and their partitions are replaced with a dynamic overwrite, which
-    clears partial output of the stopped attempt and leaves done runs alone.
+    A run is done once the writes of both its outputs have ended, wherever the
+    earlier attempt stopped. Missing runs are refitted (seeding depends only on
+    the data and the seed, so they equal an uninterrupted job) and replace what
+    the stopped attempt left in their partitions; done runs are left alone.
     """
-    finished = done_runs(spark, out)
+    finished = done_runs(spark, out, runs)
     missing = [r for r in runs if r not in finished]
     if not missing:
         return []
     users = dump.ingest_users(users_lines)
     # Bounds cover every keyed user whichever runs are missing, so refitted
     # runs scale exactly like the runs already written.
-    prepared = prepare_points(users, [m for m, _ in missing], method)
-    try:
-        results = fit_runs(prepared.scaled(), missing, seed, max_iter, tol)
+    with prepare_points(users, [m for m, _ in missing], method) as prepared:
+        results = fit_runs(prepared.scaled_vectors(), missing, seed, max_iter, tol)
         output = UsersJobOutput(out, missing, results, prepared.bounds, 0)
         _write_runs(spark, prepared, results, output, "overwrite")
-    finally:
-        prepared.release()
     return missing

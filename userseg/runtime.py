@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -51,15 +53,15 @@ def hadoop_path(spark: SparkSession, path: str):
 
 
 def stored_bytes(spark: SparkSession, path: str) -> int:
-    """Total size of the files under ``path``."""
+    """Total size of the files under ``path``, which may be a pattern."""
     fs, p = hadoop_path(spark, path)
-    return int(fs.getContentSummary(p).getLength())
+    return sum(int(fs.getContentSummary(found.getPath()).getLength()) for found in fs.globStatus(p) or [])
 
 
-def materialize(df: DataFrame, label: str) -> DataFrame:
-    """Compute ``df`` once and return a short-lineage, cached copy of it.
+def store(df: DataFrame, label: str) -> tuple[DataFrame, str]:
+    """Write ``df`` once to a new scratch folder; returns the table read back and the folder.
 
-    The copy is read back in partitions sized by its stored volume (about
+    The copy is read in partitions sized by its stored volume (about
     ``MATERIALIZED_PARTITION_BYTES`` each), not by how the input happened to
     be split: iterative jobs scan it many times, and every extra task costs
     on each pass, while a large table still gets one task per slice.
@@ -71,9 +73,28 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     wanted = max(1, -(-stored_bytes(spark, path) // MATERIALIZED_PARTITION_BYTES))
     if out.rdd.getNumPartitions() > wanted:
         out = out.coalesce(wanted)
-    out = out.persist(StorageLevel.MEMORY_AND_DISK)
-    out.count()
-    return out
+    return out, path
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Compute ``df`` once and return a short-lineage copy that outlives the caller.
+
+    For results that are returned lazily: the copy stays in the checkpoint folder.
+    """
+    return store(df, label)[0]
+
+
+@contextmanager
+def scratch_table(df: DataFrame, label: str) -> Iterator[DataFrame]:
+    """A stored and cached copy of ``df`` for passes inside a ``with`` block, deleted at its end."""
+    table, path = store(df, label)
+    table = table.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield table
+    finally:
+        table.unpersist()
+        fs, p = hadoop_path(df.sparkSession, path)
+        fs.delete(p, True)
 
 
 def collect_small(df: DataFrame, what: str, limit: int = config.MAX_SMALL_TABLE_ROWS) -> list:

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from userseg import config
+from userseg import config, runtime
 
 # A record line starts, after leading white space, with "<row" and white space.
 # (?U) makes \s mean Unicode white space, as in most XML tooling.
@@ -39,12 +39,17 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_lines(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+def read_lines(spark: SparkSession, path: str, fmt: str = "parquet", spread_below: int = 0) -> DataFrame:
     """Read a dump as one row per line in a ``value`` column.
 
     ``fmt="text"`` reads raw dump files (one element per line) with the text
     source; ``fmt="parquet"`` reads a table that already holds the lines.
     Only ``value`` is read, so a wider table is pruned at the scan.
+
+    Parsing dominates the cost of every job, and a dump stored as one
+    unsplittable file is parsed by a single task. With ``spread_below``, a
+    dump whose files hold fewer bytes than that is dealt over all cores
+    first; a larger one is never shuffled.
     """
     if fmt == "text":
         lines = spark.read.text(path)
@@ -52,28 +57,14 @@ def read_lines(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFram
         lines = spark.read.parquet(path).select("value")
     else:
         raise ValueError(f"unknown line format {fmt!r}")
-    return spread_small_input(lines)
-
-
-def spread_small_input(lines: DataFrame) -> DataFrame:
-    """Spread an input that the scan reads in fewer splits than there are cores.
-
-    Parsing XML dominates the cost of every job, and a dump stored as one
-    unsplittable file would otherwise be parsed by a single task. Such an
-    input is small (under one split per core), so a round-robin shuffle of it
-    is cheap; a large dump already arrives in many splits and is not
-    shuffled.
-    """
-    spark = lines.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() < cores:
-        return lines.repartition(cores)
+    if spread_below and runtime.stored_bytes(spark, path) < spread_below:
+        return lines.repartition(spark.sparkContext.defaultParallelism)
     return lines
 
 
 def read_dump(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Lines of the dump table ``name`` under ``base_dir``."""
-    return read_lines(spark, table_path(base_dir, name))
+    return read_lines(spark, table_path(base_dir, name), spread_below=config.SPREAD_BELOW_BYTES)
 
 
 def is_record_line(value: Column) -> Column:
@@ -110,10 +101,25 @@ def _parse(value: Column, fields: Sequence[str]) -> Column:
     return F.when(~value.contains(f"</{_WRAPPER}"), F.from_xml(wrapped, _parser_schema(fields), options))
 
 
-def _is_corrupt(parsed: Column) -> Column:
-    """True unless the line is exactly one well-formed record."""
+def _is_corrupt(value: Column, parsed: Column) -> Column:
+    """True unless the line is exactly one well-formed record element.
+
+    ``<`` cannot stand in an attribute value, so a line with a second one has
+    more than one tag. Only in those few lines are the nodes counted, which
+    finds a comment, an instruction or another element beside the record.
+    """
     one = F.coalesce(F.size(parsed["row"]) == 1, F.lit(False))
-    return parsed[_PARSER_CORRUPT].isNotNull() | ~one | (F.trim(F.coalesce(parsed[_TEXT], F.lit(""))) != "")
+    readable = parsed[_PARSER_CORRUPT].isNull() & one & (F.trim(F.coalesce(parsed[_TEXT], F.lit(""))) == "")
+    wrapped = F.concat(F.lit("<line>"), _strip(value), F.lit("</line>"))
+    alone = F.when(~value.rlike("<[^<]*<"), F.lit(True)).otherwise(
+        F.xpath_int(wrapped, F.lit("count(/line/node())")) == 1
+    )
+    return ~F.when(readable, alone).otherwise(F.lit(False))
+
+
+def _strip(value: Column) -> Column:
+    """Without control characters and spaces at both ends, as the XML reader trims values."""
+    return F.regexp_replace(value, r"^[\x00-\x20]+|[\x00-\x20]+$", "")
 
 
 def _parsed_once(value: Column, fields: Sequence[str]) -> Column:
@@ -142,7 +148,7 @@ def _exact_value(value: Column, parsed: Column, name: str) -> Column:
     ignores case by default, but attribute names are case-sensitive. The few
     lines with another spelling are read by path, which is exact.
     """
-    return F.when(F.col("_other"), F.trim(F.get(F.xpath(value, F.lit(f"/row/@{name}")), F.lit(0)))).otherwise(
+    return F.when(F.col("_other"), _strip(F.get(F.xpath(value, F.lit(f"/row/@{name}")), F.lit(0)))).otherwise(
         parsed["row"][0][name]
     )
 
@@ -157,7 +163,7 @@ def parse_records(lines: DataFrame, fields: Sequence[str], keep_line: bool = Fal
     """
     value = F.col("value")
     rec = record_lines(lines).select(_parsed_once(value, fields))
-    corrupt = _is_corrupt(F.col("_r"))
+    corrupt = _is_corrupt(value, F.col("_r"))
     rec = rec.select("value", "_r", corrupt.alias("_bad"), (~corrupt & _other_spelling(value, fields)).alias("_other"))
     cols = [F.when(~F.col("_bad"), _exact_value(value, F.col("_r"), f)).alias(f) for f in fields]
     cols.append(F.when(F.col("_bad"), value).alias(CORRUPT))
@@ -206,14 +212,14 @@ def corrupt_lines(lines: DataFrame) -> DataFrame:
     """Record lines that are not well-formed XML, with a reason, for quarantine."""
     value = F.col("value")
     parsed = record_lines(lines).select(_parsed_once(value, ()))
-    bad = parsed.where(_is_corrupt(F.col("_r")))
+    bad = parsed.where(_is_corrupt(value, F.col("_r")))
     return bad.select(value, corruption_reason(value).alias("reason"))
 
 
 def line_kind(value: Column) -> Column:
     """One of ``LINE_KINDS`` for a dump line, tested on the trimmed line."""
     stripped = F.regexp_replace(value, r"(?U)^\s+|\s+$", "")
-    is_corrupt = _is_corrupt(_parse(value, ()))
+    is_corrupt = _is_corrupt(value, _parse(value, ()))
     return (
         F.when(stripped == "", F.lit("blank"))
         .when(stripped.startswith("<?xml"), F.lit("declaration"))

@@ -51,6 +51,10 @@ CENTROID_SCHEMA = T.StructType(
 )
 
 
+# Rows of a centroid table as the fits make them.
+CENTROID_ROW = "mask string, k int, cluster int, dim int, value double, iterations int, converged boolean"
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True if ``path`` exists on its file system."""
     fs, p = runtime.hadoop_path(spark, path)
@@ -64,16 +68,23 @@ def refuse_existing(spark: SparkSession, paths: Sequence[str]) -> None:
         raise FileExistsError(f"output already exists: {', '.join(taken)}")
 
 
-def write_partitioned(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write a table partitioned by ``mask`` and ``k``.
+def run_path(path: str, mask: str, k: int) -> str:
+    """The partition of one run in a table of runs."""
+    return f"{path}/mask={mask}/k={k}"
+
 
-    ``mode="overwrite"`` replaces only the ``(mask, k)`` partitions present in
-    ``df`` (dynamic partition overwrite); other runs stay untouched.
+def write_run(df: DataFrame, path: str, mask: str, k: int, mode: str = "errorifexists") -> None:
+    """Write one run's partition of a table that is partitioned by ``mask`` and ``k``.
+
+    Spark leaves its ``_SUCCESS`` marker in the partition once all of it is
+    written, which tells a finished run from a stopped one.
     """
-    writer = df.write.partitionBy("mask", "k")
-    if mode == "overwrite":
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.mode(mode).parquet(path)
+    df.drop("mask", "k").write.mode(mode).parquet(run_path(path, mask, k))
+
+
+def run_is_complete(spark: SparkSession, path: str, mask: str, k: int) -> bool:
+    """True if the partition of a run was written to the end."""
+    return path_exists(spark, f"{run_path(path, mask, k)}/_SUCCESS")
 
 
 def read_assignments_table(spark: SparkSession, path: str) -> DataFrame:
