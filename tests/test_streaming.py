@@ -3,10 +3,13 @@
 import os
 import time
 
+from pyspark.sql import functions as F
+
 from helpers import POST_LINES, lines_df
 from userseg.operators import profiles
 from userseg.sources import dump
-from userseg.streaming import posts_stream
+from userseg.streaming import posts_stream, tag_trends
+from userseg.streaming.batch_table import BatchTable
 
 # Made-up later dump file: a repeated question, a malformed line, a new asker.
 MORE_LINES = [
@@ -65,3 +68,36 @@ def test_profile_stream_equals_batch_profiles(spark, scratch):
     counts = profiles.asker_counts(profiles.question_flags(posts), 3)
     expect = profiles.profiles_from_counts(counts, 3, keep=("n_questions", "s0", "s1", "s2"))
     assert _sorted(got.select("id", "n_questions", "s0", "s1", "s2", "p0", "p1", "p2")) == _sorted(expect)
+
+
+def test_tag_trends_survive_restarts_and_late_copies(spark, scratch):
+    """Made-up lines: a late one, and copies of earlier ones in a later file."""
+    first = ['<row Id="1" CreationDate="2015-03-04" OwnerUserId="a" Tags="&lt;X&gt;&lt;y&gt;" />', '<row Id="2" CreationDate="2015-03-08" OwnerUserId="a" Tags="&lt;x&gt;" />']
+    later = [first[0], '<row Id="3" CreationDate="2015-03-02" Tags="&lt;x&gt;" />', '<row Id="4" CreationDate="never" Tags="&lt;x&gt;" />']
+    src, out, ck = f"{scratch}/in", f"{scratch}/trends", f"{scratch}/ck"
+    for part in (first, later, []):
+        if part:
+            _drop(spark, src, "part", part)
+        tag_trends.start_tag_trends(posts_stream.stream_lines(spark, src), out, ck).awaitTermination()
+    got = sorted((str(r["week"]), *tuple(r)[1:]) for r in tag_trends.trend_table(out).read(spark).collect())
+    assert got == [("2015-03-02", "x", 3, 1), ("2015-03-02", "y", 1, 1)]
+
+
+def test_batch_table_replays_and_snapshots(spark, scratch):
+    def latest(rows):
+        return rows.groupBy("id").agg(F.max("n").alias("n"))
+
+    table = BatchTable(f"{scratch}/table", "id string, n long", latest, every=3)
+    for n in range(8):
+        table.write(spark.createDataFrame([("a", n), (f"b{n}", n)], "id string, n long"), n)
+        assert len(table.current_folders(spark)) <= 3
+    want = _sorted(table.read(spark))
+    assert want == sorted([("a", 7)] + [(f"b{n}", n) for n in range(8)], key=str)
+    table.write(spark.createDataFrame([("a", 99)], "id string, n long"), 7)  # a replay of a complete batch
+    assert _sorted(table.read(spark)) == want
+    # An attempt that died before its end is not read, and its replay is.
+    dead = f"{scratch}/table/batch=8-dead"
+    spark.createDataFrame([("dead", 1)], "id string, n long").write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(dead)
+    assert _sorted(table.read(spark)) == want
+    table.write(spark.createDataFrame([("c", 8)], "id string, n long"), 8)
+    assert _sorted(table.read(spark)) == sorted([*want, ("c", 8)], key=str)

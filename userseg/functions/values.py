@@ -39,6 +39,17 @@ def date_or_null(value: Column) -> Column:
     return F.when(head.rlike(DATE_PREFIX), F.try_to_date(head, "yyyy-MM-dd"))
 
 
+# A full time: date, "T", hours, minutes, seconds and milliseconds.
+TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\.[0-9]{3}$"
+
+
+def millis_or_null(value: Column) -> Column:
+    """A ``yyyy-MM-ddTHH:mm:ss.fff`` time as milliseconds since 1970, or null; every day has 24 hours."""
+    hours, minutes, seconds, millis = (value.substr(a, n).cast("long") for a, n in ((12, 2), (15, 2), (18, 2), (21, 3)))
+    of_day = ((hours * 60 + minutes) * 60 + seconds) * 1000 + millis
+    return F.when(value.rlike(TIME), F.unix_date(date_or_null(value)) * F.lit(86_400_000).cast("long") + of_day)
+
+
 def days_before(value: Column, as_of: str = config.AS_OF_DATE) -> Column:
     """Whole days from the date in ``value`` to ``as_of``; null for a bad date.
 

@@ -73,13 +73,8 @@ class UserPoints:
 
 
 @contextmanager
-def user_points(points: DataFrame, attributes: Sequence[str], method: str = "max") -> Iterator[UserPoints]:
-    """Store raw points and their distinct vectors for fitting.
-
-    The points stay readable after the block, since labelled points are
-    returned lazily; the vectors are deleted at its end.
-    """
-    raw = runtime.materialize(points, "user-points")
+def user_points(raw: DataFrame, attributes: Sequence[str], method: str = "max") -> Iterator[UserPoints]:
+    """Points for fitting, from a stored table of raw ones; their vectors are deleted at the block's end."""
     with runtime.scratch_table(kmeans.distinct_vectors(raw, attributes), "user-vectors") as vectors:
         bounds = feat.collect_bounds(vectors, attributes)
         yield UserPoints(raw, vectors, list(attributes), dict(zip(attributes, bounds)), method)
@@ -88,9 +83,13 @@ def user_points(points: DataFrame, attributes: Sequence[str], method: str = "max
 def prepare_points(
     users: DataFrame, masks: Sequence[str], method: str = "max", as_of: str = config.AS_OF_DATE
 ) -> AbstractContextManager[UserPoints]:
-    """Parse-once points of all masks, with their vectors and the bounds for scaling."""
+    """Parse-once points of all masks, with their vectors and the bounds for scaling.
+
+    The points stay readable after the block, since labelled points are returned lazily.
+    """
     attributes = mask_union(masks)
-    return user_points(feat.user_points(users, attributes, as_of=as_of), attributes, method)
+    raw = runtime.materialize(feat.user_points(users, attributes, as_of=as_of), "user-points")
+    return user_points(raw, attributes, method)
 
 
 def fit_runs(

@@ -84,6 +84,12 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     return store(df, label)[0]
 
 
+def drop_scratch(spark: SparkSession, path: str) -> None:
+    """Delete a folder that ``store`` made in this run."""
+    fs, p = hadoop_path(spark, path)
+    fs.delete(p, True)
+
+
 @contextmanager
 def scratch_table(df: DataFrame, label: str) -> Iterator[DataFrame]:
     """A stored and cached copy of ``df`` for passes inside a ``with`` block, deleted at its end."""
@@ -93,8 +99,7 @@ def scratch_table(df: DataFrame, label: str) -> Iterator[DataFrame]:
         yield table
     finally:
         table.unpersist()
-        fs, p = hadoop_path(df.sparkSession, path)
-        fs.delete(p, True)
+        drop_scratch(df.sparkSession, path)
 
 
 def collect_small(df: DataFrame, what: str, limit: int = config.MAX_SMALL_TABLE_ROWS) -> list:

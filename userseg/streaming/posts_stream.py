@@ -11,17 +11,12 @@ kept in a checkpoint folder.
 
 * ``start_profile_updates`` keeps per-asker question counts and flag sums as
   streaming aggregation state and writes the asker rows that changed in each
-  micro-batch. Every write carries the batch id and a fresh attempt token,
-  and a batch becomes visible only once its ``(batch, token)`` pair is
-  appended to a small commit manifest after the data is written. A replayed
-  batch finds itself in the manifest and is skipped; an attempt that died
-  before committing is ignored by readers. The current profile of an asker
-  is its row from the latest committed batch.
+  micro-batch to a ``BatchTable``. The current profile of an asker is its row
+  from the latest batch.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,7 +25,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from userseg import config, runtime
 from userseg.operators import profiles
-from userseg.sources import dump, sinks
+from userseg.sources import dump
+from userseg.streaming.batch_table import BatchTable
 
 POST_TABLE_FIELDS = ("Id",) + config.POST_FIELDS
 
@@ -121,43 +117,16 @@ def question_updates(lines: DataFrame, vocab: Sequence[str]) -> DataFrame:
     return profiles.asker_counts(flags, len(vocab))
 
 
-class _CommitOnce:
-    """foreachBatch writer that makes each micro-batch visible exactly once."""
-
-    def __init__(self, out: str, width: int):
-        self.out = out
-        self.width = width
-
-    @property
-    def data_path(self) -> str:
-        return f"{self.out}/data"
-
-    @property
-    def manifest_path(self) -> str:
-        return f"{self.out}/_commits"
-
-    def committed(self, spark: SparkSession, batch_id: int) -> bool:
-        if not sinks.path_exists(spark, self.manifest_path):
-            return False
-        seen = spark.read.schema("batch_id long, token string").parquet(self.manifest_path)
-        return seen.where(F.col("batch_id") == batch_id).limit(1).count() > 0
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        if self.committed(spark, batch_id):
-            return
-        token = uuid.uuid4().hex
-        rows = profiles.profiles_from_counts(batch, self.width, keep=("n_questions",) + tuple(
-            f"s{i}" for i in range(self.width)
-        ))
-        (
-            rows.select(F.lit(batch_id).cast("long").alias("batch_id"), F.lit(token).alias("token"), "*")
-            .write.mode("append")
-            .parquet(self.data_path)
-        )
-        spark.createDataFrame([(batch_id, token)], "batch_id long, token string").write.mode("append").parquet(
-            self.manifest_path
-        )
+def profile_table(out: str, width: int) -> BatchTable:
+    """Profiles by batch; an asker's latest row counts."""
+    numbers = [f"{c}{i}" for c in "sp" for i in range(width)]
+    schema = ", ".join(["batch_id long", "id string", "n_questions long", *(f"{c} double" for c in numbers)])
+
+    def latest(rows: DataFrame) -> DataFrame:
+        last = F.max_by(F.struct("batch_id", "n_questions", *numbers), "batch_id").alias("last")
+        return rows.groupBy("id").agg(last).select("last.batch_id", "id", "last.n_questions", *[f"last.{c}" for c in numbers])
+
+    return BatchTable(out, schema, latest)
 
 
 def start_profile_updates(
@@ -168,11 +137,18 @@ def start_profile_updates(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Keep asker profiles in ``out`` up to date as post lines arrive."""
+    width = len(vocab)
+    table = profile_table(out, width)
+
+    def add(changed: DataFrame, batch_id: int) -> None:
+        rows = profiles.profiles_from_counts(changed, width, keep=["n_questions", *(f"s{i}" for i in range(width))])
+        table.write(rows.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id)
+
     writer = (
         question_updates(lines, vocab)
         .writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(_CommitOnce(out, len(vocab)))
+        .foreachBatch(add)
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -180,20 +156,8 @@ def start_profile_updates(
 
 
 def read_profiles(spark: SparkSession, out: str, width: int) -> DataFrame:
-    """Current profile of every asker: its row of the latest committed batch."""
-    sums = [f"s{i}" for i in range(width)]
-    shares = [f"p{i}" for i in range(width)]
-    schema = ", ".join(
-        ["batch_id long", "token string", "id string", "n_questions long"]
-        + [f"{c} double" for c in sums + shares]
-    )
-    data = spark.read.schema(schema).parquet(f"{out}/data")
-    commits = spark.read.schema("batch_id long, token string").parquet(f"{out}/_commits").distinct()
-    visible = data.join(commits, ["batch_id", "token"])
-    latest = visible.groupBy("id").agg(
-        F.max_by(F.struct("n_questions", *sums, *shares), F.col("batch_id")).alias("_r")
-    )
-    return latest.select("id", *[F.col(f"_r.{c}").alias(c) for c in ["n_questions", *sums, *shares]])
+    """Current profile of every asker."""
+    return profile_table(out, width).read(spark).drop("batch_id")
 
 
 # ---------------------------------------------------------------- named queries
