@@ -7,11 +7,25 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from userseg.llm import bpe, decontamination, languages, quality, repeats, simhash, sketches, token_counts, token_files, toxicity
+from userseg.llm import (
+    bpe,
+    byte_bpe,
+    decontamination,
+    languages,
+    quality,
+    repeats,
+    resampling,
+    simhash,
+    sketches,
+    token_counts,
+    token_files,
+    toxicity,
+)
 from userseg.llm.texts import documents
 
 WORD_VOCABULARY = "word_bpe_49k.json"
 BYTE_VOCABULARY = "byte_bpe_50k.json"
+BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
 
 
 def tokenizer_file(name: str) -> str:
@@ -79,3 +93,13 @@ def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     """What is left of every document without the 200-byte strings that repeat anywhere."""
     cut = repeats.remove_repeats(documents(spark, base_dir))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def resampled_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Draw a tenth of the documents, those most like the benchmark's texts, by single words."""
+    return resampling.resample(documents(spark, base_dir), spark.read.parquet(f"{base_dir}/benchmark.parquet"))
+
+
+def byte_bpe_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Encode and decode every document by bytes; digests of its ids and of the decoded bytes."""
+    return byte_bpe.round_trip_digests(documents(spark, base_dir), tokenizer_file(BYTE_RANKS))
