@@ -41,4 +41,4 @@ def test_a_full_memory_changes_nothing(path, library, monkeypatch):
     monkeypatch.setattr(byte_bpe, "MAX_CACHED", 5)
     encoder = byte_bpe.ByteEncoder(path)
     for text in ("Backtracking tokenizers remember neighbours", "unbelievably antidisestablishmentarian words"):
-        assert encoder.encode(text) == library.encode_ordinary(text)
+        assert encoder.encode(text).tolist() == library.encode_ordinary(text)

@@ -13,6 +13,7 @@ import heapq
 import json
 import unicodedata
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -20,10 +21,11 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from userseg.llm.memory import Memory
 from userseg.llm.texts import id_and_text, map_slices
 
-# Distinct words whose encodings a Python worker remembers before it starts afresh.
-MAX_CACHED_WORDS = 400_000
+# Distinct pieces of text whose encodings a Python worker remembers at least.
+MAX_CACHED_WORDS = 600_000
 
 
 def byte_letters() -> list[str]:
@@ -144,8 +146,7 @@ class SpeculativeEncoder:
         for token in self.bpe.vocab:
             self.reach[token[:3]] = max(len(token), self.reach.get(token[:3], 2))
         self.special = regex.compile("(" + "|".join(map(regex.escape, self.bpe.added)) + ")") if self.bpe.added else None
-        self.words: dict[str, tuple[int, ...]] = {}
-        self.seen: dict[str, tuple[int, str, str]] = {}
+        self.seen = Memory(self.encode_pieces, MAX_CACHED_WORDS)
 
     def greedy(self, word: str) -> list[int]:
         """Longest vocabulary entry first, from the left."""
@@ -187,19 +188,14 @@ class SpeculativeEncoder:
         words = self.WORD.findall(piece.lower())
         return words if piece.isprintable() else [w.translate(self.bpe.table) for w in words]
 
-    def learn(self, pieces: set[str]) -> None:
-        """Encode the pieces not seen before, all their new words in one go."""
-        if len(self.seen) + len(pieces) > MAX_CACHED_WORDS:
-            self.seen.clear()
-        self.seen.update((s, (1, str(i), s)) for s, i in self.bpe.added.items())
-        new = [p for p in pieces if p not in self.seen]
-        split = [self.split(p) for p in new]
+    def encode_pieces(self, pieces: list[str]) -> list[tuple[int, str, str]]:
+        """Number of tokens, ids and decoded text of distinct pieces, all their words in one go."""
+        added, names = self.bpe.added, self.bpe.names
+        split = [[] if p in added else self.split(p) for p in pieces]
         words = list({w for ws in split for w in ws})
         coded = dict(zip(words, self.encode_words(words)))
-        names = self.bpe.names
-        for piece, ws in zip(new, split):
-            ids = [t for w in ws for t in coded[w]]
-            self.seen[piece] = (len(ids), " ".join(map(str, ids)), " ".join([names[t] for t in ids]))
+        ids = [[added[p]] if p in added else [t for w in ws for t in coded[w]] for p, ws in zip(pieces, split)]
+        return [(len(ts), " ".join(map(str, ts)), " ".join([names[t] for t in ts])) for ts in ids]
 
     def parts(self, text: str) -> list[str]:
         """Pieces of a text that encode independently: between spaces, and special strings by themselves."""
@@ -210,10 +206,10 @@ class SpeculativeEncoder:
     def encode(self, texts: list[str]) -> list[tuple[int, str, str]]:
         """Per text: number of tokens, ids joined by spaces, decoded text."""
         parts = [self.parts(t) for t in texts]
-        self.learn(set().union(*parts))
+        coded = iter(self.seen.all([p for ps in parts for p in ps]))
         out = []
         for ps in parts:
-            rows = [r for r in map(self.seen.__getitem__, ps) if r[0]]
+            rows = [r for r in islice(coded, len(ps)) if r[0]]
             out.append((sum([r[0] for r in rows]), " ".join([r[1] for r in rows]), " ".join([r[2] for r in rows])))
         return out
 

@@ -1,8 +1,7 @@
 """Byte-level encoding by backtracking over longest matches.
 
-Bytes are read as Latin-1 characters, so that one Aho-Corasick automaton finds
-every vocabulary entry inside a word in one pass. The encoder takes the longest
-entry at each place, as long as it is compatible with the token before it: the
+Bytes are read as Latin-1 characters, so that an Aho-Corasick automaton over the
+vocabulary can match them. The encoder takes the longest entry at each place, as long as it is compatible with the token before it: the
 two together must merge to just these two. When nothing fits it steps back to the next
 shorter entry. A sequence in which all neighbours are compatible is what merging by
 rank gives, and the text up to any place has only one such sequence. So a place
@@ -12,8 +11,8 @@ that failed once is never tried again, and the time is linear in the word.
 from __future__ import annotations
 
 import base64
+from array import array
 from functools import lru_cache
-from itertools import chain
 
 import ahocorasick
 import numpy as np
@@ -23,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from userseg.llm.memory import Memory
 from userseg.llm.texts import id_and_text, map_slices
 
 # Contractions, then letters, numbers and other signs with a space before them, then white space.
@@ -31,8 +31,8 @@ SPLIT = (
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
 
-# Words, and pairs of tokens, that a Python worker remembers. A full memory starts afresh.
-MAX_CACHED = 600_000
+# Words, and pairs of tokens, that a Python worker remembers at least.
+MAX_CACHED = 800_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -46,14 +46,13 @@ class ByteEncoder:
         ranks = read_ranks(path)
         self.ranks = {token.decode("latin-1"): rank for token, rank in ranks.items()}
         self.tokens = {rank: token for token, rank in self.ranks.items()}
-        self.bytes = {rank: token for token, rank in ranks.items()}
         self.split = regex.compile(split)
-        self.matches = ahocorasick.Automaton()
-        for token, rank in self.ranks.items():
-            self.matches.add_word(token, (rank, len(token)))
-        self.matches.make_automaton()
-        self.words: dict[str, list[int]] = {}
-        self.pairs: dict[tuple[int, int], bool] = {}
+        self.longest = max(map(len, self.ranks))
+        self.matches = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
+        for token in self.ranks:
+            self.matches.add_word(token)
+        self.words = Memory(lambda words: map(self.packed, words), MAX_CACHED)
+        self.pairs: dict[int, bool] = {}
 
     def merge(self, word: str) -> list[int]:
         """Join the best-ranked neighbours, leftmost first, until none join; for texts of two tokens."""
@@ -69,55 +68,47 @@ class ByteEncoder:
 
     def compatible(self, a: int, b: int) -> bool:
         """True if the text of two tokens encodes to just them."""
-        known = self.pairs.get((a, b))
+        pair = a << 32 | b
+        known = self.pairs.get(pair)
         if known is None:
             if len(self.pairs) >= MAX_CACHED:
                 self.pairs.clear()
-            known = self.pairs[a, b] = self.merge(self.tokens[a] + self.tokens[b]) == [a, b]
+            known = self.pairs[pair] = self.merge(self.tokens[a] + self.tokens[b]) == [a, b]
         return known
 
     def encode_word(self, word: str) -> list[int]:
         """Token ids of one word in Latin-1 letters."""
-        if word in self.ranks:
-            return [self.ranks[word]]
-        options: list[list[tuple[int, int]]] = [[] for _ in word]
-        for end, token in self.matches.iter(word):
-            options[end + 1 - token[1]].append(token)  # longer ones end later
+        ranks, longest, compatible = self.ranks, self.longest, self.compatible
+        if word in ranks:
+            return [ranks[word]]
         dead = bytearray(len(word) + 1)
-        path: list[tuple[int, int]] = []  # token and the number of shorter ones left at its place
-        place, left, last = 0, len(options[0]), None
+        path: list[int] = []
+        place, last, size = 0, -1, None  # size: of the entry to look for at this place, at most
         while place < len(word):
-            here = options[place]
-            while left:
-                left -= 1
-                token, size = here[left]
-                if not dead[place + size] and (last is None or self.compatible(last, token)):
-                    path.append((token, left))
-                    place, last = place + size, token
-                    left = len(options[place]) if place < len(word) else 0
-                    break
-            else:
+            if size is None:
+                size = self.matches.longest_prefix(word[place : place + longest])
+            while size and (token := ranks.get(word[place : place + size])) is None:
+                size -= 1
+            if not size:
                 dead[place] = 1
-                token, left = path.pop()
-                place -= len(self.tokens[token])
-                last = path[-1][0] if path else None
-        return [token for token, _ in path]
+                size = len(self.tokens[path.pop()])
+                place -= size
+                last = path[-1] if path else -1
+                size -= 1
+            elif dead[place + size] or not (last < 0 or compatible(last, token)):
+                size -= 1
+            else:
+                path.append(token)
+                place, last, size = place + size, token, None
+        return path
 
-    def encode(self, text: str) -> list[int]:
-        """Token ids of a text; every match of the split pattern is encoded by itself."""
-        words = self.split.findall(text)
-        known = self.words
-        new = [w for w in set(words) if w not in known]
-        if len(known) + len(new) > MAX_CACHED:
-            known.clear()
-            new = set(words)
-        for w in new:
-            known[w] = self.encode_word(w.encode().decode("latin-1"))
-        return list(chain.from_iterable(map(known.__getitem__, words)))
+    def packed(self, word: str) -> bytes:
+        """Token ids of a word as 32-bit integers."""
+        return array("i", self.encode_word(word.encode().decode("latin-1"))).tobytes()
 
-    def decode(self, ids: list[int]) -> bytes:
-        """The bytes that token ids stand for."""
-        return b"".join(map(self.bytes.__getitem__, ids))
+    def encode(self, text: str) -> np.ndarray:
+        """Token ids of a text; every match of the split pattern is encoded by itself."""
+        return np.frombuffer(b"".join(self.words.all(self.split.findall(text))), np.int32)
 
 
 @lru_cache(1)
@@ -139,7 +130,7 @@ def encode_documents(
         encoder = task_encoder(ranks_file, split)
 
         def step(part: pa.RecordBatch) -> dict:
-            coded = [np.array(encoder.encode(t), np.int32) for t in part.column("text").to_pylist()]
+            coded = [encoder.encode(t) for t in part.column("text").to_pylist()]
             ends = np.cumsum([0, *map(len, coded)], dtype=np.int32)
             return {"doc_id": part.column("doc_id"), "ids": pa.ListArray.from_arrays(ends, np.concatenate(coded))}
 
@@ -149,13 +140,30 @@ def encode_documents(
     return map_slices(rows, make, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, ids array<int>")
 
 
-def decode_documents(coded: DataFrame, ranks_file: str, split: str = SPLIT) -> DataFrame:
+@lru_cache(1)
+def token_bytes(path: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All tokens' bytes in one array, and the start and length of each token in it."""
+    ranks = read_ranks(path)
+    sizes = np.zeros(1 + max(ranks.values()), np.int64)
+    sizes[list(ranks.values())] = list(map(len, ranks))
+    return np.frombuffer(b"".join(sorted(ranks, key=ranks.get)), np.uint8), np.cumsum(sizes) - sizes, sizes
+
+
+def decode(ids: np.ndarray, path: str) -> np.ndarray:
+    """The bytes that token ids stand for."""
+    data, starts, sizes = token_bytes(path)
+    size = sizes[ids]
+    shift = starts[ids] - (np.cumsum(size) - size)
+    return data[np.arange(size.sum()) + np.repeat(shift, size)]
+
+
+def decode_documents(coded: DataFrame, ranks_file: str) -> DataFrame:
     """``coded`` documents with the bytes of their ``ids`` in ``decoded``."""
 
     def run(batches):
-        encoder = task_encoder(ranks_file, split)
         for batch in batches:
-            decoded = [encoder.decode(ids.as_py() if ids.is_valid else []) for ids in batch.column("ids")]
+            lists = (row.values for row in batch.column("ids"))
+            decoded = [b"" if ids is None else decode(ids.to_numpy(), ranks_file).tobytes() for ids in lists]
             yield batch.append_column("decoded", pa.array(decoded, pa.binary()))
 
     return coded.mapInArrow(run, T.StructType([*coded.schema, T.StructField("decoded", T.BinaryType())]))
