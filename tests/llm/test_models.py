@@ -3,6 +3,7 @@
 import re
 
 import numpy as np
+from pyspark.sql import functions as F
 import pytest
 
 import corpus_pipeline
@@ -131,6 +132,46 @@ def test_repeated_and_missing_ids(spark, tmp_path):
     assert sorted((r.doc_id or 0, r.text) for r in docs.collect()) == sorted((k or 0, t) for k, t in expected)
 
 
+def test_missing_languages_are_filled_in(spark, sf001):
+    """The language stage labels what has no label, by what it learns from the rest."""
+    docs = documents(spark, sf001)
+    hidden = F.crc32(F.col("doc_id").cast("string")) % 4 == 0
+    part = docs.withColumn("lang", F.when(~hidden, F.col("lang"))).withColumn("key", F.lit("clash"))
+    got = {r.doc_id: r for r in corpus_pipeline.known_language(spark, part, "").collect()}
+    truth = {r.doc_id: r.lang for r in docs.where(hidden & F.col("lang").isNotNull() & F.col("text").rlike(r"\pL")).collect()}
+    right = sum(got[i].lang == lang for i, lang in truth.items())
+    assert right >= 0.95 * len(truth) and all(r.key == "clash" for r in got.values())
+
+
+def test_stages_keep_clashing_columns_and_empty_tables(spark, sf001):
+    docs = documents(spark, sf001).where("doc_id < 60").withColumns({"key": F.lit("own"), "row": F.lit(7), "lang_pred": F.lit("x")})
+    empty = docs.limit(0)
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs, empty = (corpus_pipeline.store(stage(spark, d, sf001), "test") for d in (docs, empty))
+        assert docs.columns == empty.columns and {r.key for r in docs.collect()} == {"own"}
+        assert empty.count() == 0
+
+
+def test_unrelated_passages_in_several_spaces(spark):
+    """A made-up benchmark of more passages than one latent space holds, exact, changed and absent."""
+    items = [(i, made_up_text(1000 + i, 30)) for i in range(600)]
+    around = made_up_text(5, 80)
+    changed = [" ".join(w if n % 10 else "other" for n, w in enumerate(t.split(), 1)) for _, t in items[::20]]
+    docs = [(i, f"{around} {t} {around}") for i, t in items[::20]] + [(10_000 + 20 * n, f"{around} {t}") for n, t in enumerate(changed)]
+    docs += [(20_000 + i, made_up_text(5000 + i, 200)) for i in range(50)]
+    benchmark = spark.createDataFrame(items + items[:5] * 40, "item_id long, text string")
+    got = {(r.doc_id, r.item_id) for r in decontamination.find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), benchmark).collect()}
+    assert got == {(i % 10_000, i % 10_000) if i < 10_000 else (i, i - 10_000) for i, _ in docs[:60]}
+
+
+def test_copies_leave_texts_to_train_the_scorer(spark, monkeypatch):
+    """Made-up texts, of which one is copied thousands of times."""
+    monkeypatch.setattr(quality, "SAMPLE", 400)
+    rows = [(i, made_up_text(i, 60) + ".") for i in range(40)] + [(i, "### !!! " * 20) for i in range(20)] + [(i, made_up_text(99, 30)) for i in range(5_000)]
+    _, weights = quality.train(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert np.abs(weights).max() > 0.01
+
+
 def test_unlabelled_documents_stay(spark):
     docs = made_up_documents(spark, [(1, "some words", None), (2, "12 !?", None), (3, "der Text", None)])
     assert sorted(r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()) == [1, 3]

@@ -140,3 +140,12 @@ def test_short_texts_are_found_in_longer_ones():
             longer, part = (sketches.sketch(" ".join(words[at : at + n])) for n in (400, size))
             found.append(sketches.containment(part, longer) > 0)
         assert np.mean(found) >= least
+
+
+def test_merged_sketches_follow_the_threshold():
+    """A hash kept only because its text had no smaller one goes when the other text has some."""
+    for i in range(300):
+        one, other = (sketches.sketch(f"word{i}{side} of five made up") for side in "ab")
+        merged, least = sketches.merge(one, other), min(one[0], other[0])
+        limit = max(least, sketches.KEPT * 2**32)
+        assert merged.tolist() == sorted({int(h) for h in (one[0], other[0]) if h <= limit})

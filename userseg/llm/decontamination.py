@@ -3,8 +3,9 @@
 1. The benchmark is cut into passages. Their words are weighed by inverse
    document frequency over all documents, and a randomised singular value
    decomposition of the TF-IDF rows, computed in partial sums by the
-   executors, gives a latent space. Passages that this space does not hold well
-   get another one of their own.
+   executors, gives a latent space. A space holds as many passages as it has
+   dimensions, so a benchmark of more passages gets several, each over the words
+   of its own passages.
 2. Every document is read in overlapping windows of words. A window whose words
    weigh enough is placed in those spaces, and passages with a similar direction
    become candidates.
@@ -25,7 +26,7 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from userseg.llm.texts import id_and_text, map_slices
@@ -34,9 +35,7 @@ PASSAGE_WORDS = 60
 # Windows are two steps long, so a stretch of one step is always inside some window.
 STEP = 16
 RANK = 256
-BLOCK_ITEMS = 5_000
-# Least share of a passage's norm that its latent space must hold.
-HELD = 0.8
+BLOCK_ITEMS = 2_000
 # Candidates: least part of the passage's vector in the window, and least cosine.
 LEAST_PART, LEAST_COSINE = 0.35, 0.35
 LEAST_COMMON, LEAST_ANSWER, ANSWER_WORDS = 0.8, 0.6, 5
@@ -96,21 +95,27 @@ class PassageIndex:
         self.vocabulary = vocabulary
         self.items = [item for item, _ in passages]
         self.passages = [words for _, words in passages]
-        self.mass = np.append(weights**2, 0.0)
+        self.weights = weights
         self.answers = [set(p[-ANSWER_WORDS:]) for p in self.passages]
         # A passage longer than a window fills it only in part.
         self.fill = np.array([LEAST_PART * min(1, 2 * STEP / len(p)) for p in self.passages])
         self.spaces: list[tuple[np.ndarray, ...]] = []
 
-    def add_space(self, space: np.ndarray, weights: np.ndarray, rest: list[int]) -> list[int]:
-        """Place the passages ``rest`` in a space; returns those that it does not hold."""
+    def add_space(self, spark: SparkSession, group: range) -> None:
+        """Place a group of at most ``RANK`` passages in a space over their own words."""
+        words = np.unique(np.concatenate([self.passages[p] for p in group]))
+        number = np.full(len(self.vocabulary) + 1, len(words), np.int32)  # words of other groups share the last place
+        number[words] = np.arange(len(words))
+        counts = [Counter(number[self.passages[p]].tolist()) for p in group]
+        weights = self.weights[words]
+        norms = [np.sqrt(sum((n * weights[w]) ** 2 for w, n in c.items())) for c in counts]
+        rows = [(list(c), [float(n * weights[w] / norm) for w, n in c.items()]) for c, norm in zip(counts, norms)]
+        space = latent_space(spark.createDataFrame(rows, "ids array<int>, weights array<double>").coalesce(4), len(words))
         vectors = np.vstack([space * weights[:, None], np.zeros((1, space.shape[1]))]).astype(np.float32)
-        places = np.array([vectors[self.passages[p]].sum(0) for p in rest])
-        norms = np.linalg.norm(places, axis=1)
-        whole = np.array([np.sqrt(sum((n * weights[w]) ** 2 for w, n in Counter(self.passages[p]).items())) for p in rest])
-        held = norms >= min(HELD, (norms / whole).max()) * whole
-        self.spaces.append((vectors, places[held] / norms[held, None], np.array(rest)[held], norms[held] * self.fill[rest][held]))
-        return [p for p, ok in zip(rest, held) if not ok]
+        places = np.array([vectors[number[self.passages[p]]].sum(0) for p in group])
+        length = np.linalg.norm(places, axis=1)
+        mass = np.append(weights**2, 0.0).astype(np.float32)
+        self.spaces.append((number, mass, vectors, places / length[:, None], np.array(group), length * self.fill[group.start : group.stop]))
 
     def find(self, texts: list[str]) -> list[tuple[int, int, float]]:
         """Leaks as (text, passage, common share)."""
@@ -121,11 +126,11 @@ class PassageIndex:
             parts.append(np.array(own + [none] * (STEP + -len(own) % STEP), np.int32))
             first.append(first[-1] + len(parts[-1]) // STEP)
         words = np.concatenate(parts)
-        steps = words.reshape(-1, STEP)
-        mass = self.mass[steps].sum(1)
-        mass = mass[:-1] + mass[1:]
         best: dict[tuple[int, int], float] = {}
-        for vectors, places, passages, least in self.spaces:
+        for number, weight, vectors, places, passages, least in self.spaces:
+            steps = number[words].reshape(-1, STEP)
+            mass = weight[steps].sum(1)
+            mass = mass[:-1] + mass[1:]
             at = np.flatnonzero(mass >= least.min() ** 2)
             for i in range(0, len(at), 1_024):
                 part = at[i : i + 1_024]
@@ -177,13 +182,8 @@ def index(texts: DataFrame, items: list[tuple]) -> PassageIndex | None:
     # Squared, so that a few rare words outweigh many common ones.
     weights = np.log((found.get(-1, 0) + 2) / (seen + 1)) ** 2
     ready = PassageIndex(vocabulary, weights, [(key, [vocabulary[w] for w in p]) for key, p in passages])
-    rest = list(range(len(passages)))
-    while rest:
-        counts = [Counter(ready.passages[p]) for p in rest]
-        norms = [np.sqrt(sum((n * weights[w]) ** 2 for w, n in c.items())) for c in counts]
-        rows = [(list(c), [float(n * weights[w] / norm) for w, n in c.items()]) for c, norm in zip(counts, norms)]
-        space = latent_space(spark.createDataFrame(rows, "ids array<int>, weights array<double>").coalesce(4), len(vocabulary))
-        rest = ready.add_space(space, weights, rest)
+    for start in range(0, len(passages), RANK):
+        ready.add_space(spark, range(start, min(start + RANK, len(passages))))
     return ready
 
 
@@ -197,7 +197,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     leaks. Other columns of both tables are not read.
     """
     texts = id_and_text(docs, id_col, text_col)
-    items = benchmark.select(F.col(item_col).alias("item_id"), F.col("text"))
+    items = benchmark.select(F.col(item_col).alias("item_id"), F.col("text")).distinct()
     key, item = (df.schema[c].dataType.simpleString() for df, c in ((texts, "doc_id"), (items, "item_id")))
     schema = f"doc_id {key}, item_id {item}, common double"
     blocks = -(-items.count() // BLOCK_ITEMS)

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from userseg.llm.texts import gram_hashes, id_and_text, map_slices
+from userseg.llm.texts import gram_hashes, id_and_text, map_slices, slices
 
 GRAMS = (1, 2, 3)
 BUCKET_BITS = 12
@@ -162,3 +162,14 @@ def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text
 
     rows = id_and_text(docs, id_col, text_col).withColumn("letters", has_letters("text"))
     return map_slices(rows, make, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, lang_pred string, score double")
+
+
+def predicted(text_col: str, model: LanguageModel) -> Column:
+    """The language of a text as a column: only the text goes to Python, the rest of its row stays in Spark."""
+
+    @F.arrow_udf("string")
+    def predict(texts: pa.Array) -> pa.Array:
+        parts = slices(pa.RecordBatch.from_arrays([texts], ["text"]))
+        return pa.array([lang for part in parts for lang, _ in model.predict(part.column(0).to_pylist())], pa.string())
+
+    return F.when(has_letters(text_col), predict(F.when(has_letters(text_col), F.col(text_col)).otherwise(""))).otherwise(UNKNOWN)

@@ -159,7 +159,9 @@ def train(docs: DataFrame, text_col: str = "text") -> tuple[WeakLabels, np.ndarr
 
         return step
 
-    drawn = texts.where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < min(1.0, SAMPLE / max(1.0, counts.sum())) * 1_000_003)
+    # Copies count once, so they do not displace other texts.
+    different = texts.select(F.xxhash64("text")).distinct().count()
+    drawn = texts.where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < min(1.0, SAMPLE / max(1, different)) * 1_000_003)
     rows = sorted(map(tuple, map_slices(drawn.distinct(), make_features, "y double, x binary").collect()))
     x = np.frombuffer(b"".join(r[1] for r in rows), np.float32).reshape(-1, BUCKETS)
     return weak, fit_scorer(x, np.array([r[0] for r in rows]))

@@ -40,12 +40,17 @@ def sketch(text: str) -> np.ndarray:
         hashes ^= hashes >> np.uint64(29)
     hashes *= PLACES[0]
     hashes = (hashes >> np.uint64(32)).astype(np.uint32)
-    return np.unique(hashes[hashes <= max(np.uint32(KEPT * 2**32), hashes.min())])
+    return kept(np.unique(hashes))
+
+
+def kept(hashes: np.ndarray) -> np.ndarray:
+    """Those of sorted hashes that a sketch keeps: all below the threshold, and at least the smallest."""
+    return hashes[hashes <= max(np.uint32(KEPT * 2**32), hashes[0])] if len(hashes) else hashes
 
 
 def merge(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """The sketch of two texts taken together."""
-    return np.union1d(a, b)
+    """The sketch of two texts taken together: a smallest hash kept for one alone goes if the other has hashes."""
+    return kept(np.union1d(a, b))
 
 
 def containment(a: np.ndarray, b: np.ndarray) -> float:
