@@ -16,26 +16,26 @@ from userseg.llm.texts import documents, store
 
 
 def known_language(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Drop documents in no language, that is without any letter."""
+    """Drop documents in no language, that is without any letter, and fill in the language where it is missing."""
     model = languages.train(docs)
     if not model.families:  # no row has a label to learn from
         return docs.where(languages.has_letters("text"))
-    whole = docs.select(F.struct("*").alias("doc"), "text")  # the row travels through the model as its own key
-    found = languages.identify(whole, model, id_col="doc")
-    return found.where(F.col("lang_pred") != languages.UNKNOWN).select("doc_id.*")
+    spoken = docs.where(languages.has_letters("text"))
+    return spoken.withColumn("lang", F.coalesce("lang", languages.predicted("text", model)))
 
 
 def with_key(docs: DataFrame) -> DataFrame:
-    """Add ``key``, which tells rows apart by all their columns and sorts by id, nulls last."""
+    """Whole rows in ``doc``, their ``text``, and a ``key`` that tells rows apart by all their columns and sorts by id, nulls last."""
     number = F.coalesce("doc_id", F.lit(0)).alias("doc_id")
-    return docs.withColumn("key", F.struct(F.col("doc_id").isNull().alias("unnamed"), number, F.xxhash64("text").alias("content"), F.xxhash64(*docs.columns).alias("whole")))
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), number, F.xxhash64("text").alias("content"), F.xxhash64(*docs.columns).alias("whole"))
+    return docs.select(F.struct("*").alias("doc"), "text", key.alias("key"))
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Keep one row of each group of near-copies, that with the smallest id."""
     keyed = with_key(docs)
     chosen = simhash.near_copies(keyed, id_col="key").where("doc_id = component_id").select(F.col("doc_id").alias("key"))
-    return keyed.dropDuplicates(["key"]).join(chosen, "key", "left_semi").select(docs.columns)
+    return keyed.dropDuplicates(["key"]).join(chosen, "key", "left_semi").select("doc.*")
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -50,7 +50,7 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, base_dir: str) -> Da
     """Drop documents that hold a passage of the benchmark."""
     keyed = with_key(docs)
     leaks = decontamination.find_leaks(keyed, spark.read.parquet(f"{base_dir}/benchmark.parquet"), id_col="key")
-    return keyed.join(leaks.select(F.col("doc_id").alias("key")).distinct(), "key", "left_anti").select(docs.columns)
+    return keyed.join(leaks.select(F.col("doc_id").alias("key")).distinct(), "key", "left_anti").select("doc.*")
 
 
 def tokens(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
