@@ -34,6 +34,8 @@ def test_documents_equal_the_library(spark, path, library):
         ids, text = got[r["doc_id"]], texts[r["doc_id"]] or ""
         digests = [sha256(x.encode()).hexdigest() for x in (",".join(map(str, ids)), text)]
         assert [r["n_tokens"], r["ids_sha256"], r["decoded_sha256"]] == [len(ids), *digests]
+    back = byte_bpe.decode_documents(byte_bpe.encode_documents(df, path), path).collect()
+    assert {r["doc_id"]: r["decoded"].decode() for r in back} == {i: t or "" for i, t in enumerate(texts)}
     assert byte_bpe.round_trip_digests(df.limit(0), path).count() == 0
 
 

@@ -15,6 +15,7 @@ import unicodedata
 from functools import lru_cache
 from itertools import islice
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 import regex
@@ -28,6 +29,10 @@ from userseg.llm.texts import id_and_text, map_slices
 MAX_CACHED_WORDS = 600_000
 
 
+# Letters up to which a word is merged without a heap.
+SHORT = 40
+
+
 def byte_letters() -> list[str]:
     """The printable character that byte-level vocabularies use for each byte value."""
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -75,6 +80,8 @@ class Merges:
 
     def merge(self, ids: list[int]) -> list[int]:
         """Apply the best-ranked merge, leftmost first, until none applies; n log n in the length."""
+        if len(ids) <= SHORT:
+            return self.merge_short(ids)
         n, merges = len(ids), self.merges
         ids, nxt, prev = list(ids), list(range(1, n + 1)), list(range(-1, n - 1))
         heap = [(*m, i) for i in range(n - 1) if (m := merges.get((ids[i], ids[i + 1])))]
@@ -94,6 +101,21 @@ class Merges:
                 heapq.heappush(heap, (m[0], prev[i], m[1]))
         return [x for x in ids if x >= 0]
 
+    def merge_short(self, ids: list[int]) -> list[int]:
+        """``merge`` for few letters, for which searching all ranks is quicker than a heap."""
+        find, none = self.merges.get, (len(self.merges), -1)
+        ids = list(ids)
+        found = [find(pair, none) for pair in zip(ids, ids[1:])]
+        while found and (best := min(found)) is not none:
+            i = found.index(best)
+            ids[i : i + 2] = [best[1]]
+            del found[i]
+            if i:
+                found[i - 1] = find((ids[i - 1], ids[i]), none)
+            if i < len(found):
+                found[i] = find((ids[i], ids[i + 1]), none)
+        return ids
+
     def compatible(self, a: int, b: int) -> bool:
         """``compatible_pairs`` for a single pair."""
         if not (self.whole[a] and self.whole[b]):
@@ -142,20 +164,25 @@ class SpeculativeEncoder:
 
     def __init__(self, path: str):
         self.bpe = Merges(path)
-        self.reach: dict[str, int] = {}  # longest entry by its first three letters
+        self.longest = max(map(len, self.bpe.vocab))
+        self.entries = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
         for token in self.bpe.vocab:
-            self.reach[token[:3]] = max(len(token), self.reach.get(token[:3], 2))
+            self.entries.add_word(token)
         self.special = regex.compile("(" + "|".join(map(regex.escape, self.bpe.added)) + ")") if self.bpe.added else None
+        self.words = Memory(self.word_texts, MAX_CACHED_WORDS)
         self.seen = Memory(self.encode_pieces, MAX_CACHED_WORDS)
 
     def greedy(self, word: str) -> list[int]:
-        """Longest vocabulary entry first, from the left."""
-        vocab, reach, end, n, i, out = self.bpe.vocab, self.reach, self.bpe.suffix, len(word), 0, []
+        """Longest vocabulary entry first, from the left; the last one holds the word end."""
+        find, reach, longest = self.bpe.vocab.get, self.entries.longest_prefix, self.longest
+        whole, n, i, out = word + self.bpe.suffix, len(word), 0, []
         while i < n:
-            token, j = vocab.get(word[i:] + end), n
+            token, j = None, i + reach(whole[i : i + longest])
+            if j >= n:
+                token, j = find(whole[i:]), n
             if token is None:
-                j = min(n - 1, i + reach.get(word[i : i + 3], 2))
-                while (token := vocab.get(word[i:j])) is None:
+                j = min(j, max(n - 1, i + 1))
+                while (token := find(word[i:j])) is None:
                     j -= 1
             out.append(token)
             i = j
@@ -188,14 +215,26 @@ class SpeculativeEncoder:
         words = self.WORD.findall(piece.lower())
         return words if piece.isprintable() else [w.translate(self.bpe.table) for w in words]
 
-    def encode_pieces(self, pieces: list[str]) -> list[tuple[int, str, str]]:
-        """Number of tokens, ids and decoded text of distinct pieces, all their words in one go."""
-        added, names = self.bpe.added, self.bpe.names
+    def word_texts(self, words: list[str]) -> list[tuple[str, str]]:
+        """Ids and decoded text of distinct words."""
+        names = self.bpe.names
+        return [(" ".join(map(str, ts)), " ".join([names[t] for t in ts])) for ts in self.encode_words(words)]
+
+    def encode_pieces(self, pieces: list[str]) -> list[tuple[str, str]]:
+        """Ids and decoded text of distinct pieces; words that several of them share are encoded once."""
+        added = self.bpe.added
         split = [[] if p in added else self.split(p) for p in pieces]
         words = list({w for ws in split for w in ws})
-        coded = dict(zip(words, self.encode_words(words)))
-        ids = [[added[p]] if p in added else [t for w in ws for t in coded[w]] for p, ws in zip(pieces, split)]
-        return [(len(ts), " ".join(map(str, ts)), " ".join([names[t] for t in ts])) for ts in ids]
+        coded = dict(zip(words, self.words.all(words)))
+        out = []
+        for piece, ws in zip(pieces, split):
+            if len(ws) == 1:
+                out.append(coded[ws[0]])
+            elif ws:
+                out.append(tuple(map(" ".join, zip(*(coded[w] for w in ws)))))
+            else:
+                out.append((str(added[piece]), piece) if piece in added else ("", ""))
+        return out
 
     def parts(self, text: str) -> list[str]:
         """Pieces of a text that encode independently: between spaces, and special strings by themselves."""
@@ -210,7 +249,8 @@ class SpeculativeEncoder:
         out = []
         for ps in parts:
             rows = [r for r in islice(coded, len(ps)) if r[0]]
-            out.append((sum([r[0] for r in rows]), " ".join([r[1] for r in rows]), " ".join([r[2] for r in rows])))
+            ids = " ".join([r[0] for r in rows])
+            out.append((ids.count(" ") + 1 if ids else 0, ids, " ".join([r[1] for r in rows])))
         return out
 
 

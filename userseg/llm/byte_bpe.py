@@ -32,7 +32,7 @@ SPLIT = (
 )
 
 # Words, and pairs of tokens, that a Python worker remembers at least.
-MAX_CACHED = 800_000
+MAX_CACHED = 600_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -117,10 +117,32 @@ def task_encoder(path: str, split: str = SPLIT) -> ByteEncoder:
     return ByteEncoder(path, split)
 
 
+@lru_cache(1)
+def token_bytes(path: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All tokens' bytes in one array, and the start and length of each token in it."""
+    ranks = read_ranks(path)
+    sizes = np.zeros(1 + max(ranks.values()), np.int64)
+    sizes[list(ranks.values())] = list(map(len, ranks))
+    return np.frombuffer(b"".join(sorted(ranks, key=ranks.get)), np.uint8), np.cumsum(sizes) - sizes, sizes
+
+
+def decode(ids: np.ndarray, path: str) -> np.ndarray:
+    """The bytes that token ids stand for."""
+    data, starts, sizes = token_bytes(path)
+    size = sizes[ids]
+    shift = starts[ids] - (np.cumsum(size) - size)
+    return data[np.arange(size.sum()) + np.repeat(shift, size)]
+
+
 def encode_documents(
-    docs: DataFrame, ranks_file: str, split: str = SPLIT, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    ranks_file: str,
+    split: str = SPLIT,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    decoded: bool = False,
 ) -> DataFrame:
-    """Token ids of every document: ``doc_id`` and ``ids``, an array.
+    """Token ids of every document: ``doc_id`` and ``ids``, an array; with ``decoded`` also the bytes they decode to.
 
     A null or empty text has no ids. Special strings are ordinary text. Repeated
     rows stay repeated; other columns of ``docs`` are not read.
@@ -132,29 +154,16 @@ def encode_documents(
         def step(part: pa.RecordBatch) -> dict:
             coded = [encoder.encode(t) for t in part.column("text").to_pylist()]
             ends = np.cumsum([0, *map(len, coded)], dtype=np.int32)
-            return {"doc_id": part.column("doc_id"), "ids": pa.ListArray.from_arrays(ends, np.concatenate(coded))}
+            out = {"doc_id": part.column("doc_id"), "ids": pa.ListArray.from_arrays(ends, np.concatenate(coded))}
+            if decoded:
+                out["decoded"] = pa.array([decode(ids, ranks_file).tobytes() for ids in coded], pa.binary())
+            return out
 
         return step
 
     rows = id_and_text(docs, id_col, text_col)
-    return map_slices(rows, make, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, ids array<int>")
-
-
-@lru_cache(1)
-def token_bytes(path: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All tokens' bytes in one array, and the start and length of each token in it."""
-    ranks = read_ranks(path)
-    sizes = np.zeros(1 + max(ranks.values()), np.int64)
-    sizes[list(ranks.values())] = list(map(len, ranks))
-    return np.frombuffer(b"".join(sorted(ranks, key=ranks.get)), np.uint8), np.cumsum(sizes) - sizes, sizes
-
-
-def decode(ids: np.ndarray, path: str) -> np.ndarray:
-    """The bytes that token ids stand for."""
-    data, starts, sizes = token_bytes(path)
-    size = sizes[ids]
-    shift = starts[ids] - (np.cumsum(size) - size)
-    return data[np.arange(size.sum()) + np.repeat(shift, size)]
+    schema = f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, ids array<int>"
+    return map_slices(rows, make, schema + ", decoded binary" * decoded)
 
 
 def decode_documents(coded: DataFrame, ranks_file: str) -> DataFrame:
@@ -171,7 +180,7 @@ def decode_documents(coded: DataFrame, ranks_file: str) -> DataFrame:
 
 def round_trip_digests(docs: DataFrame, ranks_file: str) -> DataFrame:
     """Per document: number of tokens, and SHA-256 of its ids and of the bytes they decode to."""
-    coded = decode_documents(encode_documents(docs, ranks_file), ranks_file)
+    coded = encode_documents(docs, ranks_file, decoded=True)
     ids = F.array_join(F.col("ids").cast("array<string>"), ",")
     return coded.select(
         "doc_id",
