@@ -297,6 +297,28 @@ def user_fits(spark, base):
     return runs
 
 
+def test_sweeps_equal_the_users_job(spark, base, user_fits):
+    """The sweeps over k and over feature sets give the labels of the whole job, which are checked against NumPy."""
+    runs = defaultdict(list)
+    for r in queries.sweep_features_users(spark, base).collect():
+        runs[r["mask"], r["k"]].append((r["id"], r["cluster"], r["f0"], r["f1"], r["f2"]))
+    for r in queries.sweep_k_users(spark, base).collect():
+        runs["k", r["k"]].append((r["id"], r["cluster"], r["f0"], r["f1"], r["f2"]))
+    assert len(runs) == len(user_fits) + 4
+    for (mask, k), points in runs.items():
+        assert sorted(points) == sorted(user_fits["100110" if mask == "k" else mask, k])
+
+
+def test_sizes_and_centroids_of_single_fits(spark, base, user_fits, asker_fit):
+    labels = Counter(p[1] for p in user_fits["100110", 3])
+    for r in queries.kmeans_fit_users_centroids(spark, base).collect():
+        own = np.array([p[2:] for p in user_fits["100110", 3] if p[1] == r["cluster"]])
+        assert r["n"] == labels[r["cluster"]]
+        assert [r["c0"], r["c1"], r["c2"]] == pytest.approx(own.mean(0).tolist(), abs=1e-6)
+    sizes = Counter(asker_fit[1].values())
+    close(rows(queries.cluster_askers_sizes(spark, base)), [(c, sizes[c], sizes[c] / sizes.total()) for c in range(3)])
+
+
 def test_silhouettes_equal_all_pairs(spark, base, user_fits):
     want = {}
     for run, points in user_fits.items():
