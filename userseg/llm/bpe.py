@@ -12,7 +12,6 @@ from __future__ import annotations
 import heapq
 import json
 import unicodedata
-from functools import lru_cache
 from itertools import islice
 
 import ahocorasick
@@ -22,11 +21,11 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from userseg.llm.memory import Memory
+from userseg.llm.memory import Memory, keep
 from userseg.llm.texts import id_and_text, map_slices
 
 # Distinct pieces of text whose encodings a Python worker remembers at least.
-MAX_CACHED_WORDS = 600_000
+MAX_CACHED_WORDS = 500_000
 
 
 # Letters up to which a word is merged without a heap.
@@ -254,10 +253,9 @@ class SpeculativeEncoder:
         return out
 
 
-@lru_cache(1)
 def task_encoder(path: str) -> SpeculativeEncoder:
     """The encoder of this Python worker, which keeps what it has seen from one task to the next."""
-    return SpeculativeEncoder(path)
+    return keep(__name__, path, lambda: SpeculativeEncoder(path))
 
 
 def encode_documents(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from userseg.llm.memory import Memory
+from userseg.llm.memory import Memory, keep
 from userseg.llm.texts import id_and_text, map_slices
 
 # Contractions, then letters, numbers and other signs with a space before them, then white space.
@@ -111,10 +111,9 @@ class ByteEncoder:
         return np.frombuffer(b"".join(self.words.all(self.split.findall(text))), np.int32)
 
 
-@lru_cache(1)
 def task_encoder(path: str, split: str = SPLIT) -> ByteEncoder:
     """The encoder of this Python worker, which keeps what it has seen from one task to the next."""
-    return ByteEncoder(path, split)
+    return keep(__name__, path + split, lambda: ByteEncoder(path, split))
 
 
 @lru_cache(1)

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from userseg.llm.memory import free_others
 from userseg.llm.texts import gram_hashes, id_and_text, map_slices, slices
 
 GRAMS = (1, 2, 3)
@@ -169,6 +170,7 @@ def predicted(text_col: str, model: LanguageModel) -> Column:
 
     @F.arrow_udf("string")
     def predict(texts: pa.Array) -> pa.Array:
+        free_others(__name__)
         parts = slices(pa.RecordBatch.from_arrays([texts], ["text"]))
         return pa.array([lang for part in parts for lang, _ in model.predict(part.column(0).to_pylist())], pa.string())
 

@@ -1,4 +1,8 @@
-"""A bounded memory of results that a Python worker keeps from slice to slice."""
+"""What a Python worker remembers: bounded results from slice to slice, and one operator's objects from task to task.
+
+Spark reuses its Python workers for later jobs. What one operator has gathered
+is freed when another one starts, or the worker would grow with every operator.
+"""
 
 from __future__ import annotations
 
@@ -32,3 +36,20 @@ class Memory:
             self.learn({k for k, r in zip(keys, found) if r is None})
             found = [self.recent.get(k) if r is None else r for k, r in zip(keys, found)]
         return found
+
+
+_kept: dict[tuple[str, str], object] = {}
+
+
+def keep(owner: str, name: str, make: Callable[[], object]):
+    """The object ``name`` of an operator, made once per worker."""
+    free_others(owner)
+    if (owner, name) not in _kept:
+        _kept[owner, name] = make()
+    return _kept[owner, name]
+
+
+def free_others(owner: str) -> None:
+    """Forget what other operators have kept in this worker."""
+    for key in [k for k in _kept if k[0] != owner]:
+        del _kept[key]

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from userseg import runtime
+from userseg.llm.memory import free_others
 
 # UTF-8 bytes of text that one step of a task handles at once; a longer text is a step of its own.
 SLICE_BYTES = 4_000_000
@@ -47,6 +48,7 @@ def map_slices(
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free_others(make.__module__)
         step = None
         for batch in batches:
             for part in slices(batch, limit):
