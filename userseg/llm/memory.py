@@ -6,6 +6,7 @@ is freed when another one starts, or the worker would grow with every operator.
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Iterable, Sequence
 
 
@@ -51,5 +52,8 @@ def keep(owner: str, name: str, make: Callable[[], object]):
 
 def free_others(owner: str) -> None:
     """Forget what other operators have kept in this worker."""
-    for key in [k for k in _kept if k[0] != owner]:
+    others = [k for k in _kept if k[0] != owner]
+    for key in others:
         del _kept[key]
+    if others:
+        gc.collect()  # a memory and the encoder it belongs to refer to each other
