@@ -25,7 +25,7 @@ from userseg.llm.memory import Memory, keep
 from userseg.llm.texts import id_and_text, map_slices
 
 # Distinct pieces of text whose encodings a Python worker remembers at least.
-MAX_CACHED_WORDS = 500_000
+MAX_CACHED_WORDS = 300_000
 
 
 # Letters up to which a word is merged without a heap.
