@@ -11,12 +11,13 @@ work is first split by content, so that equal strings always meet:
    Anchors that occur once are dropped.
 3. Only anchors with several different contexts are left, mostly at the edges of
    repeats. Their contexts, one copy of each, are brought together by anchor and
-   indexed by a suffix array with common-prefix lengths, in which equal windows
-   are neighbours.
+   indexed by an enhanced suffix array. One scan with a stack walks its tree of
+   common-prefix intervals; those that different bytes precede are the maximal
+   repeats, each with all its occurrences.
 4. An anchor with very many different contexts, as at the edges of a passage that
-   a large part of the texts share, is not gathered in one place. The windows of
-   its contexts are dealt out by their own hashes, and equal ones meet in a
-   sorted stream.
+   a large part of the texts share, does not fit into one task. Its contexts are
+   halved, and the halves grouped by the bytes that their windows share, until the
+   groups are small or all alike.
 
 Of equal windows, one is the first: each span is marked as first or later, so a
 caller can remove all occurrences or keep one.
@@ -25,22 +26,24 @@ caller can remove all occurrences or keep one.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from userseg.llm.texts import map_slices, store
 
 LENGTH = 200
-GRAM = 24
+GRAM = 48
 # Bytes of text whose positions are hashed at once, and bytes of contexts sorted at once.
 HASHED_BYTES = 1_000_000
 SORTED_BYTES = 2_000_000
-# Bytes of different contexts up to which an anchor is indexed by a suffix array.
+# Bytes of different contexts of an anchor that one task compares; those of a more frequent anchor are split first.
 ANCHOR_BYTES = 250_000
+# Neighbouring suffixes compared at once.
+COMPARED_SUFFIXES = 10_000
 BASE = 0x9E3779B97F4A7C15
 BYTE_VALUES = np.random.default_rng(7).integers(0, 2**64, 256, np.uint64)
 
@@ -103,34 +106,48 @@ def anchors(data: np.ndarray, bounds: np.ndarray, length: int) -> dict[str, np.n
 
 
 class SuffixArray:
-    """Sorted suffixes of a sequence of small numbers, with the common prefix of neighbours.
+    """Some suffixes of ``data`` in sorted order, with the length of the common prefix of neighbours.
 
-    Suffixes are ranked by their first 1, 2, 4, ... places in turn. The ranks
-    of all levels are kept: they give the common prefix of any two suffixes,
-    which must be shorter than ``depth``.
+    Suffix ``i`` runs from ``starts[i]`` to ``ends[i]``.
     """
 
-    def __init__(self, data: np.ndarray, starts: np.ndarray, depth: int):
-        ranks, levels, width, base = data + 1, [], 1, int(data.max()) + len(data) + 2
-        while True:
-            levels.append((width, np.append(ranks, np.zeros(2 * depth, np.int64))))
-            if 2 * width >= depth:
-                break
-            ranks = np.unique(ranks * base + levels[-1][1][width : width + len(ranks)], return_inverse=True)[1] + 1
-            width *= 2
-        top = levels[-1][1]
-        self.order = starts[np.argsort(top[starts] * base + top[starts + width], kind="stable")]
-        self.common = np.zeros(len(starts), np.int64)  # with the suffix before
-        a, b = self.order[:-1].copy(), self.order[1:].copy()
-        for width, level in reversed(levels):
-            same = (level[a] == level[b]) * width
-            self.common[1:] += same
-            a += same
-            b += same
-
-    def groups(self, least: int) -> np.ndarray:
-        """Number of each suffix's group in sorted order; a group shares its first ``least`` places."""
-        return np.cumsum(self.common < least) - 1
+    def __init__(self, data: bytes, starts: np.ndarray, ends: np.ndarray):
+        suffixes = [data[a:b] for a, b in zip(starts.tolist(), ends.tolist())]
+        order = np.array(sorted(range(len(suffixes)), key=suffixes.__getitem__), np.int64)
+        self.order, sizes = starts[order], (ends - starts)[order]
+        self.common = np.zeros(len(order), np.int64)  # with the suffix before
+        width = int(sizes.max(initial=0)) + 1
+        rows = np.lib.stride_tricks.sliding_window_view(np.frombuffer(data + bytes(width), np.uint8), width)
+        for i in range(1, len(order), COMPARED_SUFFIXES):
+            part = self.order[i - 1 : i + COMPARED_SUFFIXES]
+            differ = rows[part[1:]] != rows[part[:-1]]
+            differ[:, -1] = True
+            self.common[i : i + COMPARED_SUFFIXES] = differ.argmax(1)
+        self.common[1:] = np.minimum(self.common[1:], np.minimum(sizes[1:], sizes[:-1]))
+
+
+def maximal_repeats(common: list[int], before: list[int], least: int) -> list[tuple[int, int, int]]:
+    """Maximal repeats of at least ``least`` bytes, as (size, begin, end) in sorted order with all their occurrences.
+
+    One scan with a stack walks the tree of common-prefix intervals bottom-up.
+    An interval is the longest common string of its suffixes, so it cannot grow
+    to the right; it cannot grow to the left either if different bytes stand
+    ``before`` its suffixes. -1 differs from every byte, itself included.
+    """
+    found, stack = [], []
+    for i, shared in enumerate([*common[1:], 0], 1):
+        begin, left = i - 1, before[i - 1]
+        while stack and stack[-1][0] > shared:
+            size, begin, other = stack.pop()
+            left = left if left == other else -1
+            if left < 0:
+                found.append((size, begin, i))
+        if shared >= least:
+            if stack and stack[-1][0] == shared:
+                stack[-1][2] = left if left == stack[-1][2] else -1
+            else:
+                stack.append([shared, begin, left])
+    return found
 
 
 def stretches(starts: np.ndarray, length: int, size: int) -> np.ndarray:
@@ -141,6 +158,23 @@ def stretches(starts: np.ndarray, length: int, size: int) -> np.ndarray:
     return np.flatnonzero(np.diff(np.concatenate([[False], np.cumsum(steps) > 0, [False]]).astype(np.int8))).reshape(-1, 2)
 
 
+def extendable(hashes: np.ndarray, before: np.ndarray) -> np.ndarray:
+    """Which strings, given by hash, occur once or always after the same byte: none of them starts a maximal repeat."""
+    order = np.argsort(hashes)
+    new = np.flatnonzero(np.append(True, np.diff(hashes[order]) != 0))
+    left = before[order]
+    low = np.minimum.reduceat(left, new)
+    sizes = np.diff(np.append(new, len(order)))
+    out = np.empty(len(order), bool)
+    out[order] = np.repeat((sizes == 1) | ((low >= 0) & (low == np.maximum.reduceat(left, new))), sizes)
+    return out
+
+
+def covered(starts: np.ndarray, counts: np.ndarray, size: int) -> np.ndarray:
+    """Which of ``size`` places lie in a run of ``counts`` places from one of ``starts``."""
+    return np.cumsum(np.bincount(starts, minlength=size + 1) - np.bincount(starts + counts, minlength=size + 1))[:size] > 0
+
+
 def context_repeats(contexts: list[bytes], known: list[bool], length: int) -> list[tuple[int, int, int, bool]]:
     """Stretches covered by strings of ``length`` bytes that are found in another place too.
 
@@ -149,53 +183,95 @@ def context_repeats(contexts: list[bytes], known: list[bool], length: int) -> li
     """
     sizes = np.fromiter(map(len, contexts), np.int64, len(contexts)) + 1
     ends = np.cumsum(sizes)
-    data = np.frombuffer(b"\0".join(contexts) + b"\0", np.uint8).astype(np.int64)
-    data[ends - 1] = 256 + np.arange(len(contexts))  # a mark of its own ends each context
+    data = b"\0".join(contexts) + b"\0"
+    values = np.frombuffer(data, np.uint8)
     places = np.arange(len(data))
-    array = SuffixArray(data, places[places + length < np.repeat(ends, sizes)], int(sizes.max()))
-    group = array.groups(length)
-    earliest = np.full(group[-1] + 1, len(data))
-    np.minimum.at(earliest, group, array.order)
-    first = earliest[group] == array.order
-    repeated = (np.bincount(group)[group] > 1) | np.repeat(known, sizes)[array.order]
+    stops = np.repeat(ends - 1, sizes)
+    before = np.append(-1, values[:-1].astype(np.int64))
+    before[ends[:-1]] = -1
+    starts = places[places + length <= stops]
+    starts = starts[~extendable(RangeHashes(values).of(starts, starts + length), before[starts])]
+    array = SuffixArray(data, starts, stops[starts])
+    groups = np.array(maximal_repeats(array.common.tolist(), before[array.order].tolist(), length) if len(starts) else [], np.int64).reshape(-1, 3)
+    counts = groups[:, 2] - groups[:, 1]
+    offsets = np.cumsum(counts) - counts
+    found = array.order[np.arange(counts.sum()) + np.repeat(groups[:, 1] - offsets, counts)]
+    windows = np.repeat(groups[:, 0] - length + 1, counts)
+    again = found != np.repeat(np.minimum.reduceat(found, offsets), counts) if len(found) else np.zeros(0, bool)
+    later = covered(found[again], windows[again], len(data))
+    repeated = covered(found, windows, len(data)) | (np.repeat(known, sizes) & (places + length <= stops))
     out = []
-    for flag in (True, False):
-        found = stretches(array.order[repeated & (first == flag)], length, len(data))
-        own = np.searchsorted(ends, found[:, 0], "right")
-        found -= (ends - sizes)[own][:, None]
-        out += [(i, a, b, flag) for i, (a, b) in zip(own.tolist(), found.tolist())]
+    for flag, chosen in ((True, repeated & ~later), (False, later)):
+        spans = stretches(np.flatnonzero(chosen), length, len(data))
+        own = np.searchsorted(ends, spans[:, 0], "right")
+        spans -= (ends - sizes)[own][:, None]
+        out += [(i, a, b, flag) for i, (a, b) in zip(own.tolist(), spans.tolist())]
     return out
 
 
-class WindowStream:
-    """Finds equal windows in batches that are sorted by window, then by order of occurrence."""
+CONTEXTS = pa.schema(
+    {"gram": pa.int64(), "place": pa.int64(), "row": pa.int64(), "first": pa.int64(), "last": pa.int64(), "known": pa.bool_(), "slot": pa.int64(), "bytes": pa.binary()}
+)
+SPANS = "row long, start long, end long, first boolean"
 
-    def __init__(self, length: int):
-        self.length = length
-        self.rest: pa.Table | None = None  # the last window, whose successor is not known yet
 
-    def spans(self, batch: pa.Table | None) -> pa.RecordBatch:
-        """Spans of the windows up to the last one of ``batch``; None ends the stream.
+def span_batch(row, start, end, first) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([*(pa.array(c, pa.int64()) for c in (row, start, end)), pa.array(first, pa.bool_())], names=["row", "start", "end", "first"])
 
-        ``earlier`` of the window held back tells whether an equal one came before it.
-        """
-        rows = pa.concat_tables([t for t in (self.rest, batch) if t is not None])
-        gram, window, row, start = (rows.column(c).to_numpy() for c in ("gram", "window", "row", "first"))
-        same = (gram[1:] == gram[:-1]) & (window[1:] == window[:-1])
-        earlier = np.append(False, same)
-        earlier[0] = self.rest is not None and rows.column("earlier")[0].as_py()
-        repeated = earlier | np.append(same, False) | rows.column("known").to_numpy()
-        if batch is not None:
-            self.rest = rows.slice(len(rows) - 1).drop_columns("earlier").append_column("earlier", pa.array(earlier[-1:]))
-            repeated[-1] = False
-        return span_batch(row[repeated], start[repeated], start[repeated] + self.length, ~earlier[repeated])
 
+def spans_of(contexts: DataFrame, length: int, first: bool) -> DataFrame:
+    """Whole contexts as spans."""
+    return contexts.select("row", F.col("first").alias("start"), (F.col("last") + length).alias("end"), F.lit(first).alias("first"))
 
-SPANS = "row long, start long, end long, first boolean"
 
+def compare_contexts(found: DataFrame, length: int, *carried: str) -> tuple[DataFrame, DataFrame]:
+    """Spans of the contexts that repeat as a whole, and the contexts that have to be compared with others in part.
 
-def span_batch(row, start, end, first) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([*(pa.array(c, pa.int64()) for c in (row, start, end)), pa.array(first, pa.bool_())], names=["row", "start", "end", "first"])
+    Of the latter there is one of each kind, with its ``carried`` columns.
+    ``crowded`` tells whether those of its anchor are too many for one task.
+
+    Counts are combined before each shuffle and stored before each join: a join of
+    stored tables can split a frequent anchor, so none has to fit into one task.
+    """
+    occurrence = F.struct("place", "row", "first", "last", "known", *carried)
+    distinct = store(found.groupBy("gram", "context").agg(F.count("*").alias("copies"), F.min(occurrence).alias("at")), "contexts")
+    size = F.sum(F.col("at.last") - F.col("at.first") + length)
+    mixed = distinct.groupBy("gram").agg(F.count("*").alias("n"), size.alias("size")).where("n > 1").select("gram", (F.col("size") > ANCHOR_BYTES).alias("crowded"))
+    told = distinct.join(store(mixed, "mixed-anchors"), "gram", "left")
+    told = told.select("gram", "crowded", *(f"at.{c}" for c in ("place", "row", "first", "last", *carried)), F.expr("copies > 1 or at.known").alias("known"))
+    copied = distinct.where("copies > 1").select("gram", "context", "at.row", "at.first").toDF("gram", "context", "first_row", "first_start")
+    later = found.join(copied, ["gram", "context"]).where("row <> first_row or first <> first_start")
+    return spans_of(told.where("crowded is null and known"), length, True).union(spans_of(later, length, False)), told.where("crowded is not null")
+
+
+def split_crowds(contexts: DataFrame, length: int) -> tuple[list[DataFrame], list[DataFrame]]:
+    """Spans found, and contexts left to compare, when the contexts of crowded anchors are halved until few share a key.
+
+    ``slot`` is the place of a context's first window relative to the anchor. The
+    slots are halved in the same way for all, and the windows in one half share
+    all bytes but a few at either end. These shared bytes are the new key, so equal
+    windows stay together while contexts without a partner drop out. A half of one
+    slot holds one whole window, so no crowd is left then.
+    """
+    half = 1 << (length - GRAM).bit_length() >> 1
+    spans, rest = [], []
+    crowd = store(contexts, "crowded-contexts")
+    while not crowd.isEmpty():
+        border = F.expr(f"slot - slot % {2 * half} + {half}")
+        cut = crowd.withColumn("n", F.greatest(F.lit(0), F.least(F.expr("last - first + 1"), border - F.col("slot"))))
+        same = ["gram", "place", "row", "known"]
+        lower = cut.where("n > 0").selectExpr(*same, "first", "first + n - 1 as last", "slot", f"substring(bytes, 1, cast(n as int) - 1 + {length}) as bytes")
+        upper = cut.where("first + n <= last").selectExpr(*same, "first + n as first", "last", "slot + n as slot", "substring(bytes, cast(n as int) + 1) as bytes")
+        node = f"slot - slot % {half}"
+        shared = f"substring(bytes, cast({half} - slot % {half} as int), {length - half + 1})"
+        halves = lower.union(upper).withColumn("gram", F.expr(f"xxhash64(gram, {node}, {shared})")).withColumn("context", F.xxhash64("bytes"))
+        settled, left = compare_contexts(store(halves, "halved-contexts"), length, "slot", "bytes")
+        spans.append(store(settled, "crowd-spans"))
+        left = store(left, "halves-left")
+        rest.append(left.where("not crowded"))
+        crowd = left.where("crowded")
+        half //= 2
+    return spans, rest
 
 
 def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
@@ -216,59 +292,33 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
 
         return step
 
-    marked = store(map_slices(texts, find, "place long, row long, gram long, context long, range long", HASHED_BYTES), "windows")
-    # Counts are combined before each shuffle and stored before each join: a join of stored tables can split a frequent
-    # anchor, so none has to fit into one task.
+    long = texts.where(F.octet_length("text") >= length).select("place", "row", "text")
+    marked = store(map_slices(long, find, "place long, row long, gram long, context long, range long", HASHED_BYTES), "windows")
     shared = store(marked.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram"), "shared-anchors")
     first = F.expr(f"range div {length}")
     kept = marked.join(shared, "gram").select("place", "row", "gram", "context", first.alias("first"), (first + F.col("range") % length).alias("last"))
-    kept = store(kept, "anchors")
-    occurrence = F.struct("place", "row", "first", "last")
-    distinct = store(kept.groupBy("gram", "context").agg(F.count("*").alias("copies"), F.min(occurrence).alias("at")), "contexts")
-    size = F.sum(F.col("at.last") - F.col("at.first") + length)
-    mixed = distinct.groupBy("gram").agg(F.count("*").alias("n"), size.alias("size")).where("n > 1").select("gram", (F.col("size") > ANCHOR_BYTES).alias("large"))
-    mixed = store(mixed, "mixed-anchors")
-    told = distinct.join(mixed, "gram", "left").select("gram", "copies", "at.*", "large")
-    end = (F.col("last") + length).alias("end")
-    alone = told.where("large is null and copies > 1").select("row", F.col("first").alias("start"), end, F.lit(True).alias("first"))
-    copied = distinct.where("copies > 1").select("gram", "context", "at")
-    later = kept.join(copied, ["gram", "context"]).where("row <> at.row or first <> at.first").select("row", F.col("first").alias("start"), end, F.lit(False).alias("first"))
-    open_anchors = told.where("large is not null").groupBy("row").agg(F.collect_list(F.struct("gram", "first", "last", "copies", "large")).alias("anchors"))
+    whole, parts = compare_contexts(store(kept, "anchors").withColumn("known", F.lit(False)), length)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for place, row, text, found in zip(*(batch.column(c).to_pylist() for c in ("place", "row", "text", "anchors"))):
                 data = text.encode()
-                small, large = ([a for a in found if a["large"] == kind] for kind in (False, True))
-                if small:
-                    yield contexts_batch(place, row, small, [a["first"] for a in small], [0] * len(small), [data[a["first"] : a["last"] + length] for a in small])
-                if large:
-                    hashes = RangeHashes(np.frombuffer(data, np.uint8))
-                    for i in range(0, len(large), 1_000):
-                        part = large[i : i + 1_000]
-                        starts = np.concatenate([np.arange(a["first"], a["last"] + 1) for a in part])
-                        own = [a for a in part for _ in range(a["first"], a["last"] + 1)]
-                        yield contexts_batch(place, row, own, starts, hashes.of(starts, starts + length).view(np.int64), [None] * len(own))
-
-    def contexts_batch(place: int, row: int, found: list[dict], first, window, data: list) -> pa.RecordBatch:
-        return pa.RecordBatch.from_pydict(
-            {
-                "gram": pa.array([a["gram"] for a in found], pa.int64()),
-                "window": pa.array(window, pa.int64()),
-                "place": pa.array([place] * len(found), pa.int64()),
-                "row": pa.array([row] * len(found), pa.int64()),
-                "first": pa.array(first, pa.int64()),
-                "known": pa.array([a["copies"] > 1 for a in found], pa.bool_()),
-                "bytes": pa.array(data, pa.binary()),
-            }
-        )
-
-    contexts = texts.join(open_anchors, "row").mapInArrow(cut, "gram long, window long, place long, row long, first long, known boolean, bytes binary")
+                hashes = RangeHashes(np.frombuffer(data, np.uint8)) if found[0]["crowded"] else None
+                for a in found:
+                    a |= {"place": place, "row": row, "bytes": data[a["first"] : a["last"] + length], "slot": 0}
+                    if hashes:
+                        at = np.arange(a["last"], a["first"] + length - GRAM + 1)  # the anchor lies in all windows
+                        lead = np.flatnonzero(hashes.of(at, at + GRAM).view(np.int64) == a["gram"])[0]
+                        a["slot"] = a["first"] - int(at[lead]) + length - GRAM
+                yield pa.RecordBatch.from_pylist(found, CONTEXTS)
+
+    def with_bytes(chosen: DataFrame) -> DataFrame:
+        found = chosen.groupBy("row").agg(F.collect_list(F.struct("gram", "first", "last", "known", "crowded")).alias("anchors"))
+        return texts.join(found, "row").mapInArrow(cut, "gram long, place long, row long, first long, last long, known boolean, slot long, bytes binary")
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple] = []
         size = 0
-        stream = WindowStream(length)
 
         def spans() -> pa.RecordBatch:
             found = context_repeats([h[4] for h in held], [h[3] for h in held], length) if held else []
@@ -276,23 +326,19 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
             return span_batch(*(zip(*rows) if rows else ((),) * 4))
 
         for batch in batches:
-            single = pc.is_null(batch.column("bytes"))
-            windows = pa.Table.from_batches([batch.filter(single)]).drop_columns("bytes")
-            if len(windows):
-                yield stream.spans(windows.append_column("earlier", pa.array(np.zeros(len(windows), bool))))
-            whole = batch.filter(pc.invert(single))
-            for item in zip(*(whole.column(c).to_pylist() for c in ("gram", "row", "first", "known", "bytes"))):
+            for item in zip(*(batch.column(c).to_pylist() for c in ("gram", "row", "first", "known", "bytes"))):
                 if size > SORTED_BYTES and item[0] != held[-1][0]:  # an anchor's contexts stay together
                     yield spans()
                     held, size = [], 0
                 held.append(item)
                 size += len(item[4])
         yield spans()
-        if stream.rest is not None:
-            yield stream.spans(None)
 
-    edges = contexts.repartition("gram", "window").sortWithinPartitions("gram", "window", "place", "row", "first").mapInArrow(index, SPANS)
-    return alone.union(later).union(edges)
+    spans, rest = split_crowds(with_bytes(parts.where("crowded")), length)
+    columns = ["gram", "place", "row", "first", "known", "bytes"]
+    contexts = reduce(DataFrame.union, [c.select(columns) for c in (with_bytes(parts.where("not crowded")), *rest)])
+    edges = contexts.repartition("gram").sortWithinPartitions("gram", "place", "row", "first").mapInArrow(index, SPANS)
+    return reduce(DataFrame.union, [whole, *spans, edges])
 
 
 def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -356,8 +402,9 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id"
     place = F.lit(0) if first_by is None else F.coalesce(F.col(first_by), F.lit(2**63 - 1))
     keyed = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"), place.cast("long").alias("place"))
     texts = keyed.withColumn("row", F.xxhash64("doc_id", "text"))
-    spans = repeated_spans(texts.where(F.octet_length("text") >= length).select("place", "row", "text"), length)
+    spans = repeated_spans(texts, length)
     spans = spans.groupBy("row").agg(F.collect_set(F.struct("start", "end", "first")).alias("spans"))
+    # Both joins of the texts read all their columns, so that Spark shuffles the texts once for the two.
     key = texts.schema["doc_id"].dataType.simpleString()
 
     def make():
@@ -377,4 +424,4 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id"
 
         return step
 
-    return map_slices(texts.drop("place").join(spans, "row", "left"), make, f"doc_id {key}, n_bytes long, n_removed long, n_spans long, kept binary")
+    return map_slices(texts.join(spans, "row", "left"), make, f"doc_id {key}, n_bytes long, n_removed long, n_spans long, kept binary")
