@@ -26,7 +26,8 @@ from userseg.llm.texts import id_and_text, map_slices
 
 # Distinct pieces of text whose encodings a Python worker remembers at least.
 MAX_CACHED_WORDS = 300_000
-
+# Bytes of text encoded at once; the pieces and tokens of such a slice are Python objects of many times its size.
+ENCODED_BYTES = 1_000_000
 
 # Letters up to which a word is merged without a heap.
 SHORT = 40
@@ -283,7 +284,7 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id
         return step
 
     rows = id_and_text(docs, id_col, text_col)
-    return map_slices(rows, make, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, n_tokens long, ids string, decoded string")
+    return map_slices(rows, make, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, n_tokens long, ids string, decoded string", ENCODED_BYTES)
 
 
 def encoding_digests(docs: DataFrame, tokenizer_file: str) -> DataFrame:
