@@ -3,6 +3,8 @@
 import random
 from collections import Counter
 
+import numpy as np
+
 from userseg.llm import repeats
 from userseg.llm.texts import documents
 
@@ -90,3 +92,24 @@ def test_one_occurrence_stays(spark):
     again = {s: keys for s, keys in places.items() if len(keys) > 1}
     assert again and all(s in kept[keys[0]] for s, keys in again.items())
     assert sum(map(len, kept.values())) < 0.5 * sum(map(len, texts))
+
+
+def test_maximal_repeats_hold_all_occurrences():
+    rng = random.Random(8)
+    for _ in range(200):
+        data = bytes(rng.choice(b"abc") for _ in range(rng.randrange(2, 40)))
+        starts = np.arange(len(data))
+        array = repeats.SuffixArray(data, starts, np.full(len(data), len(data)))
+        before = [data[i - 1] if i else -1 for i in array.order.tolist()]
+        found = {data[array.order[a] :][:size]: sorted(array.order[a:b].tolist()) for size, a, b in repeats.maximal_repeats(array.common.tolist(), before, 2)}
+        places = {}
+        for i in range(len(data)):
+            for j in range(i + 2, len(data) + 1):
+                places.setdefault(data[i:j], []).append(i)
+        expected = {}
+        for string, at in places.items():
+            left = {data[i - 1 : i] if i else None for i in at}
+            right = {data[i + len(string) : i + len(string) + 1] for i in at}
+            if len(at) > 1 and len(left) > 1 and len(right) > 1:
+                expected[string] = at
+        assert found == expected
