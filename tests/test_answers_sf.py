@@ -241,6 +241,22 @@ def test_experts_who_are_best_on_no_single_tag(spark):
     assert rows(answers.open_question_experts(parsed)) == [("open", 1, "even2", 12), ("open", 2, "even3", 9), ("open", 3, "topa", 9)]
 
 
+def test_people_who_cannot_reach_the_best_are_not_summed(spark, monkeypatch):
+    """Made-up skills: four people lead on both tags, and fifty others have more than half of that on one tag."""
+    skill = [(tag, f"top{i}", 10) for tag in "ab" for i in range(4)] + [("ab"[i % 2], f"other{i}", 6) for i in range(50)]
+    summed, best_sums = [], answers._best_sums
+
+    def watched(per_tag, people, skill):
+        summed.append(people.distinct().count())
+        return best_sums(per_tag, people, skill)
+
+    monkeypatch.setattr(answers, "_best_sums", watched)
+    sets = spark.createDataFrame([(0, ["a", "b"], 4)], "set long, tags array<string>, wanted int")
+    got = rows(answers.best_for_tags(sets, spark.createDataFrame(skill, "tag string, id string, n long")))
+    assert got == [(0, [(i + 1, f"top{i}", 20) for i in range(4)])]
+    assert summed == [4, 4]
+
+
 def moment(text):
     if not re.fullmatch(r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\.\d{3}", text or ""):
         return None

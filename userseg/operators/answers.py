@@ -73,34 +73,49 @@ def tag_skill(tags: DataFrame, answered: DataFrame) -> DataFrame:
 
 
 def best_for_tags(sets: DataFrame, skill: DataFrame) -> DataFrame:
-    """For every set of ``tags``, the ``wanted`` people with the highest summed skill, as ``people`` in order.
+    """For every ``set`` of ``tags``, the ``wanted`` people with the highest summed skill, as ``people`` in order.
 
     Summing everybody's skill for every set would pair all sets of a popular
-    tag with all people on it. But whoever is among the best of a set must be
-    good on one tag of it: ``wanted`` people reach the set's highest
-    ``wanted``-th score on a single tag, so a better sum over t tags needs at
-    least a t-th of that on one of them. Only those people are summed. They are
-    found by equality on the tag and the power of two of the score.
+    tag with all people on it. So the leaders of the single tags are summed
+    first; the ``wanted``-th best of these sums is the goal that everybody else
+    has to reach. The goal is shared out among the set's tags in proportion to
+    the tag's own ``wanted``-th best: who stays below every share stays below
+    the goal. Only the few others are summed. They are found once for each tag
+    and share, by equality on the tag and the power of two of the skill.
     """
     most = sets.agg(F.max("wanted")).collect()[0][0] or 0
     order = Window.partitionBy("tag").orderBy(F.desc("n"), "id")
     top = skill.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most)
-    top = top.groupBy("tag").agg(F.sort_array(F.collect_list("n"), asc=False).alias("best"))
-    per_tag = sets.select("tags", "wanted", F.explode("tags").alias("tag"))
-    reach = F.max(F.coalesce(F.get("best", F.col("wanted") - 1), F.lit(1))) / F.first(F.size("tags"))
-    levels = per_tag.join(top, "tag").groupBy("tags", "wanted").agg(
-        F.greatest(F.ceil(reach), F.lit(1)).alias("least"), F.max(F.get("best", F.lit(0))).alias("highest")
-    )
-    power = F.floor(F.log2(F.col("n").cast("double")))
-    powers = F.sequence(F.floor(F.log2(F.col("least").cast("double"))), F.floor(F.log2(F.col("highest").cast("double"))))
-    wanted = levels.select("tags", "wanted", "least", F.explode("tags").alias("tag"), powers.alias("powers"))
-    wanted = wanted.select("tags", "wanted", "least", "tag", F.explode("powers").alias("power"))
-    able = wanted.join(skill.withColumn("power", power), ["tag", "power"]).where("n >= least")
-    able = able.select("tags", "wanted", "id").distinct()
-    scores = able.withColumn("tag", F.explode("tags")).join(skill, ["tag", "id"]).groupBy("tags", "wanted", "id").agg(F.sum("n").alias("score"))
-    ranked = scores.withColumn("rank", F.row_number().over(Window.partitionBy("tags").orderBy(F.desc("score"), "id")))
-    ranked = ranked.where("rank <= wanted")
-    return ranked.groupBy("tags").agg(F.sort_array(F.collect_list(F.struct("rank", "id", "score"))).alias("people"))
+    with runtime.scratch_table(top, "tag-leaders") as top:
+        per_tag = sets.select("set", "wanted", F.explode("tags").alias("tag"))
+        leaders = per_tag.join(top, "tag").where("rank <= wanted").select("set", "id")
+        goals = _best_sums(per_tag, leaders, skill).where("rank = wanted").select("set", F.col("score").alias("goal"))
+
+        share = top.select("tag", F.col("rank").alias("wanted"), F.col("n").alias("share"))
+        shares = per_tag.join(share, ["tag", "wanted"], "left").na.fill(1, ["share"])
+        shares = shares.withColumn("total", F.sum("share").over(Window.partitionBy("set"))).join(goals, "set", "left")
+        # Without a goal the leaders are fewer than wanted, and so is everybody on these tags.
+        least = F.coalesce(F.expr("(goal * share + total - 1) div total"), F.lit(1))
+        with runtime.scratch_table(shares.select("set", "tag", least.alias("least")), "tag-shares") as shares:
+            highest = top.where("rank = 1").select("tag", F.col("n").alias("highest"))
+            levels = shares.select("tag", "least").distinct().join(highest, "tag").where("least <= highest")
+            levels = levels.select("tag", "least", F.explode(F.sequence(_power("least"), _power("highest"))).alias("power"))
+            able = levels.join(skill.withColumn("power", _power("n")), ["tag", "power"]).where("n >= least")
+            able = shares.join(able.select("tag", "least", "id"), ["tag", "least"]).select("set", "id")
+            ranked = _best_sums(per_tag, able, skill).where("rank <= wanted")
+            people = F.sort_array(F.collect_list(F.struct("rank", "id", "score"))).alias("people")
+            return runtime.materialize(ranked.groupBy("set").agg(people), "tag-experts")
+
+
+def _power(n: str) -> Column:
+    return F.floor(F.log2(F.col(n).cast("double")))
+
+
+def _best_sums(per_tag: DataFrame, people: DataFrame, skill: DataFrame) -> DataFrame:
+    """The summed ``score`` and ``rank`` of each of the ``people`` chosen for a set."""
+    scores = people.distinct().join(per_tag, "set").join(skill, ["tag", "id"])
+    scores = scores.groupBy("set", "wanted", "id").agg(F.sum("n").alias("score"))
+    return scores.withColumn("rank", F.row_number().over(Window.partitionBy("set").orderBy(F.desc("score"), "id")))
 
 
 def open_question_experts(posts: DataFrame, places: int = 3) -> DataFrame:
@@ -120,9 +135,12 @@ def open_question_experts(posts: DataFrame, places: int = 3) -> DataFrame:
     opened = tags.join(answered, "question", "left_anti").groupBy("question").agg(F.sort_array(F.collect_set("tag")).alias("tags"))
     nobody = F.array().cast("array<string>")
     opened = opened.join(owners, "question", "left").withColumn("owners", F.coalesce("owners", nobody))
+    opened = runtime.materialize(opened, "open-questions")
     sets = opened.groupBy("tags").agg((F.max(F.size("owners")) + places).alias("wanted"))
+    # Numbers name the sets in later joins; they are stored, as another run could number anew.
+    sets = runtime.materialize(sets.withColumn("set", F.monotonically_increasing_id()), "tag-sets")
     with runtime.scratch_table(tag_skill(tags, drop_unkeyed(answered, "id")), "tag-skill") as skill:
-        people = runtime.materialize(best_for_tags(sets, skill), "tag-experts")
+        people = best_for_tags(sets, skill).join(sets, "set").select("tags", "people")
     others = F.slice(F.filter("people", lambda p: ~F.array_contains("owners", p["id"])), 1, places)
     chosen = opened.join(people, "tags").select("question", F.posexplode(others).alias("place", "person"))
     return chosen.select(
