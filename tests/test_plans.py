@@ -33,6 +33,11 @@ def test_each_line_is_parsed_once(spark, base):
     assert plan.count("from_xml(") == 1
 
 
+def test_filters_on_attributes_do_not_test_the_line_again(spark, base):
+    plan = _plan(queries.extract_tags(spark, base))
+    assert plan.count("RLIKE(value") == _plan(queries.ingest_posts(spark, base)).count("RLIKE(value")
+
+
 def test_profiles_aggregate_map_side(spark, base):
     plan = _plan(queries.tag_profiles(spark, base))
     assert "partial_sum" in plan

@@ -111,7 +111,8 @@ def _is_corrupt(value: Column, parsed: Column) -> Column:
     one = F.coalesce(F.size(parsed["row"]) == 1, F.lit(False))
     readable = parsed[_PARSER_CORRUPT].isNull() & one & (F.trim(F.coalesce(parsed[_TEXT], F.lit(""))) == "")
     wrapped = F.concat(F.lit("<line>"), _strip(value), F.lit("</line>"))
-    alone = F.when(~value.rlike("<[^<]*<"), F.lit(True)).otherwise(
+    after_first = value.substr(F.instr(value, "<") + 1, F.octet_length(value))
+    alone = F.when(~after_first.contains("<"), F.lit(True)).otherwise(
         F.xpath_int(wrapped, F.lit("count(/line/node())")) == 1
     )
     return ~F.when(readable, alone).otherwise(F.lit(False))
@@ -160,6 +161,10 @@ def parse_records(lines: DataFrame, fields: Sequence[str], keep_line: bool = Fal
     null and an empty one the empty string. A line that is not a well-formed
     element gives nulls and the line itself in ``corrupt_record``. With
     ``keep_line`` the original ``value`` column is kept too.
+
+    The columns come from a generator, like the parse itself: a filter on
+    them (a key is present, a post is a question) would otherwise take copies
+    of the tests on the whole line, and run them again for each attribute.
     """
     value = F.col("value")
     rec = record_lines(lines).select(_parsed_once(value, fields))
@@ -169,7 +174,7 @@ def parse_records(lines: DataFrame, fields: Sequence[str], keep_line: bool = Fal
     cols.append(F.when(F.col("_bad"), value).alias(CORRUPT))
     if keep_line:
         cols.insert(0, value)
-    return rec.select(*cols)
+    return rec.select(F.inline(F.array(F.struct(*cols))))
 
 
 def ingest_users(lines: DataFrame, fields: Sequence[str] = config.USER_FIELDS) -> DataFrame:
