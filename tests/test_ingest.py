@@ -136,3 +136,21 @@ def test_values_are_trimmed_alike_whatever_else_the_line_spells(spark):
     other = '<row AccountId="&#xA;5&#x9;" views="3" />'
     got = dump.parse_records(lines_df(spark, [plain, other]), ("AccountId", "Views")).collect()
     assert [(r["AccountId"], r["Views"]) for r in got] == [("5", None), ("5", None)]
+
+
+def test_large_dumps_in_few_pieces_are_dealt_out(spark, scratch):
+    lines = lines_df(spark, [f'<row Id="{i}" />' for i in range(500)])
+    lines.coalesce(1).write.parquet(f"{scratch}/one")
+    lines.repartition(50).write.parquet(f"{scratch}/many")
+    wanted = dump.TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    dealt = dump.read_lines(spark, f"{scratch}/one", spread_below=1)
+    assert dealt.rdd.getNumPartitions() == wanted
+    assert sorted(dealt.collect()) == sorted(lines.collect())
+    small = {"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.files.openCostInBytes": "500"}
+    for name, value in small.items():
+        spark.conf.set(name, value)
+    try:
+        assert dump.tasks_to_deal(spark, f"{scratch}/many", spread_below=1) == 0
+    finally:
+        for name in small:
+            spark.conf.unset(name)

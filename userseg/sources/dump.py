@@ -31,6 +31,9 @@ _PARSER_CORRUPT = "_corrupt_record"
 _WRAPPER = "userseg-dump-line"
 _TEXT = "_outside_text"
 
+# Tasks per core that keep all cores busy to the end of a scan.
+TASKS_PER_CORE = 3
+
 LINE_KINDS = ("blank", "declaration", "root", "record", "malformed", "other")
 
 
@@ -49,7 +52,8 @@ def read_lines(spark: SparkSession, path: str, fmt: str = "parquet", spread_belo
     Parsing dominates the cost of every job, and a dump stored as one
     unsplittable file is parsed by a single task. With ``spread_below``, a
     dump whose files hold fewer bytes than that is dealt over all cores
-    first; a larger one is never shuffled.
+    first. A larger Parquet table is dealt out only if it is stored in so few
+    pieces that cores would wait for the largest one.
     """
     if fmt == "text":
         lines = spark.read.text(path)
@@ -57,9 +61,24 @@ def read_lines(spark: SparkSession, path: str, fmt: str = "parquet", spread_belo
         lines = spark.read.parquet(path).select("value")
     else:
         raise ValueError(f"unknown line format {fmt!r}")
-    if spread_below and runtime.stored_bytes(spark, path) < spread_below:
-        return lines.repartition(spark.sparkContext.defaultParallelism)
-    return lines
+    tasks = tasks_to_deal(spark, path, fmt, spread_below) if spread_below else 0
+    return lines.repartition(tasks) if tasks else lines
+
+
+def tasks_to_deal(spark: SparkSession, path: str, fmt: str = "parquet", spread_below: int = config.SPREAD_BELOW_BYTES) -> int:
+    """Over how many tasks the lines of a dump should be dealt before they are parsed; 0 to leave them as stored."""
+    cores = spark.sparkContext.defaultParallelism
+    if runtime.stored_bytes(spark, path) < spread_below:
+        return cores
+    wanted = TASKS_PER_CORE * cores
+    return wanted if fmt == "parquet" and largest_share(spark.read.parquet(path)) > 1 / wanted else 0
+
+
+def largest_share(table: DataFrame) -> float:
+    """The share of a Parquet table's rows that one task of its scan reads, from the row counts that the files state."""
+    tasks = table.select().groupBy(F.spark_partition_id()).count()
+    most, total = tasks.agg(F.max("count"), F.sum("count")).collect()[0]
+    return most / total if total else 0.0
 
 
 def read_dump(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -137,9 +156,9 @@ def _parsed_once(value: Column, fields: Sequence[str]) -> Column:
 
 
 def _other_spelling(value: Column, fields: Sequence[str]) -> Column:
-    """True if the line may name a wanted attribute in other letter case."""
+    """True if the well-formed line may name a wanted attribute in other letter case; only ASCII white space parts attributes."""
     names = "|".join(fields)
-    return value.rlike(rf"(?U)\s(?!(?:{names})\s*=)(?i:{names})\s*=")
+    return value.rlike(rf"\s(?iu:{names})(?<!\s(?-iu:{names}))\s*=")
 
 
 def _exact_value(value: Column, parsed: Column, name: str) -> Column:
