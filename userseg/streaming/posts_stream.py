@@ -63,6 +63,13 @@ def stream_lines(
     raise ValueError(f"unknown line format {fmt!r}")
 
 
+def stream_dump(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The posts dump under ``base_dir`` as a stream, dealt over all cores if it is stored in few pieces."""
+    path = dump.table_path(base_dir, "post_lines")
+    lines, tasks = stream_lines(spark, path), dump.tasks_to_deal(spark, path)
+    return lines.repartition(tasks) if tasks else lines
+
+
 # ---------------------------------------------------------------- ingest
 
 
@@ -166,7 +173,7 @@ def read_profiles(spark: SparkSession, out: str, width: int) -> DataFrame:
 def load_posts_stream_query(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream the posts dump of ``base_dir`` into a new table and return the table."""
     root = runtime.scratch_path(spark, "posts-stream")
-    lines = stream_lines(spark, dump.table_path(base_dir, "post_lines"))
+    lines = stream_dump(spark, base_dir)
     query = start_posts_ingest(lines, f"{root}/table", f"{root}/checkpoint")
     query.awaitTermination()
     return read_ingested(spark, f"{root}/table")
@@ -176,7 +183,7 @@ def asker_profiles_stream_query(spark: SparkSession, base_dir: str) -> DataFrame
     """Stream the posts dump of ``base_dir`` through the profile updater and return the profiles."""
     root = runtime.scratch_path(spark, "profiles-stream")
     vocab = profiles.read_vocab(spark.read.parquet(dump.table_path(base_dir, "tag_vocab")))
-    lines = stream_lines(spark, dump.table_path(base_dir, "post_lines"))
+    lines = stream_dump(spark, base_dir)
     query = start_profile_updates(lines, f"{root}/profiles", f"{root}/checkpoint", vocab)
     query.awaitTermination()
     return read_profiles(spark, f"{root}/profiles", len(vocab))

@@ -20,7 +20,7 @@ from userseg.functions.values import date_or_null
 from userseg.operators import answers
 from userseg.sources import dump
 from userseg.streaming.batch_table import BatchTable
-from userseg.streaming.posts_stream import stream_lines
+from userseg.streaming.posts_stream import stream_dump
 
 
 def tag_facts(lines: DataFrame) -> DataFrame:
@@ -61,6 +61,6 @@ def start_tag_trends(lines: DataFrame, out: str, checkpoint: str, available_now:
 def tag_trends_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream the posts dump of ``base_dir`` through the trend table and return it."""
     root = runtime.scratch_path(spark, "tag-trends")
-    lines = stream_lines(spark, dump.table_path(base_dir, "post_lines"))
+    lines = stream_dump(spark, base_dir)
     start_tag_trends(lines, f"{root}/trends", f"{root}/checkpoint").awaitTermination()
     return trend_table(f"{root}/trends").read(spark)
