@@ -154,3 +154,25 @@ def test_large_dumps_in_few_pieces_are_dealt_out(spark, scratch):
     finally:
         for name in small:
             spark.conf.unset(name)
+
+
+def test_other_spellings_are_found_behind_quotes_and_entities(spark):
+    # Made-up lines: text that looks like an exact attribute, in single quotes or at the end of another value.
+    lines = [
+        """<row AboutMe='x" Views="5"' views="5" AccountId="1" />""",
+        '<row AboutMe=" Views=" views="5" AccountId="2" />',
+        '<row Views="&lt;a&gt;&amp;&quot;" views="b" AccountId="3" />',
+        """<row AboutMe = 'x" Views="5"' views="5" AccountId="4" />""",
+        """<row OldViews="5" AboutMe="it's" views="5" AccountId="5" />""",
+    ]
+    got = {r["AccountId"]: r["Views"] for r in dump.parse_records(lines_df(spark, lines), ("AccountId", "Views")).collect()}
+    assert got == {"1": None, "2": None, "3": '<a>&"', "4": None, "5": None}
+
+
+def test_dealing_lines_out_neither_sorts_nor_loses_any(spark):
+    lines = lines_df(spark, ['<row Id="1" />'] * 600).coalesce(1)
+    dealt = dump.deal(lines, 12)
+    sizes = dealt.groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in sizes) == 600
+    assert max(r["count"] for r in sizes) < 150
+    assert "RoundRobin" not in dealt._jdf.queryExecution().executedPlan().toString()

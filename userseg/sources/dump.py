@@ -12,6 +12,8 @@ job needs are given to the parser, so other attributes are never converted.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,7 +64,12 @@ def read_lines(spark: SparkSession, path: str, fmt: str = "parquet", spread_belo
     else:
         raise ValueError(f"unknown line format {fmt!r}")
     tasks = tasks_to_deal(spark, path, fmt, spread_below) if spread_below else 0
-    return lines.repartition(tasks) if tasks else lines
+    return deal(lines, tasks) if tasks else lines
+
+
+def deal(lines: DataFrame, tasks: int) -> DataFrame:
+    """Spread lines evenly over ``tasks`` tasks by a running number; without one, Spark would first sort all lines."""
+    return lines.withColumn("_number", F.monotonically_increasing_id()).repartition(tasks, "_number").drop("_number")
 
 
 def tasks_to_deal(spark: SparkSession, path: str, fmt: str = "parquet", spread_below: int = config.SPREAD_BELOW_BYTES) -> int:
@@ -130,8 +137,9 @@ def _is_corrupt(value: Column, parsed: Column) -> Column:
     one = F.coalesce(F.size(parsed["row"]) == 1, F.lit(False))
     readable = parsed[_PARSER_CORRUPT].isNull() & one & (F.trim(F.coalesce(parsed[_TEXT], F.lit(""))) == "")
     wrapped = F.concat(F.lit("<line>"), _strip(value), F.lit("</line>"))
-    after_first = value.substr(F.instr(value, "<") + 1, F.octet_length(value))
-    alone = F.when(~after_first.contains("<"), F.lit(True)).otherwise(
+    # As bytes, since finding a place by characters walks over the whole line.
+    after_first = value.cast("binary").substr(F.instr(value, "<") + 1, F.octet_length(value))
+    alone = F.when(~F.contains(after_first, F.lit(b"<")), F.lit(True)).otherwise(
         F.xpath_int(wrapped, F.lit("count(/line/node())")) == 1
     )
     return ~F.when(readable, alone).otherwise(F.lit(False))
@@ -161,6 +169,25 @@ def _other_spelling(value: Column, fields: Sequence[str]) -> Column:
     return value.rlike(rf"\s(?iu:{names})(?<!\s(?-iu:{names}))\s*=")
 
 
+def _spelled_exactly(value: Column, parsed: Column, fields: Sequence[str]) -> Column:
+    """True only if every parsed attribute stands in the well-formed line with its exact name; may miss unusual lines.
+
+    ``_other_spelling`` tries each word of a line, which takes as long as
+    parsing it. Most lines hold ``Name="value"`` just as it was read, which a
+    plain search finds; it starts at a quote, as spaces are too many to try.
+    Only a value in single quotes could hold such text itself.
+    """
+    quotes = ("='", "= '", "=  ", "\t", "\n", "\r")
+    exact = ~value.contains("'") | ~reduce(or_, [value.contains(q) for q in quotes])
+    for name in fields:
+        raw = parsed["row"][0][name]
+        for char, entity in (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;"), ('"', "&quot;")):
+            raw = F.replace(raw, F.lit(char), F.lit(entity))
+        found = [value.contains(F.concat(F.lit(f'{before} {name}="'), raw, F.lit('"'))) for before in ('"', "<row")]
+        exact = exact & F.coalesce(found[0] | found[1], F.lit(True))
+    return exact
+
+
 def _exact_value(value: Column, parsed: Column, name: str) -> Column:
     """An attribute whose name is spelled exactly so.
 
@@ -188,7 +215,9 @@ def parse_records(lines: DataFrame, fields: Sequence[str], keep_line: bool = Fal
     value = F.col("value")
     rec = record_lines(lines).select(_parsed_once(value, fields))
     corrupt = _is_corrupt(value, F.col("_r"))
-    rec = rec.select("value", "_r", corrupt.alias("_bad"), (~corrupt & _other_spelling(value, fields)).alias("_other"))
+    rec = rec.select("value", "_r", corrupt.alias("_bad"))
+    other = ~F.col("_bad") & ~_spelled_exactly(value, F.col("_r"), fields) & _other_spelling(value, fields)
+    rec = rec.select("value", "_r", "_bad", other.alias("_other"))
     cols = [F.when(~F.col("_bad"), _exact_value(value, F.col("_r"), f)).alias(f) for f in fields]
     cols.append(F.when(F.col("_bad"), value).alias(CORRUPT))
     if keep_line:
