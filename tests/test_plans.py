@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from userseg.plans import queries
+from userseg.plans import asker_reports, queries
 
 
 @pytest.fixture(scope="module")
@@ -41,3 +41,11 @@ def test_filters_on_attributes_do_not_test_the_line_again(spark, base):
 def test_profiles_aggregate_map_side(spark, base):
     plan = _plan(queries.tag_profiles(spark, base))
     assert "partial_sum" in plan
+
+
+def test_cluster_tags_parse_the_dump_once(spark, base, monkeypatch):
+    scans = []
+    read = queries.post_lines
+    monkeypatch.setattr(queries, "post_lines", lambda *a: scans.append(1) or read(*a))
+    asker_reports.cluster_askers_tags(spark, base)
+    assert len(scans) == 1

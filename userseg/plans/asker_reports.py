@@ -48,14 +48,21 @@ def asker_cluster_moves(spark: SparkSession, base_dir: str) -> DataFrame:
 def cluster_askers_tags(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every tag of every cluster of askers: its questions, their share, and how typical it is of the cluster.
 
-    Questions are counted per asker and tag before they meet the labels. A row
-    without tag counts all of an asker's questions in the same aggregate.
+    The dump is parsed once, for the posts job and the counts. Questions are
+    counted per asker and tag before they meet the labels. A row without tag
+    counts all of an asker's questions in the same aggregate.
     """
-    labels = q.run_askers_job(spark, base_dir).assignments(spark).select("id", "cluster")
-    tags = F.array_append(F.array_distinct("tags"), F.lit(None).cast("string"))
-    used = profiles.question_tags(q.posts(spark, base_dir)).select("id", F.explode(tags).alias("tag"))
-    counts = used.groupBy("id", "tag").agg(F.count("*").alias("n")).join(labels, "id")
-    counts = runtime.materialize(counts.groupBy("cluster", "tag").agg(F.sum("n").alias("n_questions")), "cluster-tags")
+    words = q.vocab(spark, base_dir)
+    out = runtime.scratch_path(spark, "askers-job")
+    with runtime.scratch_table(profiles.question_tags(q.posts(spark, base_dir)), "question-tags") as questions:
+        flags = questions.select("id", *[f.alias(f"f{i}") for i, f in enumerate(tag_flags(F.col("tags"), words))])
+        people = profiles.profiles_from_counts(profiles.asker_counts(flags, len(words)), len(words))
+        job = askers_job.fit_and_write(spark, people, len(words), q.runs(spark, base_dir, "posts"), out)
+        labels = job.assignments(spark).select("id", "cluster")
+        tags = F.array_append(F.array_distinct("tags"), F.lit(None).cast("string"))
+        used = questions.select("id", F.explode(tags).alias("tag"))
+        counts = used.groupBy("id", "tag").agg(F.count("*").alias("n")).join(labels, "id")
+        counts = runtime.materialize(counts.groupBy("cluster", "tag").agg(F.sum("n").alias("n_questions")), "cluster-tags")
 
     sizes = counts.where("tag is null").select("cluster", F.col("n_questions").alias("size"))  # one row per cluster
     total = sizes.agg(F.sum("size")).collect()[0][0]
