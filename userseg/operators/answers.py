@@ -21,6 +21,8 @@ from userseg.operators.records import drop_unkeyed
 
 ANSWER_TYPE = "2"
 FIELDS = ("Id", "ParentId", "CreationDate", *config.POST_FIELDS)
+# What links an asker to an answerer.
+LINK_FIELDS = ("Id", "ParentId", "OwnerUserId", "PostTypeId")
 
 
 def is_question() -> Column:

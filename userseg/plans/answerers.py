@@ -17,9 +17,9 @@ from userseg.plans import queries as q
 from userseg.sources import dump, sinks
 
 
-def parsed_posts(spark: SparkSession, base_dir: str) -> DataFrame:
+def parsed_posts(spark: SparkSession, base_dir: str, fields: Sequence[str] = answers.FIELDS) -> DataFrame:
     """Well-formed posts with the attributes that link answers to questions, parsed once and stored."""
-    posts = dump.well_formed(dump.parse_records(q.post_lines(spark, base_dir), answers.FIELDS))
+    posts = dump.well_formed(dump.parse_records(q.post_lines(spark, base_dir), fields))
     return runtime.materialize(posts, "posts")
 
 
@@ -44,7 +44,7 @@ def cluster_answerers(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def rank_experts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Who helps people that help others: PageRank over links from asker to answerer."""
-    links = answers.helper_links(parsed_posts(spark, base_dir))
+    links = answers.helper_links(parsed_posts(spark, base_dir, answers.LINK_FIELDS))
     ranks = ranking.rank_by_links(links.select(F.col("asker").alias("source"), F.col("answerer").alias("target")))
     return ranks.select("id", F.col("n_in").alias("n_helped"), F.col("n_out").alias("n_helpers"), "rank")
 
