@@ -1,7 +1,7 @@
 from pyspark.sql import functions as F
 
 from helpers import BAD_USER_LINES, POST_LINES, USER_LINES, lines_df
-from userseg.operators.records import drop_unkeyed, questions_only
+from userseg.operators.records import drop_unkeyed, questions_only, without_answers
 from userseg.sources import dump
 
 
@@ -88,6 +88,20 @@ def test_questions_only_rules(spark):
     assert owners == ["1", "1", "1", "2", "3", "5", "6"]
 
 
+def test_answers_are_left_out_before_parsing_only_where_they_are_certain(spark):
+    # Made-up posts.
+    answers = ['<row Id="30" PostTypeId="2" OwnerUserId="8" />', """<row Id="31" Title="it's" PostTypeId="2" OwnerUserId="8" />"""]
+    questions = [
+        """<row Id="32" Title=' PostTypeId="2"' PostTypeId="1" OwnerUserId="8" />""",
+        '<row Id="33" Title=" PostTypeId=&quot;2&quot;" OwnerUserId="8" />',
+        '<row Id="34" posttypeid="2" OwnerUserId="8" />',
+        '<row Id="35" ParentPostTypeId="2" OwnerUserId="8" />',
+    ]
+    rest = without_answers(lines_df(spark, answers + questions))
+    assert [r["value"] for r in rest.collect()] == questions
+    assert questions_only(dump.ingest_posts(rest)).count() == len(questions)
+
+
 def test_line_report_counts_every_kind(spark):
     users = lines_df(spark, USER_LINES + BAD_USER_LINES + ["", "\t", "junk", USER_LINES[2]])
     posts = lines_df(spark, POST_LINES)

@@ -27,6 +27,9 @@ POST_FIELDS = ("OwnerUserId", "PostTypeId", "Tags")
 # Post type of a question.
 QUESTION_TYPE = "1"
 
+# Post type of an answer.
+ANSWER_TYPE = "2"
+
 # Tag vocabulary of the asker profile, in vector order.
 DEFAULT_TAG_VOCAB = ("scala", "java", "php")
 

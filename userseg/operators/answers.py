@@ -19,7 +19,6 @@ from userseg.functions.tags import tag_flags, tag_list
 from userseg.functions.values import millis_or_null
 from userseg.operators.records import drop_unkeyed
 
-ANSWER_TYPE = "2"
 FIELDS = ("Id", "ParentId", "CreationDate", *config.POST_FIELDS)
 # What links an asker to an answerer.
 LINK_FIELDS = ("Id", "ParentId", "OwnerUserId", "PostTypeId")
@@ -37,7 +36,7 @@ def questions(posts: DataFrame) -> DataFrame:
 
 def answers(posts: DataFrame) -> DataFrame:
     """Answer records, owned or not."""
-    return posts.where(F.col("PostTypeId") == ANSWER_TYPE)
+    return posts.where(F.col("PostTypeId") == config.ANSWER_TYPE)
 
 
 def answerer_profile_counts(posts: DataFrame, vocab: Sequence[str]) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from userseg import config
-from userseg.sources.dump import CORRUPT
+from userseg.sources.dump import CORRUPT, only_double_quotes
 
 
 def drop_unkeyed(records: DataFrame, key: str) -> DataFrame:
@@ -23,6 +23,17 @@ def drop_unkeyed(records: DataFrame, key: str) -> DataFrame:
     return records.where(keep)
 
 
+def without_answers(post_lines: DataFrame) -> DataFrame:
+    """Post lines without the answers that a plain search finds, which spares parsing them where only questions count.
+
+    ``questions_only`` drops every answer after parsing, malformed or not. In a
+    well-formed line with double quotes only, the text searched for is always
+    the attribute itself. Answers written in another way stay.
+    """
+    value = F.col("value")
+    return post_lines.where(~(value.contains(f' PostTypeId="{config.ANSWER_TYPE}"') & only_double_quotes(value)))
+
+
 def questions_only(posts: DataFrame) -> DataFrame:
     """Owned posts that count as questions: post type absent or exactly "1"."""
     owned = drop_unkeyed(posts, "OwnerUserId")

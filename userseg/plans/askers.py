@@ -16,12 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from userseg import config, runtime
 from userseg.operators import kmeans, profiles
+from userseg.operators.records import without_answers
 from userseg.sources import dump, sinks
 
 
 def asker_profiles(posts_lines: DataFrame, vocab: Sequence[str] = config.DEFAULT_TAG_VOCAB) -> DataFrame:
     """Percentage profile ``p0..`` per asker ``id`` from raw post lines."""
-    return profiles.tag_profiles(dump.ingest_posts(posts_lines), vocab)
+    return profiles.tag_profiles(dump.ingest_posts(without_answers(posts_lines)), vocab)
 
 
 def distinct_profiles(profile_points: DataFrame, width: int) -> DataFrame:

@@ -169,6 +169,12 @@ def _other_spelling(value: Column, fields: Sequence[str]) -> Column:
     return value.rlike(rf"\s(?iu:{names})(?<!\s(?-iu:{names}))\s*=")
 
 
+def only_double_quotes(value: Column) -> Column:
+    """True only if no attribute of the line has its value in single quotes; may miss unusual lines."""
+    quotes = ("='", "= '", "=  ", "\t", "\n", "\r")
+    return ~value.contains("'") | ~reduce(or_, [value.contains(q) for q in quotes])
+
+
 def _spelled_exactly(value: Column, parsed: Column, fields: Sequence[str]) -> Column:
     """True only if every parsed attribute stands in the well-formed line with its exact name; may miss unusual lines.
 
@@ -177,8 +183,7 @@ def _spelled_exactly(value: Column, parsed: Column, fields: Sequence[str]) -> Co
     plain search finds; it starts at a quote, as spaces are too many to try.
     Only a value in single quotes could hold such text itself.
     """
-    quotes = ("='", "= '", "=  ", "\t", "\n", "\r")
-    exact = ~value.contains("'") | ~reduce(or_, [value.contains(q) for q in quotes])
+    exact = only_double_quotes(value)
     for name in fields:
         raw = parsed["row"][0][name]
         for char, entity in (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;"), ('"', "&quot;")):
