@@ -10,7 +10,7 @@ from userseg.functions.tags import tag_flags, tag_list
 from userseg.functions.values import date_or_null, number_or_zero
 from userseg.functions.vectors import nearest
 from userseg.operators import profiles
-from userseg.operators.records import drop_unkeyed, questions_only
+from userseg.operators.records import drop_unkeyed, questions_only, without_answers
 from userseg.plans import askers as askers_job
 from userseg.plans import queries as q
 from userseg.sources import dump
@@ -27,7 +27,7 @@ def asker_cluster_moves(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     words = q.vocab(spark, base_dir)
     width = len(words)
-    posts = dump.parse_records(q.post_lines(spark, base_dir), (*config.POST_FIELDS, "CreationDate"))
+    posts = dump.parse_records(without_answers(q.post_lines(spark, base_dir)), (*config.POST_FIELDS, "CreationDate"))
     flags = [f.alias(f"f{i}") for i, f in enumerate(tag_flags(tag_list(F.col("Tags")), words))]
     year = F.year(date_or_null(F.col("CreationDate"))).alias("year")
     questions = questions_only(posts).select(F.col("OwnerUserId").alias("id"), year, *flags)
@@ -54,7 +54,7 @@ def cluster_askers_tags(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     words = q.vocab(spark, base_dir)
     out = runtime.scratch_path(spark, "askers-job")
-    with runtime.scratch_table(profiles.question_tags(q.posts(spark, base_dir)), "question-tags") as questions:
+    with runtime.scratch_table(profiles.question_tags(q.asking_posts(spark, base_dir)), "question-tags") as questions:
         flags = questions.select("id", *[f.alias(f"f{i}") for i, f in enumerate(tag_flags(F.col("tags"), words))])
         people = profiles.profiles_from_counts(profiles.asker_counts(flags, len(words)), len(words))
         job = askers_job.fit_and_write(spark, people, len(words), q.runs(spark, base_dir, "posts"), out)

@@ -19,7 +19,7 @@ from userseg.functions.values import number_or_zero
 from userseg.functions.vectors import nearest
 from userseg.operators import features as feat
 from userseg.operators import kmeans, profiles, wide
-from userseg.operators.records import drop_unkeyed, questions_only, select_features
+from userseg.operators.records import drop_unkeyed, questions_only, select_features, without_answers
 from userseg.plans import askers as askers_job
 from userseg.plans import users as users_job
 from userseg.sources import dump, sinks, tables
@@ -43,6 +43,11 @@ def posts(spark: SparkSession, base_dir: str) -> DataFrame:
     return dump.ingest_posts(post_lines(spark, base_dir))
 
 
+def asking_posts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Parsed posts for queries about questions."""
+    return dump.ingest_posts(without_answers(post_lines(spark, base_dir)))
+
+
 def vocab(spark: SparkSession, base_dir: str) -> list[str]:
     return profiles.read_vocab(spark.read.parquet(dump.table_path(base_dir, "tag_vocab")))
 
@@ -95,7 +100,7 @@ def drop_unowned_posts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def questions(spark: SparkSession, base_dir: str) -> DataFrame:
-    return questions_only(posts(spark, base_dir)).select("OwnerUserId", "Tags")
+    return questions_only(asking_posts(spark, base_dir)).select("OwnerUserId", "Tags")
 
 
 def invalid_user_values(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -227,31 +232,31 @@ def approx_distinct_points(spark: SparkSession, base_dir: str, rsd: float = 0.01
 
 
 def extract_tags(spark: SparkSession, base_dir: str) -> DataFrame:
-    return profiles.question_tags(posts(spark, base_dir))
+    return profiles.question_tags(asking_posts(spark, base_dir))
 
 
 def tag_indicators(spark: SparkSession, base_dir: str) -> DataFrame:
-    return profiles.question_flags(posts(spark, base_dir), vocab(spark, base_dir))
+    return profiles.question_flags(asking_posts(spark, base_dir), vocab(spark, base_dir))
 
 
 def percent_shares_questions(spark: SparkSession, base_dir: str) -> DataFrame:
     words = vocab(spark, base_dir)
-    return profiles.question_shares(profiles.question_flags(posts(spark, base_dir), words), len(words))
+    return profiles.question_shares(profiles.question_flags(asking_posts(spark, base_dir), words), len(words))
 
 
 def asker_tag_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     words = vocab(spark, base_dir)
-    return profiles.asker_counts(profiles.question_flags(posts(spark, base_dir), words), len(words))
+    return profiles.asker_counts(profiles.question_flags(asking_posts(spark, base_dir), words), len(words))
 
 
 def tag_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
-    return profiles.tag_profiles(posts(spark, base_dir), vocab(spark, base_dir))
+    return profiles.tag_profiles(asking_posts(spark, base_dir), vocab(spark, base_dir))
 
 
 def distinct_asker_points(spark: SparkSession, base_dir: str) -> DataFrame:
     words = vocab(spark, base_dir)
     cols = [f"p{i}" for i in range(len(words))]
-    d = askers_job.distinct_profiles(profiles.tag_profiles(posts(spark, base_dir), words), len(words))
+    d = askers_job.distinct_profiles(profiles.tag_profiles(asking_posts(spark, base_dir), words), len(words))
     return d.select("id", *cols, "n")
 
 
@@ -276,7 +281,7 @@ def sample_seeds_users(spark: SparkSession, base_dir: str, k: int = 3) -> DataFr
 def sample_seeds_askers(spark: SparkSession, base_dir: str, k: int = 3) -> DataFrame:
     words = vocab(spark, base_dir)
     cols = [f"p{i}" for i in range(len(words))]
-    return _ranked_seeds(profiles.tag_profiles(posts(spark, base_dir), words), cols, k, "p")
+    return _ranked_seeds(profiles.tag_profiles(asking_posts(spark, base_dir), words), cols, k, "p")
 
 
 # ---------------------------------------------------------------- assignment and update steps
@@ -308,7 +313,7 @@ def update_centroids_users(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _asker_profiles(spark: SparkSession, base_dir: str) -> tuple[DataFrame, list[str]]:
     words = vocab(spark, base_dir)
-    return profiles.tag_profiles(posts(spark, base_dir), words), [f"p{i}" for i in range(len(words))]
+    return profiles.tag_profiles(asking_posts(spark, base_dir), words), [f"p{i}" for i in range(len(words))]
 
 
 def centroid_distances_askers(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -25,6 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from userseg import config, runtime
 from userseg.operators import profiles
+from userseg.operators.records import without_answers
 from userseg.sources import dump
 from userseg.streaming.batch_table import BatchTable
 
@@ -120,7 +121,7 @@ def read_ingested(spark: SparkSession, out: str, kind: str = "record") -> DataFr
 
 def question_updates(lines: DataFrame, vocab: Sequence[str]) -> DataFrame:
     """Streaming per-asker question count and flag sums (update mode state)."""
-    flags = profiles.question_flags(dump.ingest_posts(lines), vocab)
+    flags = profiles.question_flags(dump.ingest_posts(without_answers(lines)), vocab)
     return profiles.asker_counts(flags, len(vocab))
 
 

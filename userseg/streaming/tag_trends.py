@@ -18,6 +18,7 @@ from userseg import runtime
 from userseg.functions.tags import tag_list
 from userseg.functions.values import date_or_null
 from userseg.operators import answers
+from userseg.operators.records import without_answers
 from userseg.sources import dump
 from userseg.streaming.batch_table import BatchTable
 from userseg.streaming.posts_stream import stream_dump
@@ -25,7 +26,7 @@ from userseg.streaming.posts_stream import stream_dump
 
 def tag_facts(lines: DataFrame) -> DataFrame:
     """Distinct ``week, tag, kind, key``: the questions and the owners seen on a tag in a week."""
-    posts = dump.parse_records(lines, ("Id", "CreationDate", "PostTypeId", "OwnerUserId", "Tags"))
+    posts = dump.parse_records(without_answers(lines), ("Id", "CreationDate", "PostTypeId", "OwnerUserId", "Tags"))
     week = F.date_trunc("week", date_or_null(F.col("CreationDate"))).cast("date")
     keys = F.array(
         F.struct(F.lit("question").alias("kind"), F.col("Id").alias("key")),
