@@ -77,6 +77,35 @@ def test_frequent_anchors_are_split(spark, monkeypatch):
     assert gathered[0] == gathered[1] and gathered[2] == gathered[3]
 
 
+def later_cut(texts, length):
+    """Texts by key without the strings that an earlier place holds, by looking at all of them in order."""
+    seen, kept = set(), {}
+    for key, data in sorted(texts.items()):
+        gone = bytearray(len(data))
+        for i in range(len(data) - length + 1):
+            string = data[i : i + length]
+            if string in seen:
+                gone[i : i + length] = b"\1" * length
+            seen.add(string)
+        for i in [i for i in range(1, len(gone)) if gone[i] > gone[i - 1]]:
+            for j in range(max(0, i - length), i):  # the first string overlaps its own copy
+                if data[j : j + length] == data[i : i + length]:
+                    gone[i : j + length] = bytes(j + length - i)
+                    break
+        kept[key] = bytes(b for b, g in zip(data, gone) if not g)
+    return kept
+
+
+def test_passage_goes_even_if_its_surroundings_are_copied_later(spark):
+    # Made-up texts: two share a passage, and each is copied whole.
+    rng = random.Random(9)
+    passage, *around = ("".join(rng.choice("abcdefgh ") for _ in range(300)) for _ in range(5))
+    texts = [around[0] + passage + around[1], around[2] + passage + around[3]]
+    docs = spark.createDataFrame(list(enumerate(texts + texts)), "doc_id long, text string")
+    kept = {r.doc_id: r.kept.decode() for r in repeats.remove_repeats(docs, first_by="doc_id").collect()}
+    assert kept == {0: texts[0], 1: around[2] + around[3], 2: "", 3: ""}
+
+
 def test_one_occurrence_stays(spark):
     # Made-up texts: passages shared in whole and in part, also within one text.
     rng = random.Random(6)
@@ -85,12 +114,7 @@ def test_one_occurrence_stays(spark):
     texts += [passage, passage, "tell " * 100 + passage + passage]
     docs = spark.createDataFrame([(90 - i, t) for i, t in enumerate(texts)], "doc_id long, text string")
     kept = {r.doc_id: r.kept for r in repeats.remove_repeats(docs, first_by="doc_id").collect()}
-    places = {}
-    for key, data in sorted((90 - i, t.encode()) for i, t in enumerate(texts)):
-        for i in range(len(data) - repeats.LENGTH + 1):
-            places.setdefault(data[i : i + repeats.LENGTH], []).append(key)
-    again = {s: keys for s, keys in places.items() if len(keys) > 1}
-    assert again and all(s in kept[keys[0]] for s, keys in again.items())
+    assert kept == later_cut({90 - i: t.encode() for i, t in enumerate(texts)}, repeats.LENGTH)
     assert sum(map(len, kept.values())) < 0.5 * sum(map(len, texts))
 
 

@@ -352,21 +352,13 @@ def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return out
 
 
-def removed(spans: list[dict], keep_first: bool) -> list[tuple[int, int]]:
-    """Stretches of a text to cut: all of ``spans``, or the later ones without what the first ones cover."""
-    if not keep_first:
-        return merged([(s["start"], s["end"]) for s in spans])
-    stay = merged([(s["start"], s["end"]) for s in spans if s["first"]])
-    out, i = [], 0
-    for start, end in merged([(s["start"], s["end"]) for s in spans if not s["first"]]):
-        while i < len(stay) and stay[i][1] <= start:
-            i += 1
-        j = i
-        while j < len(stay) and stay[j][0] < end:
-            if stay[j][0] > start:
-                out.append((start, stay[j][0]))
-            start = stay[j][1]
-            j += 1
+def after_first(data: bytes, spans: list[tuple[int, int]], length: int) -> list[tuple[int, int]]:
+    """Stretches of later strings without what the first string covers where they overlap it, as in a word said over and over."""
+    out = []
+    for start, end in spans:
+        at = data.find(data[start : start + length], max(0, start - length))
+        if at < start:
+            start = at + length
         if start < end:
             out.append((start, end))
     return out
@@ -394,16 +386,20 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id"
     Null texts count as empty. Repeated rows are copies of each other and
     lose everything if long enough. Other columns of ``docs`` are not read.
 
-    With ``first_by``, an integer column, one occurrence of each such string
-    stays whole: that in the row with the smallest value, nulls last. Rows equal
-    in key and text then count as one text, and each keeps what that text keeps.
+    With ``first_by``, an integer column, only later occurrences are cut, not the
+    first: that in the row with the smallest value, nulls last. So no such string
+    stays in two texts, and all that is cut still stands in an earlier place,
+    though a string may be spread over several: its parts can have been there before.
+    Rows equal in key and text then count as one text, and each keeps what that text keeps.
     Characters that a string holds only in part stay, so ``kept`` is valid UTF-8.
     """
     place = F.lit(0) if first_by is None else F.coalesce(F.col(first_by), F.lit(2**63 - 1))
     keyed = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"), place.cast("long").alias("place"))
     texts = keyed.withColumn("row", F.xxhash64("doc_id", "text"))
     spans = repeated_spans(texts, length)
-    spans = spans.groupBy("row").agg(F.collect_set(F.struct("start", "end", "first")).alias("spans"))
+    if first_by is not None:
+        spans = spans.where("not first")
+    spans = spans.groupBy("row").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     # Both joins of the texts read all their columns, so that Spark shuffles the texts once for the two.
     key = texts.schema["doc_id"].dataType.simpleString()
 
@@ -412,8 +408,8 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id"
             out = []
             for text, spans in zip(part.column("text").to_pylist(), part.column("spans").to_pylist()):
                 data, kept, at, count = text.encode(), [], 0, 0
-                cuts = removed(spans or [], first_by is not None)
-                for start, end in cuts if first_by is None else whole_characters(data, cuts):
+                cuts = merged([(s["start"], s["end"]) for s in spans or []])
+                for start, end in cuts if first_by is None else whole_characters(data, after_first(data, cuts, length)):
                     kept.append(data[at:start])
                     at = end
                     count += 1
